@@ -16,4 +16,12 @@ Layout:
 * ``jobs``       one function per named job, taking ``(spark, data_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in Python workers (archive reading and writing, pattern
+# search) is pickled by value, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 # prepended to the line so that every field, even an empty first one, is a
 # non-empty match).  Alternatives, in order: a quoted field with optional
 # trailing text, a quoted field left open up to the end of the line, and an
-# unquoted run.
-_FIELD_TOKEN = r';(?:"(?:[^"]|"")*"[^;]*|"(?:[^"]|"")*$|[^;]*)'
-_CLOSED_QUOTED = r'(?s)^"((?:[^"]|"")*)"(.*)$'
+# unquoted run.  Possessive quantifiers keep the matcher from backtracking
+# (and from deep recursion on fields thousands of characters long).
+_FIELD_TOKEN = r';(?:"(?:[^"]++|"")*+"[^;]*+|"(?:[^"]++|"")*+$|[^;]*+)'
+_CLOSED_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 _OPEN_QUOTED = r'(?s)^"(.*)$'
 
 

@@ -25,7 +25,7 @@ from claimledger.functions.cleaning import (
     parse_event_date,
 )
 from claimledger.operators.identity import attach_identity
-from claimledger.sources.ledger import LINE_KEY, profile_files, read_ledger
+from claimledger.sources.ledger import FILE_KEY, LINE_KEY, profile_files, read_ledger
 from claimledger.sources.registry import registry_keys
 
 EXPENSE_COLUMNS = [
@@ -139,3 +139,48 @@ def read_expenses(spark: SparkSession, path: str) -> DataFrame:
 def consolidation_paths(out_dir: str) -> dict[str, str]:
     names = ("expenses", "published_csv", "quality_report", "row_counts", "quarantine")
     return {n: os.path.join(out_dir, n) for n in names}
+
+
+def row_counts(spark: SparkSession, profile: DataFrame, read_rows: DataFrame, claims: DataFrame,
+               dim: DataFrame | None = None, fact: DataFrame | None = None) -> DataFrame:
+    """Rows read per file (every file, zero allowed), rows written and rows loaded."""
+    per_file = read_rows.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    read = profile.select(*FILE_KEY).join(per_file, FILE_KEY, "left").select(
+        F.lit("read").alias("stage"),
+        F.concat(F.col("archive"), F.lit("::"), F.col("member")).alias("scope"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("rows"),
+    )
+    parts = [read, claims.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("written").alias("stage"), F.lit("expenses").alias("scope"), F.col("rows").cast("bigint"))]
+    for name, df in (("dim_insurer", dim), ("fact_expense", fact)):
+        if df is not None:
+            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit("loaded").alias("stage"), F.lit(name).alias("scope"), F.col("rows").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_consolidation(spark: SparkSession, lines: DataFrame, registry: DataFrame, paths: dict[str, str],
+                      profile: DataFrame | None = None) -> DataFrame:
+    """The whole ingest job.
+
+    Writes, under ``paths``: the quarantined malformed lines, the expense
+    table partitioned by year and quarter, the published five-column CSV, the
+    quality findings and the row counts.  Everything after the expense table
+    reads the stored table, so the raw ledger is parsed once and later steps
+    do not depend on a long lineage.  Returns the stored expense table.
+    """
+    from claimledger.plans.quality import quality_report
+    from claimledger.sources.ledger import split_malformed_lines
+    from claimledger.sources.published import publish_expenses_csv
+
+    prof = profile if profile is not None else profile_files(lines).persist()
+    split_malformed_lines(lines, prof).write.mode("overwrite").parquet(paths["quarantine"])
+    write_expenses(consolidate_claims(lines, registry, prof), paths["expenses"])
+    stored = read_expenses(spark, paths["expenses"])
+    publish_expenses_csv(stored, paths["published_csv"])
+    quality_report(stored).write.mode("overwrite").parquet(paths["quality_report"])
+    row_counts(spark, prof, read_ledger(lines, prof), stored).write.mode("overwrite").parquet(paths["row_counts"])
+    return stored
