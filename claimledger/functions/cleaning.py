@@ -131,13 +131,15 @@ def parse_event_date(raw: Column) -> Column:
 def div_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero, exactly.
 
-    Works in integer units of ``10**-scale`` so that no intermediate rounding
-    can move a result by one unit; ``denominator`` must be positive.  Returns
-    ``decimal(38, scale)``; null when the denominator is null or zero.
+    Both inputs may carry up to two decimal places (money or counts).  They
+    are scaled to integers, so the quotient in units of ``10**-scale`` is an
+    exact integer division and no intermediate rounding can move a result by
+    one unit.  ``denominator`` must be positive; returns
+    ``decimal(38, scale)``, null when the denominator is null or not positive.
     """
     unit = 10**scale
-    n = (numerator * F.lit(unit)).cast("decimal(38,0)")
-    d = denominator.cast("decimal(38,0)")
+    n = (numerator * F.lit(100 * unit)).cast("decimal(38,0)")
+    d = (denominator * F.lit(100)).cast("decimal(38,0)")
     q = (F.lit(2) * F.abs(n) + d).cast("decimal(38,0)")
     two_d = (F.lit(2) * d).cast("decimal(38,0)")
     # q - pmod(q, 2d) is an exact multiple of 2d, so this division is exact.
