@@ -7,6 +7,8 @@ a higher-order ``transform`` so it stays in the JVM and scales with the data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def _unquote(token: Column) -> Column:
     )
 
 
+def _split_general(text: Column, sep: str) -> Column:
+    pattern = _FIELD_TOKEN.replace(";", sep) if sep != ";" else _FIELD_TOKEN
+    tokens = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(pattern), 0)
+    return F.transform(tokens, _unquote)
+
+
 def split_fields(text: Column, sep: str = ";") -> Column:
     """Split a decoded line into its fields (array<string>).
 
@@ -43,10 +51,20 @@ def split_fields(text: Column, sep: str = ";") -> Column:
     after the closing quote is appended.  A quote inside an unquoted field is
     an ordinary character.  A line with ``n`` separators outside quotes has
     ``n + 1`` fields; the empty line has one empty field.
+
+    Two fast paths cover almost every line with plain string functions: a
+    line without any quote is split on the separator, and a line whose
+    fields are all quoted without inner quotes is split on ``"<sep>"``.  Only
+    the remaining lines take the general tokenizer.
     """
-    pattern = _FIELD_TOKEN.replace(";", sep) if sep != ";" else _FIELD_TOKEN
-    tokens = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(pattern), 0)
-    return F.transform(tokens, _unquote)
+    q = re.escape(sep)
+    all_quoted = rf'^"[^"{q}]*"({q}"[^"{q}]*")*$'
+    inner = F.substring(text, 2, F.length(text) - 2)
+    return (
+        F.when(~F.contains(text, F.lit('"')), F.split(text, q, -1))
+        .when(text.rlike(all_quoted), F.split(inner, '"' + q + '"', -1))
+        .otherwise(_split_general(text, sep))
+    )
 
 
 def decode_line(raw: Column, encoding: Column, strip_bom: Column) -> Column:

@@ -245,7 +245,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workflow(spark, data_dir)
-    return quality.file_scorecard(w.profile, w.parsed, w.claim_rows)
+    return quality.file_scorecard(w.profile, w.data_rows, w.claim_rows)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,16 @@ def is_claim(description: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def claim_rows(lines: DataFrame, registry: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def claim_rows(lines: DataFrame, registry: DataFrame, profile: DataFrame | None = None,
+               parsed: DataFrame | None = None) -> DataFrame:
     """Claim rows with every expense column plus lookup details.
 
     Extra columns: ``probe`` (which registry probe hit, or null), ``cnpj_raw``
-    and ``legal_name_raw`` (as the ledger supplied them).
+    and ``legal_name_raw`` (as the ledger supplied them).  ``parsed`` reuses
+    an existing ``data_rows`` result instead of parsing ``lines`` again.
     """
-    prof = profile if profile is not None else profile_files(lines)
-    rows = read_ledger(lines, prof, keep_meta=True).filter(
+    prof = profile if profile is not None else (profile_files(lines) if parsed is None else None)
+    rows = read_ledger(lines, prof, keep_meta=True, rows=parsed).filter(
         F.col("usable") & is_claim(F.col("description"))
     )
     rows = rows.withColumn("registration", clean_ledger_registration(F.col("registration_raw")))
@@ -104,9 +106,10 @@ def claim_rows(lines: DataFrame, registry: DataFrame, profile: DataFrame | None
     )
 
 
-def consolidate_claims(lines: DataFrame, registry: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def consolidate_claims(lines: DataFrame, registry: DataFrame, profile: DataFrame | None = None,
+                       parsed: DataFrame | None = None) -> DataFrame:
     """The consolidated expense table (columns ``EXPENSE_COLUMNS``)."""
-    return claim_rows(lines, registry, profile).select(*EXPENSE_COLUMNS)
+    return claim_rows(lines, registry, profile, parsed).select(*EXPENSE_COLUMNS)
 
 
 def write_expenses(expenses: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -172,15 +175,22 @@ def run_consolidation(spark: SparkSession, lines: DataFrame, registry: DataFrame
     reads the stored table, so the raw ledger is parsed once and later steps
     do not depend on a long lineage.  Returns the stored expense table.
     """
+    from pyspark import StorageLevel
+
     from claimledger.plans.quality import quality_report
-    from claimledger.sources.ledger import split_malformed_lines
+    from claimledger.sources.ledger import data_rows, split_malformed_lines
     from claimledger.sources.published import publish_expenses_csv
 
     prof = profile if profile is not None else profile_files(lines).persist()
-    split_malformed_lines(lines, prof).write.mode("overwrite").parquet(paths["quarantine"])
-    write_expenses(consolidate_claims(lines, registry, prof), paths["expenses"])
+    # One parse of the ledger feeds the quarantine, the expenses and the
+    # read counts.  Cached blocks lost with an executor are recomputed.
+    parsed = data_rows(lines, prof).persist(StorageLevel.MEMORY_AND_DISK)
+    split_malformed_lines(lines, rows=parsed).write.mode("overwrite").parquet(paths["quarantine"])
+    write_expenses(consolidate_claims(lines, registry, parsed=parsed), paths["expenses"])
     stored = read_expenses(spark, paths["expenses"])
     publish_expenses_csv(stored, paths["published_csv"])
     quality_report(stored).write.mode("overwrite").parquet(paths["quality_report"])
-    row_counts(spark, prof, read_ledger(lines, prof), stored).write.mode("overwrite").parquet(paths["row_counts"])
+    read_rows = read_ledger(lines, rows=parsed)
+    row_counts(spark, prof, read_rows, stored).write.mode("overwrite").parquet(paths["row_counts"])
+    parsed.unpersist()
     return stored

@@ -135,8 +135,10 @@ def nested_account_overlap(claims: DataFrame) -> DataFrame:
     ).filter(F.length("_prefix") < F.length("account"))
     cond = [prefixes[c].eqNullSafe(accounts[f"_g_{c}"]) for c in group] + [prefixes["_prefix"] == accounts["_ancestor"]]
     hits = prefixes.join(accounts, cond, "inner")
+    # Each prefix length occurs once per row and the accounts side is
+    # distinct, so every match is a distinct ancestor.
     g = hits.groupBy("archive", "member", "line_no", "registration", "event_date", "account", "amount").agg(
-        F.count_distinct("_ancestor").alias("ancestor_count")
+        F.count(F.lit(1)).alias("ancestor_count")
     )
     return g.select(
         "archive", "member", "line_no", "registration", "event_date", "account",
@@ -229,16 +231,15 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     return out.select("archive", "member", "dup_archive", "dup_member", F.col("lines").cast("bigint"))
 
 
-def file_scorecard(profile: DataFrame, parsed: DataFrame, claims_with_probe: DataFrame) -> DataFrame:
+def file_scorecard(profile: DataFrame, data_rows: DataFrame, claims_with_probe: DataFrame) -> DataFrame:
     """One quality line per ledger file.
 
-    ``parsed`` is the decoded lines (``parsed_lines``); ``claims_with_probe``
-    the claim rows with their registry probe.
+    ``data_rows`` is the parsed data lines (``sources.ledger.data_rows``);
+    ``claims_with_probe`` the claim rows with their registry probe.
     """
-    data = parsed.filter((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
-    line_stats = data.groupBy(*FILE_KEY).agg(
-        F.count_if(F.col("field_count") > F.col("header_count")).alias("malformed"),
-        F.count_if(F.col("field_count") <= F.col("header_count")).alias("data_rows"),
+    line_stats = data_rows.groupBy(*FILE_KEY).agg(
+        F.count_if(F.col("malformed")).alias("malformed"),
+        F.count_if(~F.col("malformed")).alias("data_rows"),
     )
     claim_stats = claims_with_probe.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("claim_rows"),

@@ -54,6 +54,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer partitions than cores.
+
+    A large input already arrives in many scan partitions and is returned
+    unchanged; a small one that lands in a handful of files (or row groups)
+    is spread round-robin so that per-line work uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
     checkpoint_root(df.sparkSession)

@@ -77,11 +77,14 @@ def profile_files(lines: DataFrame) -> DataFrame:
     Latin-1 (which accepts any bytes).  The header is line 1 decoded with
     that encoding, without BOM and without one trailing carriage return.
     """
-    agg = lines.groupBy(*FILE_KEY).agg(
+    stats = lines.groupBy(*FILE_KEY).agg(
         F.bool_and(F.call_function("is_valid_utf8", F.col("raw").cast("string"))).alias("_utf8"),
-        F.max(F.when(F.col("line_no") == 1, F.col("raw"))).alias("_header_raw"),
         F.count(F.lit(1)).alias("line_count"),
     )
+    # Headers are read with a filter that reaches the scan, so the
+    # aggregation above keeps fixed-width buffers and stays a hash aggregate.
+    headers = lines.filter(F.col("line_no") == 1).select(*FILE_KEY, F.col("raw").alias("_header_raw"))
+    agg = stats.join(headers, FILE_KEY, "left")
     encoding = F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1))
     has_bom = F.coalesce(F.hex(F.substring("_header_raw", 1, 3)) == F.lit("EFBBBF"), F.lit(False))
     prof = agg.select(
@@ -164,36 +167,55 @@ def parsed_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
     )
 
 
-def _data_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.filter((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
+def data_rows(lines: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Every data line (after the header, not empty) bound to canonical columns.
+
+    Adds ``malformed`` (more fields than the header), ``field_count``,
+    ``header_count``, ``usable`` and the decoded ``line``.  Both
+    ``read_ledger`` and ``split_malformed_lines`` are filters of this one
+    parse, so a job that needs both can parse the ledger once.
+    """
+    parsed = parsed_lines(lines, profile).filter(
+        (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
+    )
+    cols = [
+        F.nullif(F.try_element_at("fields", F.col(_pos_col(c))), F.lit("")).alias(c)
+        for c in CANONICAL_COLUMNS
+    ]
+    return parsed.select(
+        *LINE_KEY,
+        *cols,
+        (F.col("field_count") > F.col("header_count")).alias("malformed"),
+        F.col("field_count").cast("int").alias("field_count"),
+        F.col("header_count").cast("int").alias("header_count"),
+        "usable",
+        "line",
+    )
 
 
-def read_ledger(lines: DataFrame, profile: DataFrame | None = None, keep_meta: bool = False) -> DataFrame:
+def read_ledger(lines: DataFrame, profile: DataFrame | None = None, keep_meta: bool = False,
+                rows: DataFrame | None = None) -> DataFrame:
     """Canonical string columns for every data line that is not malformed.
 
     Fields bind to canonical columns by header position; canonical columns
     absent from a file's header are null, and empty fields become null.
     Lines with more fields than the header are left out (see
     ``split_malformed_lines``); shorter lines are padded with nulls.
-    ``keep_meta`` also keeps the file's ``usable`` flag.
+    ``keep_meta`` also keeps the file's ``usable`` flag; ``rows`` reuses an
+    existing ``data_rows`` result.
     """
-    parsed = _data_lines(parsed_lines(lines, profile)).filter(
-        F.col("field_count") <= F.col("header_count")
-    )
-    cols = [
-        F.nullif(F.try_element_at("fields", F.col(_pos_col(c))), F.lit("")).alias(c)
-        for c in CANONICAL_COLUMNS
-    ]
+    base = rows if rows is not None else data_rows(lines, profile)
     extra = ["usable"] if keep_meta else []
-    return parsed.select(*LINE_KEY, *cols, *extra)
+    return base.filter(~F.col("malformed")).select(*LINE_KEY, *CANONICAL_COLUMNS, *extra)
 
 
-def split_malformed_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def split_malformed_lines(lines: DataFrame, profile: DataFrame | None = None,
+                          rows: DataFrame | None = None) -> DataFrame:
     """Data lines carrying more fields than their file's header."""
-    parsed = _data_lines(parsed_lines(lines, profile))
-    return parsed.filter(F.col("field_count") > F.col("header_count")).select(
+    base = rows if rows is not None else data_rows(lines, profile)
+    return base.filter(F.col("malformed")).select(
         *LINE_KEY,
-        F.col("field_count").cast("int").alias("field_count"),
-        F.col("header_count").cast("int").alias("expected_count"),
+        "field_count",
+        F.col("header_count").alias("expected_count"),
         "line",
     )

@@ -12,10 +12,9 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimledger.plans import analytics, consolidate, registry, stage_two, warehouse
-from claimledger.session import work_dir
+from claimledger.session import balanced, work_dir
 from claimledger.sources import ledger
 
 
@@ -32,7 +31,7 @@ class Workflow:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("ledger_lines")
+        return balanced(self.table("ledger_lines"))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -50,17 +49,21 @@ class Workflow:
     def parsed(self) -> DataFrame:
         return ledger.parsed_lines(self.lines, self.profile)
 
+    @cached_property
+    def data_rows(self) -> DataFrame:
+        return ledger.data_rows(self.lines, self.profile)
+
     @cached_property
     def read_rows(self) -> DataFrame:
-        return ledger.read_ledger(self.lines, self.profile)
+        return ledger.read_ledger(self.lines, rows=self.data_rows)
 
     @cached_property
     def malformed(self) -> DataFrame:
-        return ledger.split_malformed_lines(self.lines, self.profile)
+        return ledger.split_malformed_lines(self.lines, rows=self.data_rows)
 
     @cached_property
     def claim_rows(self) -> DataFrame:
-        return consolidate.claim_rows(self.lines, self.registry, self.profile)
+        return consolidate.claim_rows(self.lines, self.registry, parsed=self.data_rows)
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -89,9 +92,3 @@ class Workflow:
     @cached_property
     def market(self) -> DataFrame:
         return analytics.market_average(self.fact)
-
-    def count_rows(self, df: DataFrame) -> int:
-        return df.count()
-
-    def empty_like(self, df: DataFrame) -> DataFrame:
-        return df.limit(0).select(*[F.col(c) for c in df.columns])
