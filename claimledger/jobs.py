@@ -30,6 +30,8 @@ from claimledger.operators.identity import attach_identity
 from claimledger.plans import analytics, consolidate, lookup, quality, registry, stage_two, warehouse
 from claimledger.sources import archives, ledger, listings, manifest, published
 from claimledger.sources.registry import registry_keys
+from claimledger.streaming import archives as stream_archives
+from claimledger.streaming import consolidate as stream_ledger
 from claimledger.workflow import Workflow
 
 # ---------------------------------------------------------------- ledger input
@@ -442,3 +444,50 @@ def dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workflow(spark, data_dir)
     return lookup.dashboard_requests(w.requests, stage_two.dashboard_states(w.stats))
 
+
+
+# ------------------------------------------------------- streaming and restart
+
+
+def _schema_of(w: Workflow, name: str):
+    return w.table(name).schema
+
+
+def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate ``ledger_lines`` read as a stream; returns the final expense table."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("stream_consolidate")
+    stream = stream_ledger.ledger_stream(spark, data_dir, "ledger_lines.parquet", _schema_of(w, "ledger_lines"))
+    handler = stream_ledger.StreamingConsolidation(spark, w.registry, os.path.join(out, "tables"))
+    stream_ledger.run_stream(spark, stream, handler, os.path.join(out, "checkpoint"))
+    return handler.expenses()
+
+
+def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings maintained while ``ledger_lines`` is read as a stream."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("stream_quality_report")
+    stream = stream_ledger.ledger_stream(spark, data_dir, "ledger_lines.parquet", _schema_of(w, "ledger_lines"))
+    handler = stream_ledger.StreamingConsolidation(spark, w.registry, os.path.join(out, "tables"))
+    stream_ledger.run_stream(spark, stream, handler, os.path.join(out, "checkpoint"))
+    return handler.findings()
+
+
+def stream_read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of landed archives read as a stream, skipping files in the manifest."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("stream_read_archives")
+    stream = stream_archives.archive_stream(spark, data_dir, "landed_archives.parquet", _schema_of(w, "landed_archives"))
+    sink = os.path.join(out, "archive_lines")
+    q = stream_archives.start_archive_lines(stream, w.table("ingest_manifest"), sink, os.path.join(out, "checkpoint"))
+    q.awaitTermination()
+    lines, failures = stream_archives.stored_archive_lines(spark, sink)
+    failures.write.mode("overwrite").parquet(os.path.join(out, "unreadable_archives"))
+    return lines
+
+
+def resume_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restartable consolidation with per-file commits into a manifest."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("resume_consolidate")
+    return stream_ledger.resume_consolidate(spark, w.lines, w.registry, out)

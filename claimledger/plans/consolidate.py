@@ -126,17 +126,15 @@ def write_expenses(expenses: DataFrame, path: str, mode: str = "overwrite") -> N
     )
 
 
+def typed_expenses(df: DataFrame) -> DataFrame:
+    """The expense columns of ``df`` in order, with their declared types."""
+    pairs = (part.split(" ") for part in EXPENSE_SCHEMA.split(", "))
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in pairs])
+
+
 def read_expenses(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored expense table back with its declared column types."""
-    df = spark.read.parquet(path)
-    return df.select(
-        *[
-            F.col(c).cast(t)
-            for c, t in (
-                (part.split(" ")[0], part.split(" ")[1]) for part in EXPENSE_SCHEMA.split(", ")
-            )
-        ]
-    )
+    return typed_expenses(spark.read.parquet(path))
 
 
 def consolidation_paths(out_dir: str) -> dict[str, str]:

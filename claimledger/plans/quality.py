@@ -70,12 +70,8 @@ def audit_tax_ids(claims: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(claims: DataFrame) -> DataFrame:
-    """The ingest's inconsistency checks as one findings table.
-
-    Per file: negative_amount, zero_amount and invalid_date (with up to three
-    raw date samples); per tax ID: name_conflict with all its names.
-    """
+def file_findings(claims: DataFrame) -> DataFrame:
+    """Per-file findings: negative_amount, zero_amount and invalid_date (n > 0)."""
     amounts = audit_amounts(claims)
     empty = F.array().cast("array<string>")
     neg = amounts.select(_scope().alias("scope"), F.lit("negative_amount").alias("check"), F.col("negative_count").alias("n"), empty.alias("samples"))
@@ -83,15 +79,35 @@ def quality_report(claims: DataFrame) -> DataFrame:
     dates = audit_dates(claims).select(
         _scope().alias("scope"), F.lit("invalid_date").alias("check"), F.col("undated_count").alias("n"), "samples"
     )
-    names = name_conflicts(claims).select(
-        F.col("cnpj").alias("scope"), F.lit("name_conflict").alias("check"), F.col("name_count").alias("n"), F.col("names").alias("samples")
+    out = neg.unionByName(zero).unionByName(dates).filter(F.col("n") > 0)
+    return out.select("scope", "check", F.col("n").cast("bigint"), "samples")
+
+
+def name_pairs(claims: DataFrame) -> DataFrame:
+    """Distinct (cnpj, legal_name) pairs with their row counts: the state behind name conflicts."""
+    return claims.groupBy("cnpj", "legal_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def name_findings(pairs: DataFrame) -> DataFrame:
+    """name_conflict findings from (cnpj, legal_name) pairs, which may repeat across batches."""
+    distinct = pairs.filter(F.col("legal_name").isNotNull()).select("cnpj", "legal_name").distinct()
+    g = distinct.groupBy("cnpj").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("legal_name")).alias("samples")
     )
-    files = neg.unionByName(zero).unionByName(dates).filter(F.col("n") > 0)
-    return files.unionByName(names).select(
-        "scope", "check", F.col("n").cast("bigint"), "samples"
+    return g.filter(F.col("n") > 1).select(
+        F.col("cnpj").alias("scope"), F.lit("name_conflict").alias("check"), F.col("n").cast("bigint"), "samples"
     )
 
 
+def quality_report(claims: DataFrame) -> DataFrame:
+    """The ingest's inconsistency checks as one findings table.
+
+    Per file: negative_amount, zero_amount and invalid_date (with up to three
+    raw date samples); per tax ID: name_conflict with all its names.
+    """
+    return file_findings(claims).unionByName(name_findings(name_pairs(claims)))
+
+
 def late_rows(claims: DataFrame) -> DataFrame:
     """Claim rows dated in another quarter than the one their file is named for."""
     name = F.element_at(F.split(F.col("member"), "/"), -1)

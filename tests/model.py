@@ -645,3 +645,23 @@ def extract_links(pages):
 def resolve_links(pages):
     from urllib.parse import urljoin
     return [(*r, urljoin(r[1], r[3])) for r in extract_links(pages)]
+
+
+def read_archives(archives):
+    import io
+    import zipfile
+    lines, failures = [], []
+    for a in archives:
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(a["content"]))
+            for info in zf.infolist():
+                if not info.filename.lower().endswith(".csv"):
+                    continue
+                data = zf.read(info.filename)
+                parts = data.split(b"\n")
+                if parts and parts[-1] == b"":
+                    parts = parts[:-1]
+                lines += [(a["path"], info.filename, i, p) for i, p in enumerate(parts, start=1)]
+        except Exception:
+            failures.append(a["path"])
+    return lines, failures
