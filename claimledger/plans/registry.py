@@ -197,3 +197,79 @@ def identity_components(registry: DataFrame, claim_rows: DataFrame) -> DataFrame
         "component",
         F.col("component_size").cast("bigint"),
     )
+
+
+# DuckDB statements of the registry jobs over the raw ``insurer_registry``
+# table, used to check the DataFrame plans independently.
+CLEAN_REGISTRY_SQL = """
+SELECT cnpj, registration_id, legal_name, state, modality, line_no
+FROM (
+    SELECT regexp_replace(cnpj, '[^0-9]', '', 'g') AS cnpj,
+           registro_operadora AS registration_id,
+           razao_social AS legal_name,
+           uf AS state,
+           modalidade AS modality,
+           line_no,
+           row_number() OVER (PARTITION BY regexp_replace(cnpj, '[^0-9]', '', 'g') ORDER BY line_no) AS rn
+    FROM insurer_registry
+    WHERE source_file = 'Relatorio_cadop.csv'
+)
+WHERE rn = 1
+"""
+
+VALIDATE_TAX_IDS_SQL = """
+WITH d AS (
+    SELECT source_file, line_no, cnpj, regexp_replace(cnpj, '[^0-9]', '', 'g') AS digits
+    FROM insurer_registry
+), s AS (
+    SELECT *,
+           CASE WHEN length(digits) = 14 THEN
+               list_sum(list_transform(range(1, 13),
+                   lambda i: TRY_CAST(substr(digits, i::INTEGER, 1) AS INTEGER) * [5,4,3,2,9,8,7,6,5,4,3,2][i])) % 11
+           END AS r1,
+           CASE WHEN length(digits) = 14 THEN
+               list_sum(list_transform(range(1, 14),
+                   lambda i: TRY_CAST(substr(digits, i::INTEGER, 1) AS INTEGER) * [6,5,4,3,2,9,8,7,6,5,4,3,2][i])) % 11
+           END AS r2
+    FROM d
+)
+SELECT source_file, line_no, cnpj, digits,
+       coalesce(length(digits) = 14
+                AND digits <> repeat(substr(digits, 1, 1), 14)
+                AND TRY_CAST(substr(digits, 13, 1) AS INTEGER) = CASE WHEN r1 < 2 THEN 0 ELSE 11 - r1 END
+                AND TRY_CAST(substr(digits, 14, 1) AS INTEGER) = CASE WHEN r2 < 2 THEN 0 ELSE 11 - r2 END,
+                false) AS valid
+FROM s
+"""
+
+_DIM_CANDIDATES_SQL = f"""
+WITH clean AS ({CLEAN_REGISTRY_SQL}),
+cand AS (
+    SELECT cnpj, registration_id, legal_name, nullif(state, '') AS state, modality, line_no,
+           CASE WHEN registration_id IS NOT NULL THEN
+               row_number() OVER (PARTITION BY registration_id ORDER BY line_no) END AS reg_rank,
+           CASE WHEN cnpj IS NOT NULL THEN
+               row_number() OVER (PARTITION BY cnpj ORDER BY line_no) END AS cnpj_rank
+    FROM clean
+),
+violations AS (
+    SELECT line_no, registration_id, cnpj, 'pk_null' AS rule FROM cand WHERE registration_id IS NULL
+    UNION ALL SELECT line_no, registration_id, cnpj, 'pk_duplicate' FROM cand WHERE reg_rank > 1
+    UNION ALL SELECT line_no, registration_id, cnpj, 'cnpj_null' FROM cand WHERE cnpj IS NULL
+    UNION ALL SELECT line_no, registration_id, cnpj, 'cnpj_duplicate' FROM cand WHERE cnpj_rank > 1
+    UNION ALL SELECT line_no, registration_id, cnpj, 'name_null' FROM cand WHERE legal_name IS NULL
+    UNION ALL SELECT line_no, registration_id, cnpj, 'length_registration_id' FROM cand WHERE length(registration_id) > 10
+    UNION ALL SELECT line_no, registration_id, cnpj, 'length_cnpj' FROM cand WHERE length(cnpj) > 14
+    UNION ALL SELECT line_no, registration_id, cnpj, 'length_legal_name' FROM cand WHERE length(legal_name) > 255
+    UNION ALL SELECT line_no, registration_id, cnpj, 'length_modality' FROM cand WHERE length(modality) > 100
+    UNION ALL SELECT line_no, registration_id, cnpj, 'length_state' FROM cand WHERE length(state) > 2
+)
+"""
+
+CHECK_DIM_CONSTRAINTS_SQL = _DIM_CANDIDATES_SQL + "SELECT line_no, registration_id, cnpj, rule FROM violations"
+
+LOAD_DIM_INSURER_SQL = _DIM_CANDIDATES_SQL + """
+SELECT registration_id, cnpj, legal_name, modality, state
+FROM cand
+WHERE line_no NOT IN (SELECT line_no FROM violations)
+"""

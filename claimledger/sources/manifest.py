@@ -38,3 +38,15 @@ def record_ingested(spark: SparkSession, files: DataFrame, manifest_path: str) -
         F.lit(None).cast("bigint").alias("size_bytes"),
     )
     rows.write.mode("append").parquet(manifest_path)
+
+
+# DuckDB statement of ``new_files`` over the raw tables.
+NEW_FILES_SQL = """
+WITH candidates AS (
+    SELECT DISTINCT archive AS file_name, 'ledger' AS source FROM ledger_lines
+    UNION ALL
+    SELECT DISTINCT path AS file_name, 'landed' AS source FROM landed_archives
+)
+SELECT file_name, source FROM candidates
+WHERE file_name NOT IN (SELECT file_name FROM ingest_manifest)
+"""
