@@ -19,7 +19,15 @@ PUBLISHED_COLUMNS = ["cnpj", "legal_name", "quarter", "year", "amount"]
 REGISTRY_HEADER = ["CNPJ", "RegistroANS", "RazaoSocial", "UF", "Modalidade"]
 REGISTRY_COLUMNS = ["cnpj", "registration_id", "legal_name", "state", "modality"]
 
-CSV_OPTIONS = {"sep": ";", "header": "true", "quote": '"', "escape": '"'}
+# Values are written and read exactly: no white-space trimming on either side.
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, columns: list[str], header: list[str], path: str) -> None:
@@ -49,8 +57,12 @@ def _typed(df: DataFrame) -> DataFrame:
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a published CSV folder as strings (leading zeros survive), then type it."""
     schema = ", ".join(f"`{c}` string" for c in PUBLISHED_COLUMNS)
+    # An unquoted empty field is null and a quoted one ("") the empty string:
+    # the null marker is set to a character that never occurs in the data.
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("enforceSchema", "true")
         .schema(schema)
