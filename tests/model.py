@@ -665,3 +665,174 @@ def read_archives(archives):
         except Exception:
             failures.append(a["path"])
     return lines, failures
+
+
+def parse_amounts(lines):
+    rows, _, _ = read_ledger(lines)
+    z = Decimal("0.00")
+    return [(r["archive"], r["member"], r["line_no"], r["amount_raw"], br(r["amount_raw"]) or z,
+             plain(r["amount_raw"]) or z, auto(r["amount_raw"]) or z, br(r["amount_raw"]) is not None) for r in rows]
+
+
+def derive_period(lines):
+    rows, _, _ = read_ledger(lines)
+    out = []
+    for r in rows:
+        d = parse_date(r["raw_date"])
+        out.append((r["archive"], r["member"], r["line_no"], r["raw_date"], d,
+                    None if d is None else (d.month - 1) // 3 + 1, None if d is None else d.year))
+    return out
+
+
+def clean_registration(lines, registry):
+    rows, _, _ = read_ledger(lines)
+    out = set()
+    for v in {r["registration_raw"] for r in rows if r["registration_raw"] is not None}:
+        c = clean_reg(v)
+        out.add(("ledger", v, c, c.rjust(6, "0") if len(c) < 6 else c, bool(re.fullmatch(r"[0-9]+", c))))
+    for v in {r["registro_operadora"] for r in registry if r["registro_operadora"] is not None}:
+        c = v.replace('"', "").strip()
+        out.add(("registry", v, c, c.rjust(6, "0") if len(c) < 6 else c, bool(re.fullmatch(r"[0-9]+", c))))
+    return list(out)
+
+
+def match_registrations(lines, registry):
+    rows, _, _ = read_ledger(lines)
+    keys = registry_keys(registry)
+    counts = {}
+    for r in rows:
+        if r["registration_raw"] is not None:
+            counts[r["registration_raw"]] = counts.get(r["registration_raw"], 0) + 1
+    out = []
+    for raw, n in counts.items():
+        reg = clean_reg(raw)
+        hit, probe, key = None, None, None
+        for i, p in enumerate(probes(reg), start=1):
+            if p in keys:
+                hit, probe, key = keys[p], i, p
+                break
+        out.append((raw, reg, probe, key, hit["cnpj"] if hit else None, hit["razao_social"] if hit else None, n))
+    return out
+
+
+def row_counts(lines, claims, dim, fact):
+    rows, _, meta = read_ledger(lines)
+    per = {}
+    for r in rows:
+        per[(r["archive"], r["member"])] = per.get((r["archive"], r["member"]), 0) + 1
+    out = [("read", f"{a}::{m}", per.get((a, m), 0)) for (a, m) in meta]
+    out += [("written", "expenses", len(claims)), ("loaded", "dim_insurer", len(dim)), ("loaded", "fact_expense", len(fact))]
+    return out
+
+
+def file_scorecard(lines, claims):
+    rows, bad, meta = read_ledger(lines)
+    out = []
+    for (a, m), v in meta.items():
+        cl = [c for c in claims if (c["archive"], c["member"]) == (a, m)]
+        out.append((a, m, v["encoding"], v["header"], v["usable"], v["lines"],
+                    sum(1 for b in bad if (b["archive"], b["member"]) == (a, m)),
+                    sum(1 for r in rows if (r["archive"], r["member"]) == (a, m)),
+                    len(cl), sum(c["quarter"] is None for c in cl), sum(not c["amount_parsed"] for c in cl),
+                    sum(c["amount"] < 0 for c in cl), sum(c["_probe"] is None for c in cl),
+                    sum((c["amount"] for c in cl), Decimal("0.00"))))
+    return out
+
+
+def upsert(registry):
+    base = {d[1]: d for d in load_dim(clean_registry(registry))}
+    upd = {d[1]: d for d in load_dim(clean_registry(registry, "Relatorio_cadop_atualizacao.csv"))}
+    out = []
+    for k in set(base) | set(upd):
+        if k not in base:
+            out.append((*upd[k], "inserted"))
+        elif k not in upd:
+            out.append((*base[k], "unchanged"))
+        else:
+            out.append((*upd[k], "updated" if upd[k] != base[k] else "unchanged"))
+    return out
+
+
+def latest_archives(pages, root="/dados/contabeis/", n=3):
+    from urllib.parse import urljoin, urlparse
+    links = extract_links(pages)
+    out = []
+    for crawl in {p["crawl_id"] for p in pages}:
+        plinks = [l for l in links if l[0] == crawl]
+        roots = [l for l in plinks if urlparse(l[1]).path == root]
+        years, seen = [], set()
+        for l in roots:
+            if re.fullmatch(r"[0-9]{4}/?", l[3]):
+                url = l[1] + l[3].rstrip("/") + "/"
+                if url not in seen:
+                    seen.add(url)
+                    years.append((l[3], url))
+        cands = []
+        for yh, url in sorted(years, key=lambda y: y[1], reverse=True):
+            files = sorted((l[3] for l in plinks if l[1] == url and l[3].lower().endswith(".zip") and "t" in l[3].lower()), reverse=True)
+            cands += [(yh, f, urljoin(url, f)) for f in files]
+        out += [(crawl, i, *c) for i, c in enumerate(cands[:n], start=1)]
+    return out
+
+
+def pick_registry_file(pages, root="/dados/operadoras_ativas/"):
+    from urllib.parse import urljoin, urlparse
+    links = extract_links(pages)
+    out = []
+    for p in pages:
+        if urlparse(p["page_url"]).path != root:
+            continue
+        hits = [l[3] for l in sorted(links, key=lambda l: l[2]) if l[0] == p["crawl_id"] and l[1] == p["page_url"]
+                and any(x in l[3].lower() for x in ("csv", "zip")) and any(x in l[3].lower() for x in ("cadop", "relatorio"))]
+        name = hits[0] if hits else "Relatorio_cadop.csv"
+        out.append((p["crawl_id"], name, urljoin(p["page_url"], name), not hits))
+    return out
+
+
+def identity_components(registry, claims):
+    def reg_node(c):
+        return None if c is None else "reg:" + (c.rjust(6, "0") if len(c) < 6 else c)
+
+    def tax_node(c):
+        d = digits(c)
+        return "cnpj:" + d if d is not None and len(d) == 14 else None
+
+    nodes, edges = set(), []
+    for r in registry:
+        a = reg_node(None if r["registro_operadora"] is None else r["registro_operadora"].replace('"', "").strip())
+        b = tax_node(r["cnpj"])
+        nodes |= {x for x in (a, b) if x}
+        if a and b:
+            edges.append((a, b))
+    for c in claims:
+        a = reg_node(c["registration"])
+        if a:
+            nodes.add(a)
+        if c["_cnpj_raw"] is not None:
+            b = tax_node(c["_cnpj_raw"])
+            if b:
+                nodes.add(b)
+                if a:
+                    edges.append((a, b))
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    out = []
+    for members in groups.values():
+        comp = min(members)
+        for n in members:
+            t, v = n.split(":", 1)
+            out.append((t, v, comp, len(members)))
+    return out

@@ -133,3 +133,39 @@ def test_brl_currency(spark):
     df = spark.createDataFrame([(Decimal("1234.50"),), (Decimal("-50.00"),), (Decimal("0.00"),)], "a decimal(18,2)")
     got = [r[0] for r in df.select(brl_currency(F.col("a"))).collect()]
     assert got == ["R$ 1.234,50", "-R$ 50,00", "R$ 0,00"]
+
+
+def test_approx_top_states_close_to_exact(spark, small_dir):
+    from claimledger import jobs
+
+    exact = {r.state: r for r in jobs.top_states(spark, small_dir).collect()}
+    approx = jobs.approx_top_states(spark, small_dir).collect()
+    assert [r.state for r in approx] == list(exact)
+    for r in approx:
+        assert r.total_amount == exact[r.state].total_amount
+        assert abs(r.approx_insurer_count - exact[r.state].insurer_count) <= 0.05 * exact[r.state].insurer_count
+
+
+def test_regex_search_pages(spark, small_dir):
+    from claimledger import jobs
+
+    rows = jobs.search_insurers_regex(spark, small_dir).collect()
+    assert rows and {r.status for r in rows} <= {"ok", "invalid", "invalid_pattern"}
+    for r in rows:
+        if r.status == "ok":
+            assert len(r.data) <= r.page_limit
+            assert r.total_pages == -(-r.total_records // r.page_limit)
+
+
+def test_cascade_delete_laws(spark, small_dir):
+    from claimledger import jobs
+    from claimledger.workflow import Workflow
+
+    report = jobs.cascade_delete_insurers(spark, small_dir).collect()
+    w = Workflow(spark, small_dir)
+    dim = w.dim.collect()
+    fact = w.fact.collect()
+    gone = {r.registration_id for r in dim if r.registration_id.endswith("7")}
+    assert {r.registration_id for r in report} == gone
+    cnpjs = {r.cnpj for r in dim if r.registration_id in gone}
+    assert sum(r.facts_removed for r in report) == sum(1 for f in fact if f.cnpj in cnpjs)

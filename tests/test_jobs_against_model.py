@@ -79,6 +79,30 @@ def world(small_dir):
         "resolve_links": M.resolve_links(P),
         "publish_expenses_csv": [tuple(c[k] for k in ["cnpj", "legal_name", "quarter", "year", "amount"]) for c in claims],
         "reload_published": [tuple(c[k] for k in ["cnpj", "legal_name", "quarter", "year", "amount"]) for c in claims],
+        "parse_amounts": M.parse_amounts(L),
+        "derive_period": M.derive_period(L),
+        "clean_registration": M.clean_registration(L, R),
+        "match_registrations": M.match_registrations(L, R),
+        "row_counts": M.row_counts(L, claims, dim, fact),
+        "file_scorecard": M.file_scorecard(L, claims),
+        "upsert_dim_insurer": M.upsert(R),
+        "load_agg_insurer_state": stats,
+        "latest_archives": M.latest_archives(P),
+        "pick_registry_file": M.pick_registry_file(P),
+        "identity_components": M.identity_components(R, claims),
+        "dashboard_requests": [
+            (q["request_id"], i, s, t)
+            for q in Q if q["route"] == "dashboard"
+            for i, (s, t) in enumerate(M.dashboard_states(stats), start=1)
+        ],
+        "load_star_schema": [
+            ("dim_insurer", len(dim), len({v[0] for v in M.dim_violations(clean)[0]})),
+            ("fact_expense", len(fact), len(rejected)),
+            ("agg_insurer_state", len(stats), 0),
+        ],
+        "resume_consolidate": [tuple(c[k] for k in EXP) for c in claims],
+        "stream_consolidate": [tuple(c[k] for k in EXP) for c in claims],
+        "stream_quality_report": M.quality_report(claims),
     }
 
 
@@ -90,7 +114,11 @@ NAMES = [
     "top_growth_by_quarter", "top_states", "audit_amounts", "audit_dates", "name_conflicts", "quality_report",
     "audit_tax_ids", "late_rows", "nested_account_overlap", "orphan_registrations", "repeated_lines",
     "duplicate_deliveries", "list_insurers", "insurer_detail", "expense_history", "expense_report",
-    "extract_links", "resolve_links", "publish_expenses_csv", "reload_published",
+    "extract_links", "resolve_links", "publish_expenses_csv", "reload_published", "parse_amounts",
+    "derive_period", "clean_registration", "match_registrations", "row_counts", "file_scorecard",
+    "upsert_dim_insurer", "load_agg_insurer_state", "latest_archives", "pick_registry_file",
+    "identity_components", "dashboard_requests", "load_star_schema", "resume_consolidate",
+    "stream_consolidate", "stream_quality_report",
 ]
 
 
