@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import cnpj_digits, cnpj_is_valid
+from claimledger.session import broadcast_if_small
 from claimledger.sources.registry import FULL_SNAPSHOT, UPDATE_SNAPSHOT, snapshot
 
 DIM_COLUMNS = ["registration_id", "cnpj", "legal_name", "modality", "state"]
@@ -63,27 +64,28 @@ def _dim_candidates(clean: DataFrame) -> DataFrame:
     return clean.withColumn("state", F.nullif(F.col("state"), F.lit("")))
 
 
+def _first_line(rows: DataFrame, key: str, name: str) -> DataFrame:
+    firsts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("line_no").alias(name))
+    return broadcast_if_small(firsts)
+
+
 def check_dim_constraints(clean: DataFrame) -> DataFrame:
     """One row per broken rule per dimension candidate row.
 
     Rules: pk_null, pk_duplicate, cnpj_null, cnpj_duplicate, name_null and
     length_<column>.  A duplicate is a row whose key also appears on a row
-    with a lower line number, so the first occurrence never is one.
+    with a lower line number, so the first occurrence never is one.  The
+    first line per key is an aggregate joined back, so even a key shared by
+    a large share of the rows is never gathered into one task.
     """
     rows = _dim_candidates(clean)
-    by_reg = Window.partitionBy("registration_id").orderBy("line_no")
-    by_cnpj = Window.partitionBy("cnpj").orderBy("line_no")
-    rows = rows.withColumns(
-        {
-            "_reg_rank": F.when(F.col("registration_id").isNotNull(), F.row_number().over(by_reg)),
-            "_cnpj_rank": F.when(F.col("cnpj").isNotNull(), F.row_number().over(by_cnpj)),
-        }
-    )
+    rows = rows.join(_first_line(rows, "registration_id", "_reg_first"), "registration_id", "left")
+    rows = rows.join(_first_line(rows, "cnpj", "_cnpj_first"), "cnpj", "left")
     checks = [
         ("pk_null", F.col("registration_id").isNull()),
-        ("pk_duplicate", F.col("_reg_rank") > 1),
+        ("pk_duplicate", F.col("line_no") > F.col("_reg_first")),
         ("cnpj_null", F.col("cnpj").isNull()),
-        ("cnpj_duplicate", F.col("_cnpj_rank") > 1),
+        ("cnpj_duplicate", F.col("line_no") > F.col("_cnpj_first")),
         ("name_null", F.col("legal_name").isNull()),
     ] + [(f"length_{c}", F.length(F.col(c)) > n) for c, n in DIM_LENGTHS.items()]
     rules = F.array(
