@@ -205,7 +205,9 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Workflow(spark, data_dir)
     path = os.path.join(w.out_dir("quality_report"), "findings")
-    quality.quality_report(w.claims).write.mode("overwrite").parquet(path)
+    claims = w.cached_claims()
+    quality.quality_report(claims).write.mode("overwrite").parquet(path)
+    claims.unpersist()
     return spark.read.parquet(path)
 
 
@@ -309,11 +311,13 @@ def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics job; writes the sorted statistics CSV and the flagged expenses."""
+    """Statistics job; writes the flagged expenses, the statistics and their sorted CSV."""
     w = Workflow(spark, data_dir)
     out = w.out_dir("summarize_insurers")
+    enriched_path = os.path.join(out, "enriched_expenses")
+    w.enriched.write.mode("overwrite").parquet(enriched_path)
     stats_path = os.path.join(out, "statistics")
-    w.stats.write.mode("overwrite").parquet(stats_path)
+    stage_two.summarize_insurers(spark.read.parquet(enriched_path)).write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     published.write_csv(
         stats.orderBy(F.desc("total_amount"), *stage_two.STATS_KEY),
@@ -321,7 +325,6 @@ def summarize_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
         stage_two.STATS_HEADER,
         os.path.join(out, "statistics_csv"),
     )
-    w.enriched.write.mode("overwrite").parquet(os.path.join(out, "enriched_expenses"))
     return stats
 
 

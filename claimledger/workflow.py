@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.plans import analytics, consolidate, registry, stage_two, warehouse
@@ -69,6 +70,13 @@ class Workflow:
     def claims(self) -> DataFrame:
         return self.claim_rows.select(*consolidate.EXPENSE_COLUMNS)
 
+    def cached_claims(self) -> DataFrame:
+        """The claims, cached for jobs that read them in several branches.
+
+        Evicted or lost blocks are recomputed from the lineage.
+        """
+        return self.claims.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def clean_registry(self) -> DataFrame:
         return registry.clean_registry(self.registry).persist()
