@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import pad_registration
-from claimledger.session import broadcast_if_small
+from claimledger.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 
 def probe_keys(registration: str = "registration"):
@@ -28,16 +28,7 @@ def probe_keys(registration: str = "registration"):
     ]
 
 
-def attach_identity(df: DataFrame, keys: DataFrame, registration: str = "registration") -> DataFrame:
-    """Add ``probe`` (1, 2, 3 or null) and ``hit`` (struct of the registry row).
-
-    ``keys`` is the output of ``registry_keys``.  The row count of ``df`` is
-    unchanged: keys are unique, and each probe is a left join.
-    """
-    hit = F.struct(
-        F.col("registry_key"), F.col("cnpj"), F.col("legal_name"), F.col("line_no")
-    )
-    side = broadcast_if_small(keys.select(F.col("registry_key").alias("_k"), hit.alias("_h")))
+def _probe_joins(df: DataFrame, side: DataFrame, registration: str) -> DataFrame:
     out = df
     for i, probe in enumerate(probe_keys(registration), start=1):
         out = out.withColumn(f"_p{i}", probe)
@@ -52,3 +43,27 @@ def attach_identity(df: DataFrame, keys: DataFrame, registration: str = "registr
         "hit", F.coalesce(F.col("_h1"), F.col("_h2"), F.col("_h3"))
     )
     return out.drop(*[f"_{p}{i}" for p in ("p", "k", "h") for i in (1, 2, 3)])
+
+
+def attach_identity(df: DataFrame, keys: DataFrame, registration: str = "registration",
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``probe`` (1, 2, 3 or null) and ``hit`` (struct of the registry row).
+
+    ``keys`` is the output of ``registry_keys``.  The row count of ``df`` is
+    unchanged: keys are unique, and each probe is a left join.
+
+    When the keys fit the broadcast bound, the three probes are broadcast
+    hash joins and ``df`` is never shuffled.  Beyond it, the distinct
+    registrations of ``df`` (a small aggregate) are resolved against the
+    keys with shuffle joins, and only that resolution is joined back.
+    """
+    hit = F.struct(
+        F.col("registry_key"), F.col("cnpj"), F.col("legal_name"), F.col("line_no")
+    )
+    side = keys.select(F.col("registry_key").alias("_k"), hit.alias("_h")).persist()
+    if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return _probe_joins(df, F.broadcast(side), registration)
+    distinct = df.select(F.col(registration).alias("_reg")).filter(F.col("_reg").isNotNull()).distinct()
+    resolved = _probe_joins(distinct, side, "_reg").select("_reg", "probe", "hit")
+    resolved = broadcast_if_small(resolved, max_broadcast_rows)
+    return df.join(resolved, df[registration] == resolved["_reg"], "left").drop("_reg")

@@ -169,3 +169,18 @@ def test_cascade_delete_laws(spark, small_dir):
     assert {r.registration_id for r in report} == gone
     cnpjs = {r.cnpj for r in dim if r.registration_id in gone}
     assert sum(r.facts_removed for r in report) == sum(1 for f in fact if f.cnpj in cnpjs)
+
+
+def test_identity_lookup_without_broadcast_matches(spark):
+    from claimledger.operators.identity import attach_identity
+
+    # Made-up registry keys and ledger registrations covering all three probes.
+    keys = spark.createDataFrame(
+        [("012", "A", "n012", 1), ("12", "B", "n12", 2), ("000345", "C", "n345", 3), ("123456", "D", "n123456", 4)],
+        "registry_key string, cnpj string, legal_name string, line_no bigint",
+    )
+    ledger = spark.createDataFrame([("012",), ("0012",), ("345",), ("1234567",), (None,)], "registration string")
+    small = {r.registration: (r.probe, r.hit.cnpj if r.hit else None) for r in attach_identity(ledger, keys).collect()}
+    large = {r.registration: (r.probe, r.hit.cnpj if r.hit else None)
+             for r in attach_identity(ledger, keys, max_broadcast_rows=1).collect()}
+    assert small == large == {"012": (1, "A"), "0012": (2, "B"), "345": (3, "C"), "1234567": (None, None), None: (None, None)}
