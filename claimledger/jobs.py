@@ -194,9 +194,17 @@ def pick_registry_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files not yet ingested; records them in a copy of the manifest for the next run."""
     w = Workflow(spark, data_dir)
+    out = w.out_dir("new_files")
     cands = manifest.ingest_candidates(w.lines, w.table("landed_archives"))
-    return manifest.new_files(cands, w.table("ingest_manifest"))
+    new_path = os.path.join(out, "new_files")
+    manifest.new_files(cands, w.table("ingest_manifest")).write.mode("overwrite").parquet(new_path)
+    new = spark.read.parquet(new_path)
+    manifest_path = os.path.join(out, "ingest_manifest")
+    w.table("ingest_manifest").write.mode("overwrite").parquet(manifest_path)
+    manifest.record_ingested(spark, new, manifest_path)
+    return new
 
 
 # --------------------------------------------------------------------- quality

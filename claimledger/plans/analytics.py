@@ -147,7 +147,7 @@ def above_market(fact: DataFrame, dim: DataFrame, minimum: int = 2) -> DataFrame
     per = flag_above_market(fact).groupBy("cnpj").agg(F.sum("above").alias("_above"))
     j = per.join(_dim(dim, "legal_name"), "cnpj", "inner")
     g = j.groupBy("legal_name").agg(F.sum("_above").cast("bigint").alias("times_above"))
-    return g.filter(F.col("times_above") >= minimum)
+    return g.filter(F.col("times_above") >= minimum).orderBy(F.desc("times_above"), F.asc("legal_name"))
 
 
 def above_market_by_quarter(fact: DataFrame, dim: DataFrame, minimum: int = 2) -> DataFrame:
@@ -164,4 +164,4 @@ def above_market_by_quarter(fact: DataFrame, dim: DataFrame, minimum: int = 2) -
     out = per.join(_dim(dim, "legal_name"), "cnpj", "inner")
     return out.filter(F.col("times_above") >= minimum).select(
         "cnpj", "legal_name", F.col("times_above").cast("bigint")
-    )
+    ).orderBy(F.desc("times_above"), F.asc("cnpj"))

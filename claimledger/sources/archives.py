@@ -101,6 +101,47 @@ def read_zip_files(spark, path: str) -> DataFrame:
     )
 
 
+def _file_lines(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        out = {"archive": [], "member": [], "line_no": [], "raw": []}
+        for path, content in zip(pdf["path"], pdf["content"]):
+            folder, _, name = path.rpartition("/")
+            pieces = content.split(b"\n")
+            if pieces and pieces[-1] == b"":
+                pieces = pieces[:-1]
+            for i, line in enumerate(pieces, start=1):
+                out["archive"].append(folder)
+                out["member"].append(name)
+                out["line_no"].append(i)
+                out["raw"].append(line)
+                if len(out["raw"]) >= BATCH_ROWS:
+                    yield pd.DataFrame(out)
+                    out = {k: [] for k in out}
+        if out["raw"]:
+            yield pd.DataFrame(out)
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Ledger lines ``(archive, member, line_no, raw)`` of the ``*.csv`` files under ``path``.
+
+    Files already extracted from their archives are read recursively as
+    bytes and split on 0x0A (a final empty piece dropped), so each file's
+    encoding is still decided from all of its lines.  ``archive`` is the
+    file's folder and ``member`` its name.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .load(path)
+        .select("path", "content")
+    )
+    schema = "archive string, member string, line_no bigint, raw binary"
+    return files.mapInPandas(_file_lines, schema)
+
+
 def _open_output(path: str):
     from pyarrow import fs
 
