@@ -16,8 +16,6 @@ from claimledger.operators.ranking import first_k_distinct
 from claimledger.session import broadcast_if_small
 from claimledger.sources.ledger import FILE_KEY
 
-FINDINGS_SCHEMA = "scope string, check string, n bigint, samples array<string>"
-
 
 def _scope():
     return F.concat(F.col("archive"), F.lit("::"), F.col("member"))

@@ -17,7 +17,6 @@ from claimledger.plans.stage_two import STATS_KEY
 from claimledger.session import broadcast_if_small
 
 FACT_COLUMNS = ["archive", "member", "line_no", "cnpj", "event_date", "quarter", "year", "amount"]
-AGG_COLUMNS = STATS_KEY + ["total_amount", "mean_amount", "stddev_amount", "row_count"]
 
 STAR_TABLES = ("dim_insurer", "fact_expense", "agg_insurer_state")
 

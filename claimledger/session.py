@@ -65,9 +65,3 @@ def balanced(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

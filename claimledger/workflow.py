@@ -46,10 +46,6 @@ class Workflow:
     def profile(self) -> DataFrame:
         return ledger.profile_files(self.lines).persist()
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        return ledger.parsed_lines(self.lines, self.profile)
-
     @cached_property
     def data_rows(self) -> DataFrame:
         return ledger.data_rows(self.lines, self.profile)
