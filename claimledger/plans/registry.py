@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import cnpj_digits, cnpj_is_valid
-from claimledger.session import broadcast_if_small
 from claimledger.sources.registry import FULL_SNAPSHOT, UPDATE_SNAPSHOT, snapshot
 
 DIM_COLUMNS = ["registration_id", "cnpj", "legal_name", "modality", "state"]
@@ -65,8 +64,9 @@ def _dim_candidates(clean: DataFrame) -> DataFrame:
 
 
 def _first_line(rows: DataFrame, key: str, name: str) -> DataFrame:
-    firsts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("line_no").alias(name))
-    return broadcast_if_small(firsts)
+    # Both sides of the join back are registry-sized, so no broadcast is
+    # forced; adaptive execution picks the join from the measured sizes.
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("line_no").alias(name))
 
 
 def check_dim_constraints(clean: DataFrame) -> DataFrame:
