@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import cnpj_digits, cnpj_is_valid
+from claimledger.operators.constraints import check_constraints, passing_rows
 from claimledger.sources.registry import FULL_SNAPSHOT, UPDATE_SNAPSHOT, snapshot
 
 DIM_COLUMNS = ["registration_id", "cnpj", "legal_name", "modality", "state"]
@@ -63,47 +64,31 @@ def _dim_candidates(clean: DataFrame) -> DataFrame:
     return clean.withColumn("state", F.nullif(F.col("state"), F.lit("")))
 
 
-def _first_line(rows: DataFrame, key: str, name: str) -> DataFrame:
-    # Both sides of the join back are registry-sized, so no broadcast is
-    # forced; adaptive execution picks the join from the measured sizes.
-    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("line_no").alias(name))
-
-
 def check_dim_constraints(clean: DataFrame) -> DataFrame:
     """One row per broken rule per dimension candidate row.
 
-    Rules: pk_null, pk_duplicate, cnpj_null, cnpj_duplicate, name_null and
-    length_<column>.  A duplicate is a row whose key also appears on a row
-    with a lower line number, so the first occurrence never is one.  The
-    first line per key is an aggregate joined back, so even a key shared by
-    a large share of the rows is never gathered into one task.
+    The dimension's declared rules: registration_id is the primary key,
+    cnpj is unique and not null, legal_name is not null, and every column
+    has a length limit.  Rules: pk_null, pk_duplicate, cnpj_null,
+    cnpj_duplicate, name_null and length_<column>; the first occurrence of
+    a key (lowest line number) is never a duplicate.
     """
-    rows = _dim_candidates(clean)
-    rows = rows.join(_first_line(rows, "registration_id", "_reg_first"), "registration_id", "left")
-    rows = rows.join(_first_line(rows, "cnpj", "_cnpj_first"), "cnpj", "left")
-    checks = [
-        ("pk_null", F.col("registration_id").isNull()),
-        ("pk_duplicate", F.col("line_no") > F.col("_reg_first")),
-        ("cnpj_null", F.col("cnpj").isNull()),
-        ("cnpj_duplicate", F.col("line_no") > F.col("_cnpj_first")),
-        ("name_null", F.col("legal_name").isNull()),
-    ] + [(f"length_{c}", F.length(F.col(c)) > n) for c, n in DIM_LENGTHS.items()]
-    rules = F.array(
-        *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]
-    )
-    return rows.select(
-        "line_no",
-        "registration_id",
-        "cnpj",
-        F.explode(F.array_compact(rules)).alias("rule"),
+    violations = check_constraints(
+        _dim_candidates(clean),
+        order="line_no",
+        primary_key=["registration_id"],
+        unique=["cnpj"],
+        not_null=["cnpj", "legal_name"],
+        lengths=DIM_LENGTHS,
+        names={"legal_name": "name"},
     )
+    return violations.select("line_no", "registration_id", "cnpj", "rule")
 
 
 def load_dim_insurer(clean: DataFrame) -> DataFrame:
     """Dimension rows that break no declared rule."""
     rows = _dim_candidates(clean)
-    broken = check_dim_constraints(clean).select("line_no").distinct()
-    return rows.join(broken, "line_no", "left_anti").select(*DIM_COLUMNS)
+    return passing_rows(rows, check_dim_constraints(clean), ["line_no"]).select(*DIM_COLUMNS)
 
 
 def upsert_dim_insurer(registry: DataFrame, base: DataFrame | None = None) -> DataFrame:

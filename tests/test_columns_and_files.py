@@ -40,3 +40,17 @@ def test_read_csv_files_matches_lines(spark):
     rows = {r.member: r for r in read_ledger(lines).collect()}
     assert rows["1T2024.csv"].description == "Eventos médicos"
     assert rows["2T2024.csv"].amount_raw == "5,00"
+
+
+def test_check_constraints_composite_key(spark):
+    from claimledger.operators.constraints import check_constraints, passing_rows
+
+    # Made-up rows: a composite key repeated, a null key part, an over-long code.
+    df = spark.createDataFrame(
+        [(1, "a", "SP", "x"), (2, "a", "SP", "y"), (3, "b", None, "z"), (4, "c", "RJ", "toolong")],
+        "line_no bigint, reg string, uf string, code string",
+    )
+    v = check_constraints(df, "line_no", primary_key=["reg", "uf"], lengths={"code": 3})
+    got = sorted((r.line_no, r.rule) for r in v.collect())
+    assert got == [(2, "pk_duplicate"), (3, "pk_null"), (4, "length_code")]
+    assert sorted(r.line_no for r in passing_rows(df, v, ["line_no"]).collect()) == [1]
