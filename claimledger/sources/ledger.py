@@ -58,6 +58,11 @@ CANONICAL_COLUMNS = [
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
+# Largest number of files whose metadata (a few hundred bytes per file) is
+# broadcast to the line scan.  Beyond it the lines join their file's
+# metadata through a shuffle join on the file key.
+FILE_PROFILE_MAX_ROWS = 1_000_000
+
 
 def _alias_map() -> Column:
     pairs = []
@@ -158,7 +163,7 @@ def parsed_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
         "usable",
         *[_pos_col(c) for c in CANONICAL_COLUMNS],
     )
-    joined = lines.join(broadcast_if_small(meta), FILE_KEY, "inner")
+    joined = lines.join(broadcast_if_small(meta, FILE_PROFILE_MAX_ROWS), FILE_KEY, "inner")
     text = decode_line(F.col("raw"), F.col("encoding"), (F.col("line_no") == 1) & F.col("has_bom"))
     return (
         joined.withColumn("line", text)
