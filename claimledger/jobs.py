@@ -419,6 +419,11 @@ def above_market_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.above_market_by_quarter(w.fact, w.dim)
 
 
+def quarter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Workflow(spark, data_dir)
+    return analytics.quarter_coverage(w.fact, w.dim)
+
+
 def quarterly_insurer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.quarterly_insurer_totals(Workflow(spark, data_dir).fact)
 

@@ -165,3 +165,47 @@ def above_market_by_quarter(fact: DataFrame, dim: DataFrame, minimum: int = 2) -
     return out.filter(F.col("times_above") >= minimum).select(
         "cnpj", "legal_name", F.col("times_above").cast("bigint")
     ).orderBy(F.desc("times_above"), F.asc("cnpj"))
+
+
+def _quarter_label(q):
+    return F.concat(F.floor(q / 4).cast("string"), F.lit("-Q"), (q % 4 + 1).cast("string"))
+
+
+def quarter_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per dimension insurer: the quarters of the fact window with and without claim rows.
+
+    The window runs from the earliest to the latest (year, quarter) of the
+    whole fact table.  Facts are reduced to distinct (cnpj, quarter index)
+    pairs with partial aggregation; the window bounds are one global
+    aggregate.  Missing quarters are generated per insurer from the window
+    (a few dozen values), never by pairing insurers with quarters.
+    Columns: cnpj, legal_name, quarters_in_window, quarters_with_claims,
+    missing_quarters (``<year>-Q<quarter>``, oldest first).
+    """
+    idx = F.col("year") * 4 + (F.col("quarter") - 1)
+    # Distinct (cnpj, quarter) pairs are small; they are cached so that the
+    # window bounds and the per-insurer sets come from one pass over facts.
+    per = fact.select("cnpj", idx.alias("_q")).distinct().persist()
+    bounds = per.agg(F.min("_q").alias("_lo"), F.max("_q").alias("_hi")).first()
+    per = per.filter(F.col("cnpj").isNotNull())
+    lo, hi = bounds["_lo"], bounds["_hi"]
+    names = _dim(dim, "legal_name")
+    if lo is None:
+        return names.select(
+            "cnpj", "legal_name", F.lit(0).cast("int").alias("quarters_in_window"),
+            F.lit(0).cast("int").alias("quarters_with_claims"),
+            F.array().cast("array<string>").alias("missing_quarters"),
+        )
+    seen = per.groupBy("cnpj").agg(F.collect_set("_q").alias("_seen"))
+    window = F.sequence(F.lit(lo), F.lit(hi))
+    j = names.join(seen, "cnpj", "left").withColumn(
+        "_seen", F.coalesce(F.col("_seen"), F.array().cast("array<int>"))
+    )
+    missing = F.transform(F.filter(window, lambda q: ~F.array_contains(F.col("_seen"), q)), _quarter_label)
+    return j.select(
+        "cnpj",
+        "legal_name",
+        F.lit(hi - lo + 1).cast("int").alias("quarters_in_window"),
+        F.size("_seen").cast("int").alias("quarters_with_claims"),
+        missing.alias("missing_quarters"),
+    )

@@ -836,3 +836,18 @@ def identity_components(registry, claims):
             t, v = n.split(":", 1)
             out.append((t, v, comp, len(members)))
     return out
+
+
+def quarter_coverage(fact, dim):
+    idx = [f["year"] * 4 + f["quarter"] - 1 for f in fact]
+    lo, hi = min(idx), max(idx)
+    seen = {}
+    for f in fact:
+        if f["cnpj"] is not None:
+            seen.setdefault(f["cnpj"], set()).add(f["year"] * 4 + f["quarter"] - 1)
+    out = []
+    for d in dim:
+        s = seen.get(d[1], set())
+        missing = [f"{q // 4}-Q{q % 4 + 1}" for q in range(lo, hi + 1) if q not in s]
+        out.append((d[1], d[2], hi - lo + 1, len(s), missing))
+    return out

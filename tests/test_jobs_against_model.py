@@ -100,6 +100,7 @@ def world(small_dir):
             ("fact_expense", len(fact), len(rejected)),
             ("agg_insurer_state", len(stats), 0),
         ],
+        "quarter_coverage": M.quarter_coverage(fact, dim),
         "resume_consolidate": [tuple(c[k] for k in EXP) for c in claims],
         "stream_consolidate": [tuple(c[k] for k in EXP) for c in claims],
         "stream_quality_report": M.quality_report(claims),
@@ -117,7 +118,7 @@ NAMES = [
     "extract_links", "resolve_links", "publish_expenses_csv", "reload_published", "parse_amounts",
     "derive_period", "clean_registration", "match_registrations", "row_counts", "file_scorecard",
     "upsert_dim_insurer", "load_agg_insurer_state", "latest_archives", "pick_registry_file",
-    "identity_components", "dashboard_requests", "load_star_schema", "resume_consolidate",
+    "identity_components", "dashboard_requests", "load_star_schema", "quarter_coverage", "resume_consolidate",
     "stream_consolidate", "stream_quality_report",
 ]
 
