@@ -38,16 +38,19 @@ from claimledger.workflow import Workflow
 
 
 def detect_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger file: encoding (UTF-8 when every line is valid, else Latin-1), BOM, line count and header."""
     w = Workflow(spark, data_dir)
     return w.profile.select(*ledger.FILE_KEY, "encoding", "has_bom", "line_count", "header")
 
 
 def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's header positions mapped to canonical ledger columns, with unknown names left null."""
     w = Workflow(spark, data_dir)
     return ledger.map_headers(w.lines, w.profile)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line bound to canonical string columns by its own file's encoding and header."""
     return Workflow(spark, data_dir).read_rows
 
 
@@ -60,6 +63,7 @@ def split_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw amount read in the Brazilian, plain and automatic styles, with a parse flag."""
     rows = Workflow(spark, data_dir).read_rows
     raw = F.col("amount_raw")
     return rows.select(
@@ -73,6 +77,7 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement date, quarter and year of every data line, keeping the raw text."""
     rows = Workflow(spark, data_dir).read_rows
     d = parse_event_date(F.col("raw_date"))
     return rows.select(
@@ -85,6 +90,7 @@ def derive_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw registrations of both sides with their cleaned and padded forms."""
     w = Workflow(spark, data_dir)
     led = w.read_rows.select(F.col("registration_raw").alias("raw")).filter(F.col("raw").isNotNull()).distinct()
     led = led.select(F.lit("ledger").alias("side"), "raw", clean_ledger_registration(F.col("raw")).alias("cleaned"))
@@ -142,6 +148,7 @@ def consolidate_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the CSV members of landed ZIP archives; archives that do not open are reported."""
     w = Workflow(spark, data_dir)
     lines, failures = archives.read_archives(w.table("landed_archives"))
     failures.write.mode("overwrite").parquet(os.path.join(w.out_dir("read_archives"), "unreadable_archives"))
@@ -149,6 +156,7 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_expenses_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the consolidated expenses as five-column CSV and read them back typed."""
     w = Workflow(spark, data_dir)
     path = os.path.join(w.out_dir("publish_expenses_csv"), "published_csv")
     published.publish_expenses_csv(w.claims, path)
@@ -156,6 +164,7 @@ def publish_expenses_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ZIP of BOM-prefixed CSV per year and quarter, written by executors; returns the manifest."""
     w = Workflow(spark, data_dir)
     out = w.out_dir("export_archives")
     manifest_path = os.path.join(out, "manifest")
@@ -177,18 +186,22 @@ def reload_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept link of each fetched directory page, in document order."""
     return listings.extract_links(Workflow(spark, data_dir).table("listing_pages"))
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted links resolved to absolute URLs against their pages."""
     return listings.resolve_links(listings.extract_links(Workflow(spark, data_dir).table("listing_pages")))
 
 
 def latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl, the three newest quarterly archives, walking year folders newest first."""
     return listings.latest_archives(listings.extract_links(Workflow(spark, data_dir).table("listing_pages")))
 
 
 def pick_registry_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl, the registry file to download from the registry listing page."""
     pages = Workflow(spark, data_dir).table("listing_pages")
     return listings.pick_registry_file(listings.extract_links(pages), pages)
 
@@ -211,6 +224,7 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole audit job: the ingest's findings as one table, written and read back."""
     w = Workflow(spark, data_dir)
     path = os.path.join(w.out_dir("quality_report"), "findings")
     claims = w.cached_claims()
@@ -220,47 +234,58 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax IDs seen with more than one legal name across the consolidated files."""
     return quality.name_conflicts(Workflow(spark, data_dir).claims)
 
 
 def audit_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: claim rows, negative, zero and unparsed amounts."""
     return quality.audit_amounts(Workflow(spark, data_dir).claims)
 
 
 def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: undated claim rows and the first raw date values seen."""
     return quality.audit_dates(Workflow(spark, data_dir).claims)
 
 
 def audit_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim rows whose tax ID fails the check digits, and how many distinct IDs."""
     return quality.audit_tax_ids(Workflow(spark, data_dir).claims)
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim rows dated in another quarter than the file that delivered them."""
     return quality.late_rows(Workflow(spark, data_dir).claims)
 
 
 def nested_account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim rows whose account has an ancestor account in the same file, insurer and date."""
     return quality.nested_account_overlap(Workflow(spark, data_dir).claims)
 
 
 def orphan_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations with claims but no registry match, with their volume."""
     return quality.orphan_registrations(Workflow(spark, data_dir).claim_rows)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-line byte strings that occur more than once, within or across files."""
     return quality.repeated_lines(Workflow(spark, data_dir).lines)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ledger files with identical content under different archives."""
     return quality.duplicate_deliveries(Workflow(spark, data_dir).lines)
 
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality line per ledger file: encoding, layout, malformed, claims, bad values."""
     w = Workflow(spark, data_dir)
     return quality.file_scorecard(w.profile, w.data_rows, w.claim_rows)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line or claim row rejected on the way to the fact table, with one reason."""
     w = Workflow(spark, data_dir)
     path = os.path.join(w.out_dir("quarantine_rejects"), "quarantine")
     warehouse.quarantine_rejects(w.malformed, w.claims, w.dim).write.mode("overwrite").parquet(path)
@@ -268,6 +293,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read per file, expense rows written, and rows loaded into dimension and fact."""
     w = Workflow(spark, data_dir)
     return consolidate.row_counts(spark, w.profile, w.read_rows, w.claims, w.dim, w.fact)
 
@@ -284,14 +310,17 @@ def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry row with its digits-only tax ID and check-digit validity."""
     return registry.validate_tax_ids(Workflow(spark, data_dir).registry)
 
 
 def check_dim_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken key, uniqueness, not-null or length rule of the dimension candidates."""
     return registry.check_dim_constraints(Workflow(spark, data_dir).clean_registry)
 
 
 def load_dim_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the insurer dimension from the cleaned registry, writing its rule violations."""
     w = Workflow(spark, data_dir)
     out = w.out_dir("load_dim_insurer")
     w.dim.write.mode("overwrite").parquet(os.path.join(out, "dim_insurer"))
@@ -307,6 +336,7 @@ def upsert_dim_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of registrations and tax IDs linked by registry or ledger rows."""
     w = Workflow(spark, data_dir)
     return registry.identity_components(w.registry, w.claim_rows)
 
@@ -315,6 +345,7 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense rows with a tax-ID flag and registration, state and modality from the registry."""
     return Workflow(spark, data_dir).enriched
 
 
@@ -337,10 +368,12 @@ def summarize_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five states by total expense from the statistics, unmatched rows under N/I."""
     return stage_two.dashboard_states(Workflow(spark, data_dir).stats)
 
 
 def load_agg_insurer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the per-insurer statistics and report groups sharing (registration_id, state)."""
     w = Workflow(spark, data_dir)
     out = w.out_dir("load_agg_insurer_state")
     agg = warehouse.load_agg_insurer_state(w.stats)
@@ -354,6 +387,7 @@ def load_agg_insurer_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_expense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load dated claim rows with known tax IDs into the fact table; write the rejects."""
     w = Workflow(spark, data_dir)
     out = w.out_dir("load_fact_expense")
     consolidate.write_expenses(w.fact, os.path.join(out, "fact_expense"))
@@ -362,11 +396,13 @@ def load_fact_expense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated claim rows whose tax ID is not in the dimension (the orphans)."""
     w = Workflow(spark, data_dir)
     return warehouse.enforce_foreign_key(w.claims, w.dim)
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the star schema and (re)load dimension, fact and aggregate, with counts."""
     w = Workflow(spark, data_dir)
     return warehouse.load_star_schema(spark, w, w.out_dir("load_star_schema"))
 
@@ -382,49 +418,59 @@ def cascade_delete_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five insurers whose latest ledger row grew most over their earliest one."""
     w = Workflow(spark, data_dir)
     return analytics.top_growth(w.fact, w.dim)
 
 
 def top_growth_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five insurers whose last quarterly total grew most over their first one."""
     w = Workflow(spark, data_dir)
     return analytics.top_growth_by_quarter(w.fact, w.dim)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five states with the highest total, with insurer count and mean per insurer."""
     w = Workflow(spark, data_dir)
     return analytics.top_states(w.fact, w.dim)
 
 
 def approx_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top states with a HyperLogLog estimate of distinct insurers, for very large facts."""
     w = Workflow(spark, data_dir)
     return analytics.approx_top_states(w.fact, w.dim)
 
 
 def market_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, total and mean amount per year and quarter: the market benchmark."""
     return Workflow(spark, data_dir).market
 
 
 def flag_above_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row flagged when strictly above its quarter's exact mean."""
     return analytics.flag_above_market(Workflow(spark, data_dir).fact)
 
 
 def above_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurer names with at least two fact rows above the quarterly mean, most first."""
     w = Workflow(spark, data_dir)
     return analytics.above_market(w.fact, w.dim)
 
 
 def above_market_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurers whose quarterly total beat the mean quarterly total at least twice."""
     w = Workflow(spark, data_dir)
     return analytics.above_market_by_quarter(w.fact, w.dim)
 
 
 def quarter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per insurer, the quarters of the fact window with claim rows and the missing ones."""
     w = Workflow(spark, data_dir)
     return analytics.quarter_coverage(w.fact, w.dim)
 
 
 def quarterly_insurer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, row count and negative rows per tax ID and quarter."""
     return analytics.quarterly_insurer_totals(Workflow(spark, data_dir).fact)
 
 
@@ -432,31 +478,37 @@ def quarterly_insurer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One page of matching registry rows, with paging metadata, per search request."""
     w = Workflow(spark, data_dir)
     return lookup.list_insurers(w.requests, w.clean_registry)
 
 
 def search_insurers_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurer search with the search text as a regular expression."""
     w = Workflow(spark, data_dir)
     return lookup.search_insurers_regex(w.requests, w.clean_registry)
 
 
 def insurer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry row of each requested registration, matched exactly."""
     w = Workflow(spark, data_dir)
     return lookup.insurer_detail(w.requests, w.clean_registry)
 
 
 def expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All expense rows of each requested insurer in file order."""
     w = Workflow(spark, data_dir)
     return lookup.expense_history(w.requests, w.clean_registry, w.claims)
 
 
 def expense_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense history rows with quarter/year and Brazilian currency text."""
     w = Workflow(spark, data_dir)
     return lookup.expense_report(lookup.expense_history(w.requests, w.clean_registry, w.claims))
 
 
 def dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard request with the ranked top states."""
     w = Workflow(spark, data_dir)
     return lookup.dashboard_requests(w.requests, stage_two.dashboard_states(w.stats))
 
