@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,5 +64,7 @@ def balanced(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # The spread copy is cached so the profile and the parse share one
+        # shuffle; evicted or lost blocks are recomputed from the scan.
+        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
     return df
