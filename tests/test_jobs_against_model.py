@@ -29,6 +29,8 @@ def world(small_dir):
         return M.load(os.path.join(small_dir, f"{n}.parquet"))
 
     L, R, Q, P = t("ledger_lines"), t("insurer_registry"), t("lookup_requests"), t("listing_pages")
+    A = t("landed_archives")
+    landed_lines = [dict(archive=p, member=m, line_no=n, raw=r) for p, m, n, r in M.read_archives(A)[0]]
     claims = M.consolidate(L, R)
     clean = M.clean_registry(R)
     dim = M.load_dim(clean)
@@ -101,6 +103,7 @@ def world(small_dir):
             ("agg_insurer_state", len(stats), 0),
         ],
         "quarter_coverage": M.quarter_coverage(fact, dim),
+        "consolidate_landed_archives": [tuple(c[k] for k in EXP) for c in M.consolidate(landed_lines, R)],
         "resume_consolidate": [tuple(c[k] for k in EXP) for c in claims],
         "stream_consolidate": [tuple(c[k] for k in EXP) for c in claims],
         "stream_quality_report": M.quality_report(claims),
@@ -118,7 +121,7 @@ NAMES = [
     "extract_links", "resolve_links", "publish_expenses_csv", "reload_published", "parse_amounts",
     "derive_period", "clean_registration", "match_registrations", "row_counts", "file_scorecard",
     "upsert_dim_insurer", "load_agg_insurer_state", "latest_archives", "pick_registry_file",
-    "identity_components", "dashboard_requests", "load_star_schema", "quarter_coverage", "resume_consolidate",
+    "identity_components", "dashboard_requests", "load_star_schema", "quarter_coverage", "consolidate_landed_archives", "resume_consolidate",
     "stream_consolidate", "stream_quality_report",
 ]
 
