@@ -1,11 +1,16 @@
-"""Connected components of a node/edge table by iterative min-label propagation.
-
-Each round joins edges to the current labels and keeps, per node, the
-smallest label among itself and its neighbours (an aggregation with partial
-aggregation).  The loop on the driver only counts changed labels; the data
-never leaves the executors.  Labels are checkpointed to the shared
-checkpoint folder every few rounds so lineage stays short and a lost
-executor costs at most a few rounds.
+"""Connected components of a node and edge table by alternating star steps.
+
+Every round rewires edges towards the smallest node known nearby: the *large
+star* links each node's larger neighbours to the smallest one, the *small
+star* does the same for the smaller neighbours and the node itself.  Paths
+shorten with every round, so a chain of n nodes needs about log(n) rounds
+instead of n.  Rounds go on until the edges no longer change, when each
+component is a star around its smallest node.
+
+A round is two aggregations with map-side combine and two joins; nothing but a
+count and a checksum of the edges reaches the driver.  Edges are checkpointed
+to the shared folder in every round, which cuts the lineage and keeps a lost
+executor from costing more than one round.
 """
 
 from __future__ import annotations
@@ -16,31 +21,37 @@ from pyspark.sql import functions as F
 from claimledger.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    least = least.select("src", F.least("src", "least").alias("least"))
+    return both.join(least, "src").filter("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    least = down.groupBy("src").agg(F.min("dst").alias("least"))
+    rest = down.join(least, "src").filter("dst != least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return least.select("src", F.col("least").alias("dst")).unionByName(rest)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and undirected ``edges(src, dst)`` to ``(node, component)``.
 
-    ``component`` is the smallest node value of the component (string order).
+    ``component`` is the smallest node value of the component.  Nodes without
+    an edge form components of their own; edges with a null end are ignored.
     """
     checkpoint_root(nodes.sparkSession)
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for i in range(1, max_rounds + 1):
-        offered = both.join(labels.select(F.col("node").alias("src"), "label"), "src", "inner").select(
-            F.col("dst").alias("node"), "label"
-        )
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    current = edges.select("src", "dst").filter("src != dst").distinct().checkpoint(eager=True)
+    seen = None
+    while True:
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == seen or state[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = state
+        current = _small_star(_large_star(current)).distinct().checkpoint(eager=True)
+    roots = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return (
+        nodes.select("node").distinct().join(roots, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
