@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimledger.llm import contamination, licenses, link_trust, near_duplicates, quality, repeated_passages
+from claimledger.llm import (
+    contamination, disclosure, language, licenses, link_trust, near_duplicates, quality, repeated_passages, segmentation,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page is allowed."""
     return link_trust.judge_urls(_table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a model that has not seen a quarter of them."""
+    docs = _table(spark, data_dir, "documents")
+    seen = docs.filter(~language.held_out(F.col("doc_id"))).select("text", "lang", F.col("doc_id").alias("key"))
+    found = language.identify(docs.select("doc_id", "text"), language.fit(seen))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and revealing words in every document."""
+    found = disclosure.find_private(_table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, [*disclosure.KINDS, disclosure.TERM]))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.transform(F.array_sort(spans), lambda s: F.concat_ws(
+            ":", F.get(kinds, s.kind), s.start.cast("string"), s["end"].cast("string")))
+
+    term = F.transform("terms", lambda t: F.struct(t.start.alias("start"), F.lit(len(disclosure.KINDS)).alias("kind"), t["end"].alias("end")))
+    return found.select(
+        "doc_id", *[_number_of(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.KINDS)],
+        _digest(listed(F.col("spans"))).alias("base_sha256"),
+        F.array_join(listed(F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", term))), ",").alias("spans"))
+
+
+def _number_of(kind: int) -> F.Column:
+    return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document into SentencePiece pieces."""
+    model = segmentation.model_bytes(model_file)
+    return segmentation.sample_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
