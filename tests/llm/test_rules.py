@@ -181,9 +181,9 @@ def test_segmentations_are_distinct_and_decode_to_the_text(docs, texts, model):
 
 def test_sampling_without_replacement_follows_the_probabilities(model):
     n = 20_000
-    vocabulary = segmentation.read_vocabulary(model)
+    cache = segmentation.LatticeCache(segmentation.read_vocabulary(model))
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    drawn = segmentation.sample_block(["the cat"] * n, segmentation.mix(np.arange(n)), vocabulary, 2)
+    drawn = segmentation.sample_block(["the cat"] * n, segmentation.mix(np.arange(n)), cache, 2)
     chance = {tuple(ids): np.exp(log_prob) for samples in drawn for ids, log_prob, _ in samples}
     assert abs(sum(chance.values()) - 1) < 1e-4
     assert {processor.decode([int(i) for i in ids]) for ids in chance} == {"the cat"}
