@@ -19,18 +19,20 @@ def without(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in gone]
 
 
-def append_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str) -> DataFrame:
+def append_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str,
+                   rows: int = 10_000) -> DataFrame:
     """``df`` with the columns that ``compute`` makes of each Arrow batch.
 
     ``fields`` declares the new columns as DDL.  A new column replaces an input
-    column of the same name.  Rows keep their partition and order.
+    column of the same name.  Rows keep their partition and order.  At most
+    ``rows`` rows are handled at once.
     """
     new = T.StructType.fromDDL(fields)
     keep = without(df, new.names)
     names = keep + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made, names)
 

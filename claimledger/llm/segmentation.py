@@ -25,7 +25,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +37,8 @@ from claimledger.llm.words import mix
 
 SAMPLES = 2
 SHARPNESS = 1.0  # above 1, likely segmentations are preferred more strongly
-BLOCK_CHARS = 600_000
-CACHED_CHARS = 2_500_000
+BLOCK_CHARS = 1_000_000
+ROWS_AT_ONCE = 250
 
 _CHUNK = re.compile(r" *[^ \n]+|\n| +")
 _BRANCHES = 1 << 34  # beyond any chunk's number
@@ -173,44 +172,6 @@ def build_lattice(chunks: list[str], vocabulary: Vocabulary) -> Lattice:
     return Lattice(weight, np.cumsum(chance, axis=1), piece, start, end)
 
 
-class LatticeCache:
-    """The lattices of the chunks met so far, up to ``CACHED_CHARS`` characters of them."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.index: dict[str, int] = {}
-        self.start = np.zeros(0, dtype=np.int64)
-        self.used = 0
-        self.rows: list[np.ndarray] = []
-
-    def locate(self, texts: list[list[str]]) -> tuple[Lattice, list[np.ndarray]]:
-        """A lattice that holds all the given chunks, and the number of each chunk in it."""
-        if self.used > CACHED_CHARS:
-            self.__init__(self.vocabulary)
-        index, known = self.index, len(self.index)
-        numbers = [np.array([index.setdefault(c, len(index)) for c in chunks], dtype=np.int64) for chunks in texts]
-        if len(index) > known:
-            new = build_lattice(list(islice(index, known, None)), self.vocabulary)
-            made = [new.log_prob, new.cumulative, new.piece, new.end + self.used]
-            n = len(new.end)
-            if not self.rows or self.used + n > len(self.rows[0]):
-                room = max(CACHED_CHARS, n) + self.used + n // 2
-                grown = [np.zeros((room, self.vocabulary.longest) if a.ndim == 2 else room, dtype=a.dtype) for a in made]
-                for old, wide in zip(self.rows, grown):
-                    wide[:self.used] = old[:self.used]
-                self.rows = grown
-            for rows, a in zip(self.rows, made):
-                if a.ndim == 2:
-                    rows[self.used:self.used + n, :a.shape[1]] = a
-                    rows[self.used:self.used + n, a.shape[1]:] = a[:, -1:] if a is new.cumulative else -1 if a is new.piece else -np.inf
-                else:
-                    rows[self.used:self.used + n] = a
-            self.start = np.concatenate((self.start, new.start + self.used))
-            self.used += n
-        log_prob, cumulative, piece, end = self.rows or [np.zeros((0, 1))] * 4
-        return Lattice(log_prob, cumulative, piece, self.start, end), numbers
-
-
 def _uniform(seed: np.ndarray, draw, chunk=0, place=0) -> np.ndarray:
     """Numbers in (0, 1) that depend on the seed, the draw and the place in the text only."""
     counter = (np.asarray(draw) << 56) + (np.asarray(chunk) << 20) + place
@@ -283,16 +244,18 @@ def _branch(path: _Path, step: int, lattice: Lattice, seed, draw: int) -> int |
     return length
 
 
-def sample_block(texts: list[str], seeds: np.ndarray, cache: LatticeCache, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def sample_block(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """Up to ``k`` distinct ``(ids, log probability, inclusion probability)`` per text."""
-    vocabulary = cache.vocabulary
-    lattice, numbers = cache.locate([_CHUNK.findall(f" {text}") if text else [] for text in texts])
-    which = np.concatenate(numbers)
-    if not len(which):
+    index: dict[str, int] = {}
+    which, ends = [], [0]
+    for text in texts:
+        which += [index.setdefault(c, len(index)) for c in _CHUNK.findall(f" {text}")] if text else []
+        ends.append(len(which))
+    if not which:
         return [[] for _ in texts]
-    roots = lattice.start[which]
-    ends = np.cumsum([0, *map(len, numbers)])
-    first = ends
+    lattice = build_lattice(list(index), vocabulary)
+    roots = lattice.start[np.array(which)]
+    first = np.array(ends)
     doc = np.repeat(np.arange(len(texts)), np.diff(first))
     place = np.arange(len(which)) - first[doc]
 
@@ -368,8 +331,8 @@ def _ids(path: _Path, lattice: Lattice, vocabulary: Vocabulary) -> tuple[np.ndar
 
 
 @lru_cache(maxsize=1)
-def _cache(serialized: bytes, sharpness: float) -> LatticeCache:
-    return LatticeCache(read_vocabulary(serialized, sharpness))
+def _vocabulary(serialized: bytes, sharpness: float) -> Vocabulary:
+    return read_vocabulary(serialized, sharpness)
 
 
 def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
@@ -397,12 +360,12 @@ def sample_pieces(docs: DataFrame, model: bytes, key_col: str = "doc_id", text_c
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary file
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        cache = _cache(shared.value, sharpness)
+        vocabulary = _vocabulary(shared.value, sharpness)
         texts = [t or "" for t in batch.column(text_col).to_pylist()]
         keys = mix(batch.column(key_col).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
         counts, sizes, ids, scores = [], [], [np.zeros(0, dtype=np.int32)], []
         for a, b in _slices(texts):
-            for samples in sample_block(texts[a:b], keys[a:b], cache, k):
+            for samples in sample_block(texts[a:b], keys[a:b], vocabulary, k):
                 counts.append(len(samples))
                 for piece_ids, log_prob, inclusion in samples:
                     ids.append(piece_ids)
@@ -413,7 +376,7 @@ def sample_pieces(docs: DataFrame, model: bytes, key_col: str = "doc_id", text_c
         rows = pa.StructArray.from_arrays([lists, pa.array(table[:, 0]), pa.array(table[:, 1])], ["ids", "log_prob", "inclusion"])
         return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), rows)]
 
-    return append_columns(docs, compute, _FIELDS)
+    return append_columns(docs, compute, _FIELDS, rows=ROWS_AT_ONCE)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
