@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import stored
+from claimledger.llm.frames import append_columns, stored
 from claimledger.llm.words import ALPHANUMERIC_FOLDED, blocks, word_hashes
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -184,8 +185,8 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return found.join(terms, same, "left").select("doc_id", "text_key", "spans", "terms")
 
 
-def _sanitised(text: str, spans: list[dict], terms: list[dict]) -> str:
-    marks = [(s["start"], s["end"], f"<{KINDS[s['kind']]}>") for s in spans]
+def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: list[dict]) -> str:
+    marks = [(start, end, f"<{KINDS[kind]}>") for start, kind, end in spans]
     marks += [(t["start"], t["end"], "<number>" if text[t["start"]:t["end"]].isdigit() else f"<{TERM}>") for t in terms]
     out, done = [], 0
     for start, end, label in sorted(marks):
@@ -197,14 +198,20 @@ def _sanitised(text: str, spans: list[dict], terms: list[dict]) -> str:
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and revealing words in ``text_col`` replaced by their kind."""
-    found = find_private(docs, id_col, text_col).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans",
-                         F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms"))
-    same = docs[id_col].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_key"])
+    terms = find_private(docs, id_col, text_col).filter("terms is not null").dropDuplicates(["doc_id", "text_key"])
+    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "terms")
+
+    def mark(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([bool(private_spans(t.as_py())) for t in batch.column(text_col)], pa.bool_())]
+
+    marked = append_columns(docs, mark, "_private boolean")
+    # Only texts with personal data are shuffled to meet their revealing words.
+    private = marked.filter("_private")
+    same = private[id_col].cast("long").eqNullSafe(terms["_id"]) & (F.xxhash64(private[text_col]) == terms["_key"])
 
     @F.pandas_udf("string")
-    def clean(texts, spans, terms):
-        return texts.combine(spans, lambda t, s: (t, s)).combine(terms, lambda a, b: a[0] if a[1] is None else _sanitised(*a, b))
+    def clean(texts: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([_sanitised(t, private_spans(t), [] if w is None else w) for t, w in zip(texts, words)], dtype=object)
 
-    text = F.when(found["_key"].isNotNull(), clean(docs[text_col], found["spans"], found["terms"])).otherwise(docs[text_col])
-    return docs.join(found, same, "left").select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    cleaned = private.join(terms, same, "left").withColumn(text_col, clean(text_col, "terms"))
+    return marked.filter("not _private").select(docs.columns).unionByName(cleaned.select(docs.columns))
