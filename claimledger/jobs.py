@@ -392,7 +392,7 @@ def load_fact_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     out = w.out_dir("load_fact_expense")
     consolidate.write_expenses(w.fact, os.path.join(out, "fact_expense"))
     warehouse.fact_rejects(w.claims, w.dim).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-    return spark.read.parquet(os.path.join(out, "fact_expense")).select(*warehouse.FACT_COLUMNS)
+    return spark.read.schema(w.fact.schema).parquet(os.path.join(out, "fact_expense")).select(*warehouse.FACT_COLUMNS)
 
 
 def enforce_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

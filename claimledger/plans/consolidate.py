@@ -134,7 +134,7 @@ def typed_expenses(df: DataFrame) -> DataFrame:
 
 def read_expenses(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored expense table back with its declared column types."""
-    return typed_expenses(spark.read.parquet(path))
+    return typed_expenses(spark.read.schema(EXPENSE_SCHEMA).parquet(path))
 
 
 def consolidation_paths(out_dir: str) -> dict[str, str]:

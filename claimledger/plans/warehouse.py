@@ -8,6 +8,7 @@ rejected, each rejection carrying its reason.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,15 +146,19 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, name: str)
     df.select(*cols).write.insertInto(target, overwrite=True)
 
 
-def load_star_schema(spark: SparkSession, w, out_dir: str, database: str = "claims_star") -> DataFrame:
+def load_star_schema(spark: SparkSession, w, out_dir: str, database: str | None = None) -> DataFrame:
     """Create the star schema and (re)load dimension, fact and aggregate.
 
     Loads the dimension before the fact, writes the violation and rejection
     tables, and replaces table contents on rerun so loading twice gives the
-    same tables.  Returns one row per table: table_name, loaded, rejected.
+    same tables.  Each ``out_dir`` has a database of its own unless ``database``
+    names one.  Returns one row per table as counted after this load:
+    table_name, loaded, rejected.
     """
     from claimledger.plans.registry import check_dim_constraints
 
+    database = database or f"claims_star_{sha256(out_dir.encode()).hexdigest()[:12]}"
+
     create_star_schema(spark, database, os.path.join(out_dir, "warehouse"))
     violations = check_dim_constraints(w.clean_registry)
     violations.write.mode("overwrite").parquet(os.path.join(out_dir, "dim_violations"))
@@ -181,9 +186,12 @@ def load_star_schema(spark: SparkSession, w, out_dir: str, database: str = "clai
     ]
     loaded = rows[0].unionByName(rows[1]).unionByName(rows[2])
     rej = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
-    return loaded.join(rej, "table_name").select(
+    counts = loaded.join(rej, "table_name").select(
         "table_name", F.col("loaded").cast("bigint"), F.col("rejected").cast("bigint")
     )
+    path = os.path.join(out_dir, "load_counts")
+    counts.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_cascade_delete(spark: SparkSession, dim: DataFrame, fact: DataFrame, ids: DataFrame, out_dir: str) -> DataFrame:
@@ -197,7 +205,8 @@ def run_cascade_delete(spark: SparkSession, dim: DataFrame, fact: DataFrame, ids
     stored_ids = os.path.join(out_dir, "deleted_ids")
     ids.write.mode("overwrite").parquet(stored_ids)
     new_dim, new_fact, report = cascade_delete(
-        spark.read.parquet(v1_dim), spark.read.parquet(v1_fact), spark.read.parquet(stored_ids)
+        spark.read.schema(dim.schema).parquet(v1_dim), spark.read.schema(fact.schema).parquet(v1_fact),
+        spark.read.schema(ids.schema).parquet(stored_ids),
     )
     new_dim.write.mode("overwrite").parquet(os.path.join(out_dir, "dim_insurer", "v2"))
     new_fact.write.mode("overwrite").partitionBy("year", "quarter").parquet(os.path.join(out_dir, "fact_expense", "v2"))

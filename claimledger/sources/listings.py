@@ -17,23 +17,27 @@ LEDGER_ROOT = "/dados/contabeis/"
 REGISTRY_ROOT = "/dados/operadoras_ativas/"
 DEFAULT_REGISTRY_FILE = "Relatorio_cadop.csv"
 
-_ANCHOR_HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"[^"]*"|'[^']*')"""
+_VALUE = r"""(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# Attributes before ``href`` are passed one at a time, so neither a longer
+# name such as ``data-href`` nor a ``>`` inside quotes is taken for something else.
+_OTHER = r"""(?:[\s/]+[^\s=>"'/]++(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]++))?)*?"""
+_ANCHOR_HREF = rf"(?is)<a{_OTHER}[\s/]+href\s*=\s*{_VALUE}"
+_COMMENT = r"(?s)<!--.*?-->"
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 _ORIGIN = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
 
 
 def _href_value(token: Column) -> Column:
-    no_prefix = F.regexp_replace(token, r"""(?is)^<a\s[^>]*?\bhref\s*=\s*["']""", "")
-    return F.substring(no_prefix, 1, F.length(no_prefix) - 1)
+    return F.concat(*[F.regexp_extract(token, _ANCHOR_HREF, i) for i in (1, 2, 3)])
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """Every kept ``<a href>`` of each page, in document order, numbered from 1.
 
     Empty hrefs, ``../`` and hrefs starting with ``?`` are dropped; the value
-    is taken exactly as written between the quotes.
+    is taken exactly as written.  Links inside comments do not count.
     """
-    hrefs = F.transform(F.regexp_extract_all(F.col("html"), F.lit(_ANCHOR_HREF), 0), _href_value)
+    hrefs = F.transform(F.regexp_extract_all(F.regexp_replace("html", _COMMENT, ""), F.lit(_ANCHOR_HREF), 0), _href_value)
     kept = F.filter(
         hrefs, lambda h: (h != F.lit("")) & (h != F.lit("../")) & ~h.startswith("?")
     )
