@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from claimledger.llm.frames import append_columns
 
 SAMPLE_TEXTS = 2_000  # texts per language, in expectation
-SAMPLE_CHARS = 20_000  # of each sampled text
 MAX_WORDS = 200_000
 MAX_RUNS = 100_000
 LONGEST = 5
@@ -59,7 +58,7 @@ def fit(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     sample = texts.join(sizes, "lang").filter(draw * F.col("size") < sample_texts)
-    words = F.explode(F.regexp_extract_all(F.lower(F.substring("text", 1, SAMPLE_CHARS)), F.lit(r"(\p{L}+)"), 1))
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     counted = sample.select("lang", words.alias("name")).groupBy("lang", "name").agg(F.count("*").alias("n"))
     counted = counted.cache()
     best = counted.orderBy(F.desc("n"), "name", "lang").limit(MAX_WORDS).collect()
@@ -76,31 +75,50 @@ def fit(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
 
 
 class Scorer:
-    """Scores texts; remembers the words it has met, up to ``REMEMBERED``."""
+    """Scores texts; remembers the words and letter runs it has met, up to ``REMEMBERED`` of each."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
         self.seen: dict[str, int] = {}
         self.table = np.zeros((REMEMBERED, len(model.languages) + 1))
-
-    def _unseen(self, word: str) -> np.ndarray:
-        runs, marked, at = self.model.runs, f"^{word[:50]}$", []
-        for i in range(len(marked)):
-            for k in range(min(LONGEST, len(marked) - i), 0, -1):
-                if (row := runs.get(marked[i:i + k])) is not None:
-                    at.append(row)
-                    break
-        return self.model.scores[at].mean(axis=0) if at else np.zeros(len(self.model.languages))
-
-    def _add(self, token: str) -> int:
-        row = np.zeros(self.table.shape[1])
-        for word in _LETTERS.findall(token.lower()):
-            known = self.model.words.get(word)
-            row[:-1] += self.model.scores[known] if known is not None else self._unseen(word)
-            row[-1] += 1
-        self.table[len(self.seen)] = row
-        self.seen[token] = len(self.seen)
-        return self.seen[token]
+        self.longest: dict[str, int] = {}  # row of the longest known run that begins the given letters, or -1
+
+    def _longest(self, letters: str) -> int:
+        ways = (self.model.runs.get(letters[:k]) for k in range(len(letters), 0, -1))
+        if len(self.longest) >= REMEMBERED:
+            self.longest.clear()
+        self.longest[letters] = row = next((w for w in ways if w is not None), -1)
+        return row
+
+    def _rows(self, word: str) -> list[int]:
+        """The rows of ``scores`` whose mean is the word's score."""
+        if (known := self.model.words.get(word)) is not None:
+            return [known]
+        marked = f"^{word}$"
+        starts = [marked[i:i + LONGEST] for i in range(len(marked))]
+        rows = list(map(self.longest.get, starts))
+        if None in rows:
+            rows = [self._longest(start) if row is None else row for start, row in zip(starts, rows)]
+        return [row for row in rows if row >= 0]
+
+    def _add(self, tokens: list[str]) -> None:
+        """Score new tokens; one may hold several words, or none."""
+        rows, sizes, owner = [], [], []
+        first = len(self.seen)
+        for at, token in enumerate(tokens, first):
+            self.seen[token] = at
+            for word in _LETTERS.findall(token.lower()):
+                found = self._rows(word)
+                rows += found
+                sizes.append(len(found))
+                owner.append(at)
+        self.table[first:len(self.seen)] = 0
+        size, word_of = np.array(sizes, dtype=np.int64), np.array(owner, dtype=np.int64)
+        np.add.at(self.table[:, -1], word_of, 1)
+        size, word_of = size[size > 0], word_of[size > 0]
+        if len(size):
+            sums = np.add.reduceat(self.model.scores[rows], np.cumsum(size) - size, axis=0)
+            np.add.at(self.table[:, :-1], word_of, sums / size[:, None])
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The language and its probability among the known ones."""
@@ -111,7 +129,8 @@ class Scorer:
                 self.seen.clear()
             rows = list(map(self.seen.get, part))
             if None in rows:
-                rows = [self.seen[t] if t in self.seen else self._add(t) for t in part]
+                self._add(list(dict.fromkeys(t for t, row in zip(part, rows) if row is None)))
+                rows = list(map(self.seen.get, part))
             total += self.table[rows].sum(axis=0)
         if not total[-1] or not self.model.languages:
             return UNDETERMINED, 0.0
