@@ -1,36 +1,45 @@
 """Consolidation of ledger lines that arrive as a stream, and a restartable batch run.
 
-Streaming (``StreamingConsolidation``): each micro-batch of ledger lines is
-staged, and a file is consolidated once it is complete - its line numbers
-run from 1 without gaps and no new line of it arrived in the current batch
-(or the stream has been drained).  The per-file encoding and header choice
-therefore always covers the whole file.  Every write of a batch is keyed by
-the batch id and overwrites only its own partitions, so a batch replayed
-after a restart from the checkpoint rewrites the same rows instead of adding
-them again.
-
-Restartable batch (``resume_consolidate``): files are committed in groups;
-each group's expense rows are written into per-file partitions and only then
-recorded in a manifest.  A rerun skips files in the manifest, and readers
-only see rows of committed files, so a stop at any point leaves each file
-wholly present or absent.
+Streaming (``StreamingConsolidation``): lines carry no mark for the end of their
+file, and a file may pause while others arrive.  So every micro-batch stages its
+lines and consolidates the files it touched anew, from all of their lines so
+far; the encoding and header choice always covers the whole file.  A file's rows
+are those of the last batch that touched it.  Every write is keyed by the batch
+id and overwrites only its own partitions, so a batch replayed after a restart
+from the checkpoint rewrites the same rows instead of adding them again.
+
+Restartable batch (``resume_consolidate``): files are committed in groups of
+neighbouring archives.  A group's expense rows are written under a new commit id,
+which is then recorded in a manifest with the group's files.  A rerun skips files
+in the manifest, and readers only see rows of recorded commits, so a stop at any
+point leaves each file wholly present or absent.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.plans.consolidate import EXPENSE_SCHEMA, consolidate_claims, typed_expenses
 from claimledger.plans.quality import file_findings, name_findings, name_pairs
-from claimledger.session import broadcast_if_small
 from claimledger.sources.ledger import FILE_KEY, LINE_KEY, profile_files
 from claimledger.sources.published import path_exists
 
 LINE_COLUMNS = ["archive", "member", "line_no", "raw"]
-FLUSH_BASE = 10**12
+# Staged lines are stored by a hash of their file, so that a batch reads the
+# earlier lines of the files it touched and few others.
+FILE_BUCKETS = 64
+
+_TABLES = {
+    "staging": "archive string, member string, line_no bigint, raw binary, bucket int, batch bigint",
+    "expenses": f"{EXPENSE_SCHEMA}, batch bigint",
+    "file_findings": "scope string, check string, n bigint, samples array<string>, batch bigint",
+    "names": "archive string, member string, cnpj string, legal_name string, batch bigint",
+    "files": "archive string, member string, gapless boolean, batch bigint",
+}
 
 
 def ledger_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
@@ -52,90 +61,78 @@ def _write_dynamic(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, which may have no rows or not exist yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class StreamingConsolidation:
-    """``foreachBatch`` handler that keeps the expense table and findings current."""
+    """``foreachBatch`` handler that keeps the expense table and findings current.
+
+    ``out_dir`` belongs to one stream checkpoint.  Staged lines are kept, as any
+    file may grow later.
+    """
 
     def __init__(self, spark: SparkSession, registry: DataFrame, out_dir: str):
         self.spark = spark
         self.registry = registry
         self.out = out_dir
-        self.paths = {
-            n: os.path.join(out_dir, n)
-            for n in ("staging", "expenses", "committed", "file_findings", "names")
-        }
 
-    def _read(self, name: str) -> DataFrame | None:
-        path = self.paths[name]
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+    def _table(self, name: str) -> DataFrame:
+        return _read(self.spark, os.path.join(self.out, name), _TABLES[name])
+
+    def _store(self, df: DataFrame, name: str, batch_id: int, *partitions: str) -> DataFrame:
+        """Write the batch's rows of a table and read the table back."""
+        tagged = df.withColumn("batch", F.lit(batch_id).cast("long"))
+        _write_dynamic(tagged, os.path.join(self.out, name), [*partitions, "batch"])
+        return self._table(name)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        staged = batch.select(*LINE_COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
-        _write_dynamic(staged, self.paths["staging"], ["batch"])
-        self._consolidate_ready(batch_id, drained=False)
-
-    def flush(self) -> None:
-        """Consolidate every complete file still pending (call after the stream is drained)."""
-        done = self._read("committed")
-        n = 0 if done is None else done.filter(F.col("batch") >= FLUSH_BASE).select("batch").distinct().count()
-        self._consolidate_ready(FLUSH_BASE + n, drained=True)
-
-    def _consolidate_ready(self, batch_id: int, drained: bool) -> None:
-        staged = self._read("staging")
-        if staged is None:
-            return
-        staged = staged.filter(F.col("batch") <= batch_id)
-        per_file = staged.groupBy(*FILE_KEY).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("line_no").alias("_lo"),
-            F.max("line_no").alias("_hi"),
-            F.max("batch").alias("_last"),
-        )
-        ready = per_file.filter(
-            (F.col("_lo") == 1) & (F.col("_n") == F.col("_hi"))
-            & (F.lit(drained) | (F.col("_last") < F.lit(batch_id)))
-        ).select(*FILE_KEY)
-        committed = self._read("committed")
-        if committed is not None:
-            earlier = committed.filter(F.col("batch") < batch_id).select(*FILE_KEY)
-            ready = ready.join(earlier, FILE_KEY, "left_anti")
-        ready = broadcast_if_small(ready)
-        if ready.limit(1).count() == 0:
+        bucket = F.pmod(F.xxhash64(*FILE_KEY), F.lit(FILE_BUCKETS)).cast("int")
+        arriving = batch.select(*LINE_COLUMNS).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        staged = self._store(arriving, "staging", batch_id, "bucket").filter(F.col("batch") <= batch_id)
+        arrived = staged.filter(F.col("batch") == batch_id)
+        buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]  # at most FILE_BUCKETS
+        if not buckets:
             return
-        lines = staged.join(ready, FILE_KEY, "left_semi").select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
-        claims = consolidate_claims(lines, self.registry, profile_files(lines).persist())
-        tag = F.lit(batch_id).cast("long")
-        _write_dynamic(claims.withColumn("batch", tag), self.paths["expenses"], ["year", "quarter", "batch"])
-        stored = self.spark.read.parquet(self.paths["expenses"]).filter(F.col("batch") == batch_id)
-        _write_dynamic(file_findings(stored).withColumn("batch", tag), self.paths["file_findings"], ["batch"])
-        _write_dynamic(name_pairs(stored).withColumn("batch", tag), self.paths["names"], ["batch"])
-        _write_dynamic(ready.withColumn("batch", tag), self.paths["committed"], ["batch"])
-
-    def _committed_batches(self) -> DataFrame | None:
-        committed = self._read("committed")
-        return None if committed is None else committed.select("batch").distinct()
-
-    def expenses(self) -> DataFrame:
-        """The expense table: rows of committed batches only."""
-        done = self._committed_batches()
-        rows = self._read("expenses")
-        if rows is None or done is None:
-            return self.spark.createDataFrame([], EXPENSE_SCHEMA)
-        return typed_expenses(rows.join(F.broadcast(done), "batch", "left_semi"))
-
-    def findings(self) -> DataFrame:
-        """The findings table: per-file findings plus name conflicts across all files."""
-        done = self._committed_batches()
-        files = self._read("file_findings")
-        pairs = self._read("names")
-        if files is None or done is None:
-            return self.spark.createDataFrame([], "scope string, check string, n bigint, samples array<string>")
-        files = files.join(F.broadcast(done), "batch", "left_semi").drop("batch")
-        pairs = pairs.join(F.broadcast(done), "batch", "left_semi").drop("batch")
-        return files.unionByName(name_findings(pairs)).select("scope", "check", "n", "samples")
+        touched = arrived.select(*FILE_KEY).distinct()
+        lines = staged.filter(F.col("bucket").isin(buckets)).join(touched, FILE_KEY, "left_semi").select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
+        profile = profile_files(lines).persist()
+        claims = self._store(consolidate_claims(lines, self.registry, profile), "expenses", batch_id, "year", "quarter")
+        claims = claims.filter(F.col("batch") == batch_id)
+        profile.unpersist()
+        self._store(file_findings(claims), "file_findings", batch_id)
+        self._store(claims.select(*FILE_KEY, "cnpj", "legal_name").distinct(), "names", batch_id)
+        # Written last: it makes the batch's other rows visible.
+        self._store(lines.groupBy(*FILE_KEY).agg(
+            ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless")), "files", batch_id)
+
+    def _current(self, gapless_only: bool) -> DataFrame:
+        """Each file with the batch that holds its rows."""
+        files = self._table("files")
+        files = files.filter("gapless") if gapless_only else files
+        return files.groupBy(*FILE_KEY).agg(F.max("batch").alias("batch"))
+
+    def expenses(self, gapless_only: bool = False) -> DataFrame:
+        """The expense rows of all lines so far.
+
+        While lines still arrive, ``gapless_only`` shows each file as it last
+        was without missing line numbers.
+        """
+        current = self._current(gapless_only)
+        return typed_expenses(self._table("expenses").join(current, [*FILE_KEY, "batch"], "left_semi"))
+
+    def findings(self, gapless_only: bool = False) -> DataFrame:
+        """The findings of the same rows: per file, and name conflicts across all files."""
+        current = self._current(gapless_only)
+        scopes = current.select(F.concat("archive", F.lit("::"), "member").alias("scope"), "batch")
+        files = self._table("file_findings").join(scopes, ["scope", "batch"], "left_semi").drop("batch")
+        names = self._table("names").join(current, [*FILE_KEY, "batch"], "left_semi")
+        return files.unionByName(name_findings(name_pairs(names))).select("scope", "check", "n", "samples")
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, handler: StreamingConsolidation, checkpoint: str):
-    """Run the stream until every available file is processed, then flush."""
+    """Run the stream until every available file is processed."""
     query = (
         stream.writeStream.foreachBatch(handler.process_batch)
         .option("checkpointLocation", checkpoint)
@@ -143,7 +140,6 @@ def run_stream(spark: SparkSession, stream: DataFrame, handler: StreamingConsoli
         .start()
     )
     query.awaitTermination()
-    handler.flush()
     return query
 
 
@@ -152,39 +148,36 @@ def resume_consolidate(
     lines: DataFrame,
     registry: DataFrame,
     out_dir: str,
-    files_per_commit: int = 64,
+    files_per_commit: int = 1_000,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Consolidate with per-file commits; rerun with the same ``out_dir`` to resume.
 
-    Files are grouped by a stable hash into commits of about
-    ``files_per_commit`` files.  ``stop_after_commits`` ends the run early
-    (as a stop would).  Returns the expense rows of all committed files.
+    Each commit takes the next ``files_per_commit`` files by archive and member
+    and reads the lines of that range of archives only.  ``stop_after_commits``
+    ends the run early (as a stop would).  Returns the expense rows of all
+    committed files.
     """
     expenses_path = os.path.join(out_dir, "expenses")
     manifest_path = os.path.join(out_dir, "manifest")
+    manifest_schema = "archive string, member string, commit string, ingested_at timestamp"
     profile = profile_files(lines).persist()
-    file_id = F.xxhash64("archive", "member")
-    n_files = profile.count()
-    groups = max(1, -(-n_files // files_per_commit))
-    files = profile.select(*FILE_KEY, file_id.alias("file_id"), F.pmod(file_id, F.lit(groups)).alias("_group"))
     commits = 0
-    for g in range(groups):
-        if stop_after_commits is not None and commits >= stop_after_commits:
+    while stop_after_commits is None or commits < stop_after_commits:
+        done = _read(spark, manifest_path, manifest_schema)
+        group = profile.join(done, FILE_KEY, "left_anti").orderBy(*FILE_KEY).limit(files_per_commit).persist()
+        first, last = group.agg(F.min("archive"), F.max("archive")).first()
+        if first is None:
+            group.unpersist()
             break
-        pending = files.filter(F.col("_group") == g).select(*FILE_KEY, "file_id")
-        if path_exists(spark, manifest_path):
-            pending = pending.join(spark.read.parquet(manifest_path).select(*FILE_KEY), FILE_KEY, "left_anti")
-        pending = broadcast_if_small(pending)
-        if pending.limit(1).count() == 0:
-            continue
-        group_lines = lines.join(pending.select(*FILE_KEY), FILE_KEY, "left_semi")
-        rows = consolidate_claims(group_lines, registry, profile).join(pending, FILE_KEY, "inner")
-        _write_dynamic(rows, expenses_path, ["year", "quarter", "file_id"])
-        pending.withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(manifest_path)
+        commit = F.lit(uuid.uuid4().hex)
+        rows = consolidate_claims(lines.filter(F.col("archive").between(first, last)), registry, group)
+        rows.withColumn("commit", commit).write.mode("append").partitionBy("commit", "year", "quarter").parquet(expenses_path)
+        group.select(*FILE_KEY, commit.alias("commit"), F.current_timestamp().alias("ingested_at")).write.mode(
+            "append").parquet(manifest_path)
+        group.unpersist()
         commits += 1
-    if not path_exists(spark, expenses_path):
-        return spark.createDataFrame([], EXPENSE_SCHEMA)
-    done = broadcast_if_small(spark.read.parquet(manifest_path).select("file_id").distinct())
-    stored = spark.read.parquet(expenses_path).join(done, "file_id", "left_semi")
-    return typed_expenses(stored)
+    profile.unpersist()
+    done = _read(spark, manifest_path, manifest_schema).select("commit").distinct()
+    stored = _read(spark, expenses_path, f"{EXPENSE_SCHEMA}, commit string")
+    return typed_expenses(stored.join(done, "commit", "left_semi"))

@@ -62,10 +62,52 @@ def test_replayed_batch_is_idempotent(spark, inputs):
     handler = S.StreamingConsolidation(spark, registry, out)
     handler.process_batch(lines, 0)
     handler.process_batch(lines, 0)
-    handler.flush()
     assert bag(handler.expenses()) == bag(consolidate_claims(lines, registry))
 
 
+def as_file(lines, member):
+    """The lines of the file with the most claims, under another member name."""
+    return lines.withColumn("member", F.lit(member))
+
+
+@pytest.fixture(scope="module")
+def one_file(inputs):
+    lines, registry = inputs
+    top = consolidate_claims(lines, registry).groupBy("archive", "member").count().orderBy(F.desc("count"), "archive", "member").first()
+    return lines.filter((F.col("archive") == top.archive) & (F.col("member") == top.member)).persist()
+
+
+def test_file_that_pauses_while_another_arrives(spark, inputs, one_file):
+    _, registry = inputs
+    early, late = F.col("line_no") <= 20, F.col("line_no") > 20
+    paused, other = as_file(one_file, "paused.csv"), as_file(one_file, "other.csv")
+    handler = S.StreamingConsolidation(spark, registry, tempfile.mkdtemp(prefix="pause-"))
+    handler.process_batch(paused.filter(early), 0)
+    handler.process_batch(other.filter(late), 1)
+    assert bag(handler.expenses(gapless_only=True)) == bag(consolidate_claims(paused.filter(early), registry))
+    handler.process_batch(paused.filter(late), 2)
+    handler.process_batch(other.filter(early), 3)
+    want = consolidate_claims(paused.unionByName(other), registry)
+    assert bag(want)
+    assert bag(handler.expenses()) == bag(handler.expenses(gapless_only=True)) == bag(want)
+    assert bag(handler.findings()) == bag(quality_report(want))
+
+
+def test_restart_with_a_new_file_after_one_without_claims(spark, inputs, one_file):
+    _, registry = inputs
+    folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
+    header_only = as_file(one_file.filter("line_no = 1"), "header.csv")
+    arrived = None
+    for part in (header_only, as_file(one_file, "first.csv"), as_file(one_file, "second.csv")):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        arrived = part if arrived is None else arrived.unionByName(part)
+        handler = S.StreamingConsolidation(spark, registry, os.path.join(out, "tables"))
+        stream = S.ledger_stream(spark, folder, "*.parquet", one_file.schema)
+        S.run_stream(spark, stream, handler, os.path.join(out, "checkpoint"))
+        assert bag(handler.expenses()) == bag(consolidate_claims(arrived, registry))
+        assert bag(handler.findings()) == bag(quality_report(consolidate_claims(arrived, registry)))
+
+
 def test_resume_after_stop(spark, inputs):
     lines, registry = inputs
     out = tempfile.mkdtemp(prefix="resume-")
