@@ -23,6 +23,7 @@ from claimledger.llm.frames import append_columns
 SAMPLE_TEXTS = 2_000  # texts per language, in expectation
 MAX_WORDS = 200_000
 MAX_RUNS = 100_000
+MAX_LANGUAGES = 100  # the most frequent labels; scores take memory per language
 LONGEST = 5
 REMEMBERED = 300_000  # words a task keeps scores of
 UNDETERMINED = "und"
@@ -55,9 +56,10 @@ def fit(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     Rows without a language or text are ignored.
     """
     texts = texts.filter("lang is not null and text is not null")
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    sample = texts.join(sizes, "lang").filter(draw * F.col("size") < sample_texts)
+    # A label may hold most rows, so the few sizes go to the texts and not the texts to their label.
+    sample = texts.join(F.broadcast(sizes), "lang").filter(draw * F.col("size") < sample_texts)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     counted = sample.select("lang", words.alias("name")).groupBy("lang", "name").agg(F.count("*").alias("n"))
     counted = counted.cache()
