@@ -28,7 +28,7 @@ def quarter_mask(quarter) -> F.Column:
 
 
 def _growth(first, last):
-    return div_half_up((last - first) * F.lit(100), first).cast("decimal(18,2)")
+    return div_half_up((last - first) * F.lit(100), first)
 
 
 def _top_growth(per_cnpj: DataFrame, dim: DataFrame, k: int, money: str) -> DataFrame:
@@ -40,7 +40,9 @@ def _top_growth(per_cnpj: DataFrame, dim: DataFrame, k: int, money: str) -> Data
         F.col("last_amount").cast(money).alias("last_amount"),
         _growth(F.col("first_amount"), F.col("last_amount")).alias("growth_pct"),
     ).distinct()
-    return out.orderBy(F.desc("growth_pct"), F.asc("legal_name"), F.asc("first_amount")).limit(k)
+    top = out.orderBy(F.desc("growth_pct"), F.asc("legal_name"), F.asc("first_amount")).limit(k)
+    # A growth beyond the column's range still ranks first, and is null.
+    return top.withColumn("growth_pct", F.col("growth_pct").try_cast("decimal(18,2)"))
 
 
 def top_growth(fact: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:

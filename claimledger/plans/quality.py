@@ -229,19 +229,14 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
         F.col("b_member").alias("dup_member"),
         F.col("a_lines").alias("lines"),
     )
-    pairs = pairs.withColumn("_pair", F.monotonically_increasing_id())
+    pair = pairs.columns[:4]
     pairs = broadcast_if_small(pairs)
-    left = lines.join(pairs.select("_pair", "archive", "member"), FILE_KEY, "inner").select(
-        "_pair", "line_no", F.col("raw").alias("_ra")
-    )
-    right = lines.join(
-        pairs.select("_pair", F.col("dup_archive").alias("archive"), F.col("dup_member").alias("member")),
-        FILE_KEY,
-        "inner",
-    ).select("_pair", "line_no", F.col("raw").alias("_rb"))
-    same = left.join(right, ["_pair", "line_no"], "inner").filter(F.col("_ra") == F.col("_rb"))
-    matched = same.groupBy("_pair").agg(F.count(F.lit(1)).alias("_same"))
-    out = pairs.join(matched, "_pair", "inner").filter(F.col("_same") == F.col("lines"))
+    left = lines.join(pairs.select(*pair), FILE_KEY, "inner").select(*pair, "line_no", F.col("raw").alias("_ra"))
+    dup = lines.select(F.col("archive").alias("dup_archive"), F.col("member").alias("dup_member"), "line_no", F.col("raw").alias("_rb"))
+    right = dup.join(pairs.select(*pair), ["dup_archive", "dup_member"], "inner")
+    same = left.join(right, [*pair, "line_no"], "inner").filter(F.col("_ra") == F.col("_rb"))
+    matched = same.groupBy(*pair).agg(F.count(F.lit(1)).alias("_same"))
+    out = pairs.join(matched, pair, "inner").filter(F.col("_same") == F.col("lines"))
     return out.select("archive", "member", "dup_archive", "dup_member", F.col("lines").cast("bigint"))
 
 

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +52,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     df = df.persist()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than cores.
-
-    A large input already arrives in many scan partitions and is returned
-    unchanged; a small one that lands in a handful of files (or row groups)
-    is spread round-robin so that per-line work uses every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # The spread copy is cached so the profile and the parse share one
-        # shuffle; evicted or lost blocks are recomputed from the scan.
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
