@@ -66,7 +66,7 @@ def shingle_sets(block: Block) -> Iterator[np.ndarray]:
     """Each document's distinct shingles, sorted; a single word is a shingle of its own."""
     pairs = mix(block.hashes[:-1] + block.hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
     for begin, end in zip(block.first[:-1], block.first[1:]):
-        yield np.unique(pairs[begin:end - 1]) if end - begin != 1 else mix(block.hashes[begin:end])
+        yield np.unique(pairs[begin:end - 1]) if end - begin > 1 else mix(block.hashes[begin:end])
 
 
 def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:

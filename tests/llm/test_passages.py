@@ -3,10 +3,12 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from claimledger.llm import contamination, near_duplicates, repeated_passages
+from claimledger.llm.words import SPACED_FOLDED, blocks
 
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +56,12 @@ def test_near_duplicates_keep_other_columns_and_rows_without_id(spark, docs):
     assert sorted(r.text or "" for r in near_duplicates.drop_near_duplicates(odd).collect() if r.doc_id) == ["", "a b c"]
 
 
+def test_texts_without_words_have_no_shingles():
+    column = pa.array([None, " \n", "a b c", "d"])
+    sizes = [len(s) for block in blocks(column, SPACED_FOLDED) for s in near_duplicates.shingle_sets(block)]
+    assert sizes == [0, 0, 2, 1]
+
+
 def test_dense_group_of_near_copies_is_joined_whatever_its_size():
     rng = np.random.default_rng(2)
     path = np.zeros(400, dtype=np.int64)
