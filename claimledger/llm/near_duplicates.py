@@ -1,6 +1,6 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
-A document is the set of its ``shingles``: runs of two words.  The join finds
+A document is the set of its ``shingles``: runs of a few words.  The join finds
 groups of documents that are linked, directly or through others, by a Jaccard
 similarity of at least ``threshold`` percent.
 
@@ -34,10 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.llm.frames import stored
-from claimledger.llm.words import SPACED_FOLDED, Block, blocks, mix
+from claimledger.llm.words import SPACED_FOLDED, Block, blocks, mix, window_hashes
 from claimledger.operators.graph import connected_components
 
 THRESHOLD = 80  # percent
+SHINGLE_WORDS = 2
 LEVELS = 5
 TARGET_RECALL = 0.9995
 SMALL_NODE = 32
@@ -62,11 +63,15 @@ def _lane_numbers(trees: int) -> tuple[np.ndarray, ...]:
     return factors, shifts, order[:trees * LEVELS].reshape(LEVELS, trees)
 
 
-def shingle_sets(block: Block) -> Iterator[np.ndarray]:
-    """Each document's distinct shingles, sorted; a single word is a shingle of its own."""
-    pairs = mix(block.hashes[:-1] + block.hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+def shingle_sets(block: Block, shingle_words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """Each document's distinct shingles, sorted; all words of a shorter text form one shingle."""
+    runs = window_hashes(block.hashes, shingle_words)
     for begin, end in zip(block.first[:-1], block.first[1:]):
-        yield np.unique(pairs[begin:end - 1]) if end - begin > 1 else mix(block.hashes[begin:end])
+        words = block.hashes[begin:end]
+        if len(words) >= shingle_words:
+            yield np.unique(runs[begin:end - shingle_words + 1])
+        else:
+            yield window_hashes(words, len(words)) if len(words) else words
 
 
 def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -77,7 +82,7 @@ def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np
     return parts[0] if len(parts) == 1 else np.min(parts, axis=0)
 
 
-def _profiles(docs: DataFrame, trees: int) -> DataFrame:
+def _profiles(docs: DataFrame, trees: int, shingle_words: int) -> DataFrame:
     """Set size, fingerprint, sketch and tree paths of each document."""
     factors, shifts, lanes = _lane_numbers(trees)
     weights = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -86,7 +91,7 @@ def _profiles(docs: DataFrame, trees: int) -> DataFrame:
         for batch in batches:
             size, marks, minima = [], [], []
             for block in blocks(batch.column(1), SPACED_FOLDED):
-                for s in shingle_sets(block):
+                for s in shingle_sets(block, shingle_words):
                     size.append(len(s))
                     if len(s):
                         marks.append((s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))))
@@ -232,7 +237,7 @@ def exact_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray | Non
     return links
 
 
-def _confirm(texts: DataFrame, threshold: int) -> DataFrame:
+def _confirm(texts: DataFrame, threshold: int, shingle_words: int) -> DataFrame:
     """Exact links among the rows ``(doc_id, text, part, asked)`` of each part."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -240,7 +245,7 @@ def _confirm(texts: DataFrame, threshold: int) -> DataFrame:
         ids, sets = table["doc_id"].to_numpy(), []
         for chunk in table["text"].chunks:
             for block in blocks(chunk, SPACED_FOLDED):
-                sets += list(shingle_sets(block))
+                sets += list(shingle_sets(block, shingle_words))
         full = np.flatnonzero([len(s) > 0 for s in sets])
         asked = table["asked"].to_numpy()[full]
         asked = None if asked.all() else np.flatnonzero(asked)
@@ -251,7 +256,7 @@ def _confirm(texts: DataFrame, threshold: int) -> DataFrame:
     return texts.groupBy("part").applyInArrow(run, _EDGES)
 
 
-def _confirmed(docs: DataFrame, clusters: DataFrame, threshold: int, group_shingles: int) -> DataFrame:
+def _confirmed(docs: DataFrame, clusters: DataFrame, threshold: int, group_shingles: int, shingle_words: int) -> DataFrame:
     """Exact links inside ``clusters(doc_id, cluster, n_shingles)``.
 
     A cluster of more than ``group_shingles`` shingles is dealt to several
@@ -269,7 +274,7 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, threshold: int, group_shing
     every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     first = texts.withColumn("own", F.explode(F.when(F.col("doc_id") == F.col("cluster"), every).otherwise(F.array("own"))))
     links = stored(_confirm(first.select(
-        "doc_id", "text", F.struct("cluster", "own").alias("part"), F.lit(True).alias("asked")), threshold), "links")
+        "doc_id", "text", F.struct("cluster", "own").alias("part"), F.lit(True).alias("asked")), threshold, shingle_words), "links")
     large = texts.filter("parts > 1")
     if large.select("cluster").isEmpty():
         return links
@@ -283,14 +288,16 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, threshold: int, group_shing
     asks = open_.select("cluster", "asks").distinct()
     answering = large.join(asks, "cluster").select("doc_id", "text", "cluster", "asks", "own", F.lit(False).alias("asked"))
     both = asking.unionByName(answering).select("doc_id", "text", F.struct("cluster", "asks", "own").alias("part"), "asked")
-    return links.unionByName(_confirm(both, threshold))
+    return links.unionByName(_confirm(both, threshold, shingle_words))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD,
-                    recall: float = TARGET_RECALL, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
+                    recall: float = TARGET_RECALL, group_shingles: int = GROUP_SHINGLES,
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, kept)`` per row of ``docs``.
 
-    Words stand between white space, with A-Z in lower case.  ``component_id``
+    Words stand between white space, with A-Z in lower case; a shingle is a run
+    of ``shingle_words`` of them.  ``component_id``
     is the smallest id that a document is linked with through any number of
     links, itself included; ``kept`` marks that document.  Texts without words
     are linked with nothing and kept.  Rows that share an id count as one
@@ -298,7 +305,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same set of shingles, and is kept only if there is none.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    profiles = stored(_profiles(docs, trees_for(recall, threshold)), "profiles")
+    profiles = stored(_profiles(docs, trees_for(recall, threshold), shingle_words), "profiles")
     marks = ["mark1", "mark2", "n_shingles"]
     full = profiles.filter("n_shingles > 0")
     first = full.groupBy(marks).agg(F.min("doc_id").alias("first_id"))
@@ -307,7 +314,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = leaders.select(F.col("doc_id").alias("node"))
     clusters = connected_components(ids, meetings).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
     clusters = clusters.join(leaders.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id")
-    groups = connected_components(ids, _confirmed(docs, clusters, threshold, group_shingles))
+    groups = connected_components(ids, _confirmed(docs, clusters, threshold, group_shingles, shingle_words))
     located = first.join(groups.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
     out = profiles.select("doc_id", *marks).join(located.drop("first_id"), marks, "left")
     component = F.coalesce("component", "doc_id")
@@ -317,7 +324,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` that stand for their group of near duplicates."""
-    copies = near_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
+    copies = near_duplicates(docs, id_col, text_col, shingle_words=shingle_words).filter(~F.col("kept"))
+    copies = copies.select(F.col("doc_id").alias("_copy")).distinct()
     return docs.join(copies, docs[id_col].cast("long") == F.col("_copy"), "left_anti")

@@ -42,7 +42,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimledger.llm import contamination, near_duplicates, repeated_passages
 from claimledger.llm.words import SPACED_FOLDED, blocks
 
@@ -56,6 +57,17 @@ def test_near_duplicates_keep_other_columns_and_rows_without_id(spark, docs):
     assert sorted(r.text or "" for r in near_duplicates.drop_near_duplicates(odd).collect() if r.doc_id) == ["", "a b c"]
 
 
+def test_pipeline_keeps_documents_that_share_few_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    spread = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(words)]  # 0.82 in runs of two, 0.6 in runs of five
+    once = words[:100] + ["x"] + words[101:]
+    docs = spark.createDataFrame(
+        [(1, " ".join(words)), (2, " ".join(spread)), (3, " ".join(once)), (4, "a b c"), (5, "a b c"), (6, "a b d")],
+        "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {1, 2, 4, 6}
+    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs, shingle_words=2).collect()} == {1, 4, 6}
+
+
 def test_texts_without_words_have_no_shingles():
     column = pa.array([None, " \n", "a b c", "d"])
     sizes = [len(s) for block in blocks(column, SPACED_FOLDED) for s in near_duplicates.shingle_sets(block)]
