@@ -6,6 +6,10 @@ and covariance of the most concentrated three quarters of the documents, so
 that junk cannot pull them towards itself.  Documents far from the centre by
 Mahalanobis distance are rejected.
 
+Every group has a centre of its own, whatever its size.  The fewer documents a
+group has, the more its covariance leans on that of all groups of the language,
+and a small language's on that of all languages.
+
 The search starts from medians and median deviations and repeats
 *concentration steps*: estimate from the chosen part, measure all distances,
 choose the nearest part again.  Each step is one aggregation per group over the
@@ -30,7 +34,7 @@ MAX_REPEATED = 50  # percent of the words
 STATISTICS = {"word_length": 0.1, "symbols": 0.05, "repeated_lines": 0.15, "repeated_words": 0.15}
 CHOSEN_SHARE = 0.75
 REJECTED_TAIL = 1e-6
-MIN_GROUP = 200
+STEADYING = 50  # documents that the covariance a group leans on counts for
 
 _SPACE = " \t\n\x0b\f\r"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -144,17 +148,28 @@ def _factors(estimates: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _estimate(rows: DataFrame, names: list[str], scale: float) -> DataFrame:
-    """Centre and covariance per group; each variance is at least that of ``STATISTICS``."""
-    found = [F.avg(a).alias(f"m_{a}") for a in names]
-    for i, a in enumerate(names):
-        for b in names[:i]:
-            found.append((F.covar_pop(a, b) * scale).alias(f"c_{a}_{b}"))
-        found.append((F.var_pop(a) * scale + STATISTICS[a] ** 2).alias(f"c_{a}_{a}"))
-    return stored(_factors(rows.groupBy("group").agg(*found), names), "estimates")
+    """Centre and covariance per group, steadied by its language; each variance is at least that of ``STATISTICS``."""
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
+    scatter = [(F.covar_pop(a, b) * F.count("*") * scale).alias(f"c_{a}_{b}") for a, b in pairs]
+    groups = rows.groupBy("group").agg(
+        F.first("lang_key").alias("lang_key"), (F.count("*") - 1).alias("free"), *[F.avg(a).alias(f"m_{a}") for a in names], *scatter)
+    groups = stored(groups, "scatter")
+    langs = groups.groupBy("lang_key").agg(F.sum("free").alias("free_l"), *[F.sum(f"c_{a}_{b}").alias(f"l_{a}_{b}") for a, b in pairs])
+    every = langs.agg(F.sum("free_l").alias("free_e"), *[F.sum(f"l_{a}_{b}").alias(f"e_{a}_{b}") for a, b in pairs])
+
+    def steadied(a: str, b: str) -> Column:
+        overall = F.col(f"e_{a}_{b}") / F.greatest("free_e", F.lit(1))
+        of_lang = (F.col(f"l_{a}_{b}") + STEADYING * overall) / (F.col("free_l") + STEADYING)
+        own = (F.col(f"c_{a}_{b}") + STEADYING * of_lang) / (F.col("free") + STEADYING)
+        return (own + STATISTICS[a] ** 2 if a == b else own).alias(f"c_{a}_{b}")
+
+    found = groups.join(langs, "lang_key").crossJoin(F.broadcast(every)).select(
+        "group", *[f"m_{a}" for a in names], *[steadied(a, b) for a, b in pairs])
+    return stored(_factors(found, names), "estimates")
 
 
 def outlier_distances(vectors: DataFrame) -> DataFrame:
-    """``vectors(group, *STATISTICS, ...)`` with ``distance``: squared, from the group's MCD estimate."""
+    """``vectors(group, lang_key, *STATISTICS, ...)`` with ``distance``: squared, from the group's MCD estimate."""
     names = list(STATISTICS)
     limit = _chi2_quantile(CHOSEN_SHARE, len(names))
     scale = CHOSEN_SHARE / _chi2(limit, len(names) + 2)  # makes the estimate right for normal data
@@ -166,7 +181,7 @@ def outlier_distances(vectors: DataFrame) -> DataFrame:
         for i, a in enumerate(names) for b in names[:i + 1]])
     estimate, spread = stored(_factors(start, names), "estimates"), math.inf
     while True:
-        measured = vectors.join(estimate, "group").select("group", *names, _distance(names).alias("distance"))
+        measured = vectors.join(estimate, "group").select("group", "lang_key", *names, _distance(names).alias("distance"))
         nearest = measured.groupBy("group").agg(F.percentile_approx("distance", CHOSEN_SHARE, 10_000).alias("limit"))
         following = _estimate(measured.join(nearest, "group").filter("distance <= limit"), names, scale)
         now = following.agg(F.sum("spread")).first()[0] or 0.0
@@ -179,9 +194,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """``docs`` (with the columns of ``with_counts``) with ``base_failed``, ``distance`` and ``kept``.
 
     Groups are formed by ``lang`` and ``source``, null being a value like any
-    other.  Groups of fewer than ``MIN_GROUP`` documents within the fixed limits
-    are judged together.  Documents that fail the limits take no part in the
-    estimates and have no distance.
+    other.  Documents that fail the limits take no part in the estimates and have
+    no distance.
     """
     docs = docs.select(*without(docs, ["base_failed", "distance", "kept"]),
                        fails_limits(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"))
@@ -196,11 +210,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     good = docs.filter("not base_failed")
     own = F.struct(F.col("lang").alias("lang"), F.col("source").alias("source"))
     key = F.xxhash64(F.coalesce(F.to_json(own), F.lit("")))
-    large = good.groupBy(key.alias("group")).agg(F.count("*").alias("_n")).filter(F.col("_n") >= MIN_GROUP).select(
-        "group", F.lit(True).alias("_large"))
     row = F.struct(*[F.col(f"`{c}`") for c in mine]).alias("row")
-    vectors = good.select(row, key.alias("group"), *[v.alias(k) for k, v in ratio.items()]).join(large, "group", "left")
-    vectors = vectors.withColumn("group", F.when(F.col("_large"), F.col("group")).otherwise(0)).drop("_large")
+    lang_key = F.xxhash64(F.coalesce(F.to_json(F.struct(F.col("lang").alias("lang"))), F.lit("")))
+    vectors = good.select(row, key.alias("group"), lang_key.alias("lang_key"), *[v.alias(k) for k, v in ratio.items()])
     judged = outlier_distances(vectors).select("row.*", "distance")
     limit = _chi2_quantile(1 - REJECTED_TAIL, len(STATISTICS))
     failed = docs.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))

@@ -39,6 +39,16 @@ def test_outliers_do_not_shift_the_estimate(spark):
     assert kept == {i for i in range(400) if i % 4}
 
 
+def test_small_groups_are_judged_by_their_own_centre(spark):
+    # Invented texts: one large language of short words, one small language written nearly without spaces.
+    rng = np.random.default_rng(5)
+    text = lambda length: " ".join("".join(rng.choice(list("abcdefgh"), max(1, n))) for n in rng.poisson(length, 80))
+    rows = [(i, "en", f"s{i % 3}", text(5)) for i in range(240)] + [(1000 + i, "th", "s0", text(60)) for i in range(12)]
+    rows += [(2000, "th", "s0", text(4)), (2001, "en", "s1", text(60)), (3000, "xx", "s9", text(20))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    assert {r[0] for r in rows} - {r.doc_id for r in quality.keep_good(docs).collect()} == {2000, 2001}
+
+
 def test_quality_of_odd_and_no_rows(docs):
     judged = quality.judge_quality(quality.with_counts(docs))
     assert judged.count() == docs.count()
