@@ -17,7 +17,7 @@ Only the surviving pairs of line and template are verified.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,9 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 THRESHOLD = 80  # percent
+# Words that tell a notice from those of other licenses; a match has all of them.
+TELLING = {"apache-2.0": ["apache", "2"], "cc-by-nc": ["nc"], "cc-by-sa": ["sharealike"], "gpl": ["gnu"], "mit": ["mit"],
+           "mpl-2.0": ["mozilla"]}
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -56,11 +59,13 @@ def _template_words(templates: Mapping[str, str]) -> dict[str, list[str]]:
     return {label: sorted(set(text.lower().translate(table).split())) for label, text in templates.items()}
 
 
-def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD) -> DataFrame:
+def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD,
+                 telling: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """``(key, label, score)`` for every line that contains enough of a template.
 
     ``lines`` has ``key`` and ``words``, an array of lower-case words.  ``score``
     is the share of the template's words in the line.  Repeated lines each count.
+    A line also needs all ``telling`` words of the label.
     """
     spark = lines.sparkSession
     sets = _template_words(templates)
@@ -77,19 +82,22 @@ def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMP
     for label, words in sets.items():
         ranks = sorted(order[w] for w in words)
         need = -(-threshold * len(ranks) // 100)
-        prefixes += [(label, ranks, need, position, r) for position, r in enumerate(ranks[:len(ranks) - need + 1])]
-    heads = spark.createDataFrame(prefixes, "label string, template array<int>, need int, place int, rank int")
+        told = [order[w] for w in (telling or {}).get(label, []) if w in words]
+        prefixes += [(label, ranks, told, need, position, r) for position, r in enumerate(ranks[:len(ranks) - need + 1])]
+    heads = spark.createDataFrame(prefixes, "label string, template array<int>, told array<int>, need int, place int, rank int")
     sorted_blocks = blocks.select(key, F.array_sort(F.transform("words", lambda w: rank[w])).alias("ranks"))
     pairs = sorted_blocks.select(key, "ranks", F.posexplode("ranks").alias("at", "rank")).join(F.broadcast(heads), "rank")
     left = F.least(F.size("ranks") - F.col("at"), F.size("template") - F.col("place"))
     common = F.size(F.array_intersect("ranks", "template"))
     first = F.array_min(F.array_intersect("ranks", "template")) == F.col("rank")  # each pair once
-    return pairs.filter((F.size("ranks") >= F.col("need")) & (left >= F.col("need")) & first & (common >= F.col("need"))).select(
+    told = F.size(F.array_except("told", "ranks")) == 0
+    return pairs.filter((F.size("ranks") >= F.col("need")) & (left >= F.col("need")) & first & (common >= F.col("need")) & told).select(
         key, "label", (common / F.size("template")).alias("score"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
-                  templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD) -> DataFrame:
+                  templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD,
+                  telling: Mapping[str, Sequence[str]] = TELLING) -> DataFrame:
     """License labels of each text.
 
     Returns ``(doc_id, n_words, n_base, first_word, last_word, base_labels,
@@ -123,7 +131,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.split(text_col, "\n")).alias("line"))
     lines = lines.filter(_may_match(templates, threshold)).select(
         "doc_id", lower_words(plain_words(F.col("line"))).alias("words"))
-    notices = notice_lines(lines, "doc_id", templates, threshold).groupBy("doc_id").agg(
+    notices = notice_lines(lines, "doc_id", templates, threshold, telling).groupBy("doc_id").agg(
         F.collect_set("label").alias("similar"), F.max("score").alias("score"))
     return base.join(notices, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_base"),

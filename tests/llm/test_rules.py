@@ -83,6 +83,16 @@ def test_notice_join_matches_brute_force(spark):
     assert sorted((r.doc_id, r.label) for r in found) == sorted(expected)
 
 
+def test_notices_need_the_words_that_tell_licenses_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": ["cc-by"], "Licensed under CC BY-NC 3.0": ["cc-by", "cc-by-nc"], "Released under the BSD License": [],
+        "Released under MIT License": ["mit"], "Licensed under the Apache License, Version 1.0": [],
+        "This work is licensed under a Creative Commons Attribution License": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_rules_and_link_trust(spark):
     pages = [
         (1, "http://a.net/x", '<a href="http://b.org/fr/1">'), (2, "https://A.example.NET/en/?q", None), (3, "http://x.example.com/de/1", ""),
