@@ -13,6 +13,10 @@ percent of a template's words:
   line and in the template, must suffice for the rest of the match.
 
 Only the surviving pairs of line and template are verified.
+
+Notices may also be wrapped.  For them the join compares overlapping blocks of
+each text, whatever its line ends, and a match must stand in a run of as many
+words as the template has.
 """
 
 from __future__ import annotations
@@ -54,9 +58,12 @@ def lower_words(plain: Column) -> Column:
     return F.split(F.translate(plain, _UPPER, _LOWER), " ")
 
 
+def _plain(template: str) -> list[str]:
+    return template.lower().translate({c: " " for c in range(128) if not chr(c).isalnum()}).split()
+
+
 def _template_words(templates: Mapping[str, str]) -> dict[str, list[str]]:
-    table = str.maketrans({c: " " for c in map(chr, range(128)) if not c.isalnum()})
-    return {label: sorted(set(text.lower().translate(table).split())) for label, text in templates.items()}
+    return {label: sorted(set(_plain(text))) for label, text in templates.items()}
 
 
 def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD,
@@ -95,6 +102,38 @@ def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMP
         key, "label", (common / F.size("template")).alias("score"))
 
 
+def _wrapped_notices(docs: DataFrame, templates: Mapping[str, str], threshold: int, telling: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(doc_id, label, score)`` of notices in ``docs(doc_id, text)`` that may run over line ends."""
+    sets = _template_words(templates)
+    lengths = {label: len(_plain(text)) for label, text in templates.items()}
+    longest = max(lengths.values())
+
+    def overlapping(w: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(w) - 1, F.lit(longest)), lambda i: F.slice(w, i + 1, 2 * longest))
+
+    blocks = docs.filter(_may_match("text", templates, threshold)).select(
+        "doc_id", F.explode(F.transform(F.array(lower_words(plain_words(F.col("text")))), overlapping)[0]).alias("words"))
+    heads = F.array(*map(F.lit, _heads(templates, threshold)))
+    blocks = blocks.filter(F.arrays_overlap("words", heads)).select(F.struct("doc_id", "words").alias("block"), "words")
+    found = notice_lines(blocks, "block", templates, threshold, telling)
+
+    def best(label: str) -> Column:
+        words, told = sets[label], [w for w in telling.get(label, []) if w in sets[label]]
+
+        def common(at: Column) -> Column:
+            run = F.slice("block.words", at + 1, lengths[label])
+            n = F.size(F.array_intersect(run, F.array(*map(F.lit, words))))
+            for word in told:
+                n = F.when(F.array_contains(run, word), n).otherwise(0)
+            return n
+
+        n = F.array_max(F.transform(F.sequence(F.lit(0), F.greatest(F.size("block.words") - lengths[label], F.lit(0))), common))
+        return F.when(100 * n >= threshold * len(words), n / len(words))
+
+    score = F.coalesce(*[F.when(F.col("label") == label, best(label)) for label in templates])
+    return found.select("block.doc_id", "label", score.alias("score")).filter("score is not null")
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
                   templates: Mapping[str, str] = TEMPLATES, threshold: int = THRESHOLD,
                   telling: Mapping[str, Sequence[str]] = TELLING) -> DataFrame:
@@ -104,7 +143,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels, score)``: the number of words; the places where a phrase's words
     stand consecutively, with the first and last of them (words from 0); the
     phrases' labels; all labels, those of similar notices included; and the best
-    share of a template that a line contains.  Labels are arrays, distinct and
+    share of a template that a line, or a wrapped notice, contains.  Labels are arrays, distinct and
     sorted.  A null text is an empty one.  Rows that share an id share the
     labels of similar notices.
     """
@@ -129,9 +168,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     at = F.transform("found", lambda x: x.at)
     base_labels = F.coalesce(F.array_sort(F.array_distinct(F.transform("found", lambda x: x.label))), F.array().cast("array<string>"))
     lines = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.split(text_col, "\n")).alias("line"))
-    lines = lines.filter(_may_match(templates, threshold)).select(
+    lines = lines.filter(_may_match("line", templates, threshold)).select(
         "doc_id", lower_words(plain_words(F.col("line"))).alias("words"))
-    notices = notice_lines(lines, "doc_id", templates, threshold, telling).groupBy("doc_id").agg(
+    wrapped = _wrapped_notices(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), templates, threshold, telling)
+    notices = notice_lines(lines, "doc_id", templates, threshold, telling).unionByName(wrapped).groupBy("doc_id").agg(
         F.collect_set("label").alias("similar"), F.max("score").alias("score"))
     return base.join(notices, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_base"),
@@ -158,8 +198,8 @@ def _labelled(label: str) -> Callable[[Column], Column]:
     return lambda at: F.struct(at.alias("at"), F.lit(label).alias("label"))
 
 
-def _may_match(templates: Mapping[str, str], threshold: int) -> Column:
-    """A cheap test that every matching line passes: it holds one of the words a template cannot do without.
+def _heads(templates: Mapping[str, str], threshold: int) -> list[str]:
+    """Words of which every match holds one.
 
     As many of a template's words as may be missing, plus one, cannot all be
     absent; its longest ones are taken, which other lines seldom hold.
@@ -168,4 +208,9 @@ def _may_match(templates: Mapping[str, str], threshold: int) -> Column:
     for words in _template_words(templates).values():
         need = -(-threshold * len(words) // 100)
         heads |= set(sorted(words, key=lambda w: (-len(w), w))[:len(words) - need + 1])
-    return F.rlike("line", F.lit(f"(?i)(?:{'|'.join(sorted(heads))})"))
+    return sorted(heads)
+
+
+def _may_match(column: str, templates: Mapping[str, str], threshold: int) -> Column:
+    """A cheap test that every matching line or text passes."""
+    return F.rlike(column, F.lit(f"(?i)(?:{'|'.join(_heads(templates, threshold))})"))

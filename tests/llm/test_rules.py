@@ -93,6 +93,17 @@ def test_notices_need_the_words_that_tell_licenses_apart(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    texts = {
+        "words before\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted": ["bsd"],
+        "x " * 41 + "This work is licensed under the GNU General\n# Public License, version 3": ["gpl"],
+        "Released\nunder\n\nthe\nMIT\nLicense": ["mit"],
+        "Released under the BSD License\n" + "y " * 5 + "mit": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_rules_and_link_trust(spark):
     pages = [
         (1, "http://a.net/x", '<a href="http://b.org/fr/1">'), (2, "https://A.example.NET/en/?q", None), (3, "http://x.example.com/de/1", ""),
