@@ -15,39 +15,61 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimledger.llm.frames import append_columns
 
 SAMPLE_TEXTS = 2_000  # texts per language, in expectation
-MAX_WORDS = 200_000
+MAX_WORDS = 200_000  # shared out evenly among the languages
 MAX_RUNS = 100_000
-MAX_LANGUAGES = 100  # the most frequent labels; scores take memory per language
+LEAST_SHARE = 1_000  # words, and runs, of each language, however many there are
 LONGEST = 5
 REMEMBERED = 300_000  # words a task keeps scores of
+REMEMBERED_SCORES = 30_000_000  # one per word and language
+UNSEEN = 0.3  # occurrences that a name counts as having where it was not seen
 UNDETERMINED = "und"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel(NamedTuple):
-    """``words`` and ``runs`` give a row of ``scores``: a log frequency per language."""
+    """``words`` and ``runs`` give a row ``i``; its scores are the entries ``first[i]:first[i + 1]``.
+
+    An entry says by how much the log frequency in a language exceeds that of
+    an unseen name, which is the same in all languages.
+    """
 
     languages: list[str]
     words: dict[str, int]
     runs: dict[str, int]
-    scores: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    score: np.ndarray
 
 
-def _log_frequencies(rows: list, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+def _scores(rows: list, numbers: dict[str, int]) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+    """Names with their rows, and the row, language and score of each entry, by row."""
     names: dict[str, int] = {}
     for r in rows:
         names.setdefault(r.name, len(names))
-    counts = np.zeros((len(names), len(languages)))
-    for r in rows:
-        counts[names[r.name], languages.index(r.lang)] = r.n
-    return names, np.log((counts + 0.3) / (counts.sum(axis=0) + 0.3 * max(1, len(names))))
+    row = np.array([names[r.name] for r in rows], dtype=np.int64)
+    lang = np.array([numbers[r.lang] for r in rows], dtype=np.int64)
+    n = np.array([r.n for r in rows], dtype=np.float64)
+    totals = np.bincount(lang, weights=n, minlength=len(numbers))
+    order = np.argsort(row, kind="stable")
+    score = np.log1p(n / totals[lang] * totals.max(initial=0) / UNSEEN)
+    return names, row[order], lang[order], score[order]
+
+
+def _most_frequent(counted: DataFrame, share: int) -> list:
+    """About ``share`` rows ``(lang, name, n)`` of each language, the highest ``n`` first; ties at the end are drawn by name."""
+    levels = counted.groupBy("lang", "n").agg(F.count("*").alias("ties"))
+    above = F.sum("ties").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("ties")
+    levels = levels.withColumn("above", above).filter(F.col("above") < share)
+    draw = F.pmod(F.xxhash64("name"), F.lit(1 << 30)) / (1 << 30)
+    return counted.join(F.broadcast(levels), ["lang", "n"]).filter(draw * F.col("ties") < share - F.col("above")).select(
+        "lang", "name", "n").collect()
 
 
 def fit(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -56,33 +78,42 @@ def fit(texts: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     Rows without a language or text are ignored.
     """
     texts = texts.filter("lang is not null and text is not null")
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
+    found = texts.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    sizes = texts.sparkSession.createDataFrame([tuple(r) for r in found], "lang string, size long")
+    languages = sorted(r.lang for r in found)
+    shares = [max(LEAST_SHARE, most // max(1, len(languages))) for most in (MAX_WORDS, MAX_RUNS)]
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     # A label may hold most rows, so the few sizes go to the texts and not the texts to their label.
     sample = texts.join(F.broadcast(sizes), "lang").filter(draw * F.col("size") < sample_texts)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     counted = sample.select("lang", words.alias("name")).groupBy("lang", "name").agg(F.count("*").alias("n"))
     counted = counted.cache()
-    best = counted.orderBy(F.desc("n"), "name", "lang").limit(MAX_WORDS).collect()
+    best = _most_frequent(counted, shares[0])
     marked = F.concat(F.lit("^"), "name", F.lit("$"))
     runs = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.length(marked)), lambda i: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length(marked) - i + 1)), lambda k: F.substring(marked, i, k)))))
     parts = counted.filter(F.length("name") <= 50).select("lang", "n", runs.alias("name")).groupBy("lang", "name").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "name", "lang").limit(MAX_RUNS).collect()
+        F.sum("n").alias("n")).cache()
+    pieces = _most_frequent(parts, shares[1])
+    parts.unpersist()
     counted.unpersist()
-    languages = sorted({r.lang for r in best})
-    known, word_scores = _log_frequencies(best, languages)
-    pieces, run_scores = _log_frequencies(parts, languages)
-    return LanguageModel(languages, known, {k: v + len(known) for k, v in pieces.items()}, np.vstack([word_scores, run_scores]))
+    numbers = {lang: i for i, lang in enumerate(languages)}
+    words, *of_words = _scores(best, numbers)
+    runs, *of_runs = _scores(pieces, numbers)
+    of_runs[0] += len(words)
+    row, language, score = map(np.concatenate, zip(of_words, of_runs))
+    first = np.searchsorted(row, np.arange(len(words) + len(runs) + 1))
+    return LanguageModel(languages, words, {k: v + len(words) for k, v in runs.items()}, first, language, score)
 
 
 class Scorer:
-    """Scores texts; remembers the words and letter runs it has met, up to ``REMEMBERED`` of each."""
+    """Scores texts; remembers the words and letter runs it has met, up to ``REMEMBERED`` of each, fewer with many languages."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
         self.seen: dict[str, int] = {}
-        self.table = np.zeros((REMEMBERED, len(model.languages) + 1))
+        self.most = max(6, min(REMEMBERED, REMEMBERED_SCORES // (len(model.languages) + 1)))
+        self.table = np.zeros((self.most, len(model.languages) + 1))
         self.longest: dict[str, int] = {}  # row of the longest known run that begins the given letters, or -1
 
     def _longest(self, letters: str) -> int:
@@ -117,17 +148,20 @@ class Scorer:
         self.table[first:len(self.seen)] = 0
         size, word_of = np.array(sizes, dtype=np.int64), np.array(owner, dtype=np.int64)
         np.add.at(self.table[:, -1], word_of, 1)
-        size, word_of = size[size > 0], word_of[size > 0]
-        if len(size):
-            sums = np.add.reduceat(self.model.scores[rows], np.cumsum(size) - size, axis=0)
-            np.add.at(self.table[:, :-1], word_of, sums / size[:, None])
+        if rows:
+            row, word = np.array(rows), np.repeat(np.arange(len(size)), size)
+            begin, many = self.model.first[row], self.model.first[row + 1] - self.model.first[row]
+            entry = np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())
+            word = np.repeat(word, many)
+            np.add.at(self.table, (word_of[word], self.model.language[entry]), self.model.score[entry] / size[word])
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The language and its probability among the known ones."""
         tokens, total = (text or "").split(), np.zeros(self.table.shape[1])
-        for first in range(0, len(tokens), 50_000):
-            part = tokens[first:first + 50_000]
-            if len(self.seen) + len(part) > REMEMBERED:
+        step = self.most // 6
+        for first in range(0, len(tokens), step):
+            part = tokens[first:first + step]
+            if len(self.seen) + len(part) > self.most:
                 self.seen.clear()
             rows = list(map(self.seen.get, part))
             if None in rows:
@@ -148,7 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     A null text, or one without letters, is ``und`` with a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MAX_WORDS and MAX_RUNS
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     scorers: list[Scorer] = []
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:

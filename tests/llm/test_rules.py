@@ -192,6 +192,19 @@ def test_language_of_unseen_texts(spark):
     assert language.identify(odd, language.fit(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark, monkeypatch):
+    # Invented languages: 130 with two short texts each, and one with many texts and words.
+    monkeypatch.setattr(language, "MAX_WORDS", 3_000)
+    rng = random.Random(9)
+    letters = lambda i: chr(97 + i // 26) + "q" + chr(97 + i % 26)
+    rows = [(f"l{i}", " ".join(letters(i) + rng.choice("xyz") for _ in range(20))) for i in range(130) for _ in range(2)]
+    rows += [("common", " ".join("".join(rng.choice("aeioumnrst") for _ in range(4)) for _ in range(200))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "key long, lang string, text string")
+    model = language.fit(docs)
+    assert len(model.languages) == 131
+    assert all(r.lang == r.lang_pred for r in language.identify(docs, model).collect())
+
+
 @pytest.fixture(scope="module")
 def model():
     if "TOKENIZER_DIR" not in os.environ:
