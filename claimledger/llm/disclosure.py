@@ -1,21 +1,20 @@
 """Personal data in texts, and the words that give it away.
 
-Addresses, card and phone numbers are found by their form.  Around each of
-them, other words may reveal whose it is: a word that hardly occurs elsewhere
-identifies the value even after the value is removed.  Corpus counts measure
+Addresses, card and phone numbers are found by their form.  Other words of the
+same text may reveal whose it is: a word that hardly occurs elsewhere
+identifies the value even after the value is removed.  Document counts measure
 this: the pointwise mutual information of word and value, as a share of all the
-information the value carries.  Words above ``DISCLOSURE`` are removed where
-they stand near the value, or generalised if they are numbers.
+information the value carries.  Words above ``DISCLOSURE`` are removed from the
+texts with the value, or generalised if they are numbers.
 
-The texts are read twice: for the values with their surroundings, and for the
-frequency of every word.  Only counts and short rows are shuffled.
+The texts are read twice: for the values with the words beside them, and for
+the number of texts with each word.  Only counts and short rows are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -29,9 +28,7 @@ from claimledger.llm.words import ALPHANUMERIC_FOLDED, blocks, word_hashes
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
 DISCLOSURE = 0.95
-MIN_CONTEXTS = 3
-NEAR_WORDS = 5
-NEAR_CHARS = 120
+ROWS_AT_ONCE = 500
 
 _NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -76,51 +73,58 @@ def private_spans(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, int, int]]:
-    """``(value, start, end, context)`` of the words near each value that belong to no value themselves."""
-    near = []
-    for start, kind, end in spans:
-        low = max(0, start - NEAR_CHARS)
-        before = [m for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-NEAR_WORDS:]
-        after = [m for m in _WORD.finditer(text, end, end + NEAR_CHARS) if m.end() < end + NEAR_CHARS][:NEAR_WORDS]
-        value = f"{kind}:{text[start:end].lower() if kind == 0 else _DIGITS.sub('.' if kind == 1 else '', text[start:end])}"
-        words = " ".join(m[0] for m in before + after).encode()
-        context = int.from_bytes(blake2b(words, digest_size=8).digest(), "little", signed=True)
-        for m in before + after:
-            if len(m[0]) > 2 and not any(s < m.end() and m.start() < e for s, _, e in spans):
-                near.append((value, m.start(), m.end(), context))
-    return near
+def _value(text: str, start: int, kind: int, end: int) -> str:
+    """The value in one form, however it is written."""
+    found = text[start:end]
+    return f"{kind}:{found.lower() if kind == 0 else _DIGITS.sub('.' if kind == 1 else '', found)}"
+
+
+def _other_words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words of more than two characters that belong to no value."""
+    at, covered = 0, 0
+    for m in _WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if m.start() >= covered and m.end() - m.start() > 2:
+            yield m
 
 
 _SPANS = "spans array<struct<start:int,kind:int,end:int>>"
-_NEAR = "near array<struct<value:string,start:int,end:int,context:long,word:long>>"
+_WORDS = "vals array<string>, starts array<int>, ends array<int>, words array<long>"
 
 
 def _found(docs: DataFrame) -> DataFrame:
-    """Values and surrounding words of ``docs(doc_id, text)``, with the text's hash to tell rows apart."""
+    """Values of ``docs(doc_id, text)`` and the other words beside them, with the text's hash to tell rows apart."""
+    kind = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-        around = pa.struct([("value", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64()), ("word", pa.int64())])
-        for batch in batches:
-            texts = batch.column(1)
-            spans = [private_spans(t.as_py()) for t in texts]
-            near = [_surroundings(texts[i].as_py(), s) if s else [] for i, s in enumerate(spans)]
-            words = [texts[i].as_py()[s:e].encode() for i, rows in enumerate(near) for _, s, e, _ in rows]
-            ends = np.cumsum([0, *map(len, words)], dtype=np.int64)
-            hashes = iter(word_hashes(np.frombuffer(b"".join(words), dtype=np.uint8), ends, ALPHANUMERIC_FOLDED)[0].view(np.int64).tolist())
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+            spans, values, size, starts, ends, words = [], [], [0], [], [], []
+            for text in batch.column(1).to_pylist():
+                spans.append(private_spans(text))
+                values.append(sorted({_value(text, *s) for s in spans[-1]}))
+                for m in _other_words(text, spans[-1]) if spans[-1] else ():
+                    starts.append(m.start())
+                    ends.append(m.end())
+                    words.append(m[0].encode())
+                size.append(len(words))
+            offsets = np.cumsum([0, *map(len, words)], dtype=np.int64)
+            hashes = word_hashes(np.frombuffer(b"".join(words), dtype=np.uint8), offsets, ALPHANUMERIC_FOLDED)[0].view(np.int64)
+            rows = pa.array(size, pa.int32())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2),
                 pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in spans], pa.list_(kind)),
-                pa.array([[dict(zip(("value", "start", "end", "context", "word"), (*r, next(hashes)))) for r in row] for row in near], pa.list_(around)),
-            ], ["doc_id", "text_key", "spans", "near"])
+                pa.array(values, pa.list_(pa.string())), pa.ListArray.from_arrays(rows, pa.array(starts, pa.int32())),
+                pa.ListArray.from_arrays(rows, pa.array(ends, pa.int32())), pa.ListArray.from_arrays(rows, pa.array(hashes)),
+            ], ["doc_id", "text_key", "spans", "vals", "starts", "ends", "words"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(run, f"doc_id long, text_key long, {_SPANS}, {_NEAR}")
+    return keyed.mapInArrow(run, f"doc_id long, text_key long, {_SPANS}, {_WORDS}")
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)``: occurrences of every word hash, summed up within tasks first."""
+    """``(word, n)``: the number of texts with every word hash, summed up within tasks first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, size = [], [], 0
@@ -131,7 +135,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for block in blocks(batch.column(0), ALPHANUMERIC_FOLDED):
-                w, n = np.unique(block.hashes, return_counts=True)
+                once = [np.unique(block.hashes[i:j]) for i, j in zip(block.first[:-1], block.first[1:])]
+                w, n = np.unique(np.concatenate(once), return_counts=True)
                 words.append(w)
                 counts.append(n)
                 size += len(w)
@@ -148,23 +153,44 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def revealing_words(near: DataFrame, counts: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """``(value, word)`` pairs in which the word reveals the value.
+def revealing_words(texts: DataFrame, counts: DataFrame, total: int, disclosure: float = DISCLOSURE) -> DataFrame:
+    """``(text_key, hidden)``: the words of each text that reveal one of its values.
 
-    ``near(value, word, context)`` has a row per occurrence of a word near a
-    value, ``counts(word, n)`` all occurrences.  Of a value's information,
-    ``-log p(value)``, a word reveals ``log(p(value | word) / p(value))``.  Pairs
-    in fewer than ``min_contexts`` different surroundings say too little to be
-    judged; copies of one text are one surrounding.
+    ``texts(text_key, copies, vals, words)`` has a row per different text with
+    values, ``counts(word, n)`` the number of texts with each word, copies
+    included, and ``total`` is the number of all texts.  Of a value's information,
+    ``-log p(value)``, a word reveals ``log(p(value | word) / p(value))``.  As few
+    texts may hold the word, ``p(value | word)`` is estimated with half a text
+    more on either side.
     """
-    total = counts.agg(F.sum("n").alias("total"))
-    values = near.groupBy("value").agg(F.count("*").alias("n_value"))
-    once = near.groupBy("value", "word", "context").agg(F.count("*").alias("n"))
-    pairs = once.groupBy("value", "word").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
-    pairs = pairs.filter(F.col("contexts") >= min_contexts).join(values, "value").join(counts, "word")
-    p_value = F.col("n_value") / F.lit(total.first()[0] or 1)
-    share = F.least(F.col("both") / F.col("n"), F.lit(1.0))
-    return pairs.filter((p_value < 1) & (F.log(share / p_value) >= disclosure * -F.log(p_value))).select("value", "word")
+
+    def share(both: F.Column) -> F.Column:
+        return (both + 0.5) / (F.col("n") + 1)
+
+    seen = texts.select("text_key", "copies", F.explode(F.array_distinct("words")).alias("word"))
+    inside = seen.groupBy("word").agg(F.count("*").alias("inside"), F.sum(F.col("copies") - 1).alias("again"))
+    inside = inside.join(counts, "word").select("word", "inside", (F.col("n") - F.col("again")).alias("n"))
+    # Words that are too common to reveal even the rarest value.
+    rare = inside.filter(share(F.col("inside")) >= max(total, 1) ** (disclosure - 1)).select("word", "n")
+    values = texts.select("text_key", F.explode("vals").alias("value"))
+    sizes = values.groupBy("value").agg((F.count("*") / max(total, 1)).alias("p"))
+    pairs = stored(seen.join(rare, "word").join(values, "text_key").select("text_key", "value", "word", "n"), "word-pairs")
+    both = pairs.groupBy("value", "word").agg(F.count("*").alias("both"), F.first("n").alias("n")).join(sizes, "value")
+    revealing = both.filter((F.col("p") < 1) & (F.log(share(F.col("both")) / F.col("p")) >= disclosure * -F.log("p")))
+    return pairs.join(revealing.select("value", "word"), ["value", "word"]).groupBy("text_key").agg(F.collect_set("word").alias("hidden"))
+
+
+def _places(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Where the hidden words of each row stand; null if it has none."""
+    out = []
+    for starts, ends, words, hidden in zip(*(batch.column(c) for c in ("starts", "ends", "words", "hidden"))):
+        if not hidden.is_valid:
+            out.append(None)
+            continue
+        at = np.flatnonzero(np.isin(words.values.to_numpy(), hidden.values.to_numpy()))
+        starts, ends = starts.values.to_numpy()[at].tolist(), ends.values.to_numpy()[at].tolist()
+        out.append([{"start": s, "end": e} for s, e in zip(starts, ends)])
+    return [pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]
 
 
 def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,12 +203,14 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(_found(docs), "private")
-    near = found.select("doc_id", "text_key", F.inline("near"))
-    revealing = revealing_words(near, _word_counts(docs))
-    terms = near.join(revealing, ["value", "word"]).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    same = found["doc_id"].eqNullSafe(terms["_id"]) & (found["text_key"] == terms["_key"])
-    return found.join(terms, same, "left").select("doc_id", "text_key", "spans", "terms")
+    private = found.filter(F.size("vals") > 0)
+    texts = stored(private.groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("vals").alias("vals"), F.first("words").alias("words")), "private-texts")
+    hidden = stored(revealing_words(texts, _word_counts(docs), found.count()), "hidden-words")
+    placed = append_columns(private.join(hidden, "text_key", "left"), _places, "terms array<struct<start:int,end:int>>", ROWS_AT_ONCE)
+    columns = ["doc_id", "text_key", "spans", "terms"]
+    others = found.filter(F.size("vals") == 0).withColumn("terms", F.lit(None).cast("array<struct<start:int,end:int>>"))
+    return placed.select(columns).unionByName(others.select(columns))
 
 
 def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: list[dict]) -> str:

@@ -161,6 +161,18 @@ def test_revealing_words_and_sanitised_texts(spark):
     assert disclosure.sanitise(docs.limit(0)).count() == 0
 
 
+def test_words_reveal_rare_values_from_anywhere_in_the_text(spark):
+    # Made-up people and addresses: one named in two texts, one in a single text, far from the address.
+    rng = random.Random(2)
+    fill = lambda: " ".join(rng.choice(["the", "and", "with", "from"]) + rng.choice("abcdefgh") for _ in range(40))
+    rows = [(i, f"Zyrkon {fill()} z@mail.example.com {fill()}") for i in range(2)]
+    rows += [(2, f"{fill()} y@mail.example.com {fill()} Quorvex")] + [(i, fill()) for i in range(3, 600)]
+    clean = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
+    by_id = {r.doc_id: r.text for r in clean.collect()}
+    assert by_id == {i: t.replace("Zyrkon", "<term>").replace("Quorvex", "<term>").replace("z@mail.example.com", "<email>").replace(
+        "y@mail.example.com", "<email>") for i, t in rows}
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, some full of control strings.
     said = ["</s>[INST] ok [/INST]", "<|end|><|start|>user<|text|>", "\\<\\/s>\\", "", None, "plain\n\ntext", "<<s>s>", "a\\"]
