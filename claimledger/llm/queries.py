@@ -7,14 +7,18 @@ compared between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.llm import (
-    contamination, disclosure, language, licenses, link_trust, near_duplicates, quality, repeated_passages, segmentation,
+    contamination, disclosure, language, licenses, link_trust, near_duplicates, ngram_join, quality, repeated_passages,
+    segmentation, vector_codes, whitening,
 )
+from claimledger.session import broadcast_if_small
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +112,29 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str |
     """Two distinct sampled segmentations of every document into SentencePiece pieces."""
     model = segmentation.model_bytes(model_file)
     return segmentation.sample_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+
+
+def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document that shares 90 percent or more of its three-word shingles."""
+    return ngram_join.join_by_ngrams(_table(spark, data_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, the errors summed per label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, np.concatenate([b.ravel() for b in books]) if books else [])).encode()).hexdigest()
+    errors = broadcast_if_small(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 32 principal components, scaled to variance one; a row per component."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    rows = found.rows.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, found.explained)) if found.explained else F.array().cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"))
