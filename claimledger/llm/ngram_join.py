@@ -42,9 +42,11 @@ from claimledger.session import broadcast_if_small
 WORDS = 3
 THRESHOLD = 90  # percent
 COUNTED = 0.3  # share of all shingles that is counted; the rarest are chosen among these
-PART_SHINGLES = 2_000_000
+PART_SHINGLES = 500_000
 BLOCK_BYTES = 500_000
-PROBE_COST = 0.05  # of a binary search against a step of the merge; sets how many lists count as long
+PROBE_COST = 0.01  # of a binary search against a step of the merge; sets how many lists count as long
+
+DENSE = 2_000  # numbers on the lists to merge, from which on sorting them beats the heap
 
 _LIMIT = int(COUNTED * 2**64) - 2**63
 _MARKS = ["n_shingles", "mark1", "mark2"]
@@ -115,9 +117,9 @@ def _clusters(leaders: DataFrame, threshold: int) -> DataFrame:
     return groups.select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
-def merge_skip(lists: list[list[int]], least: int) -> dict[int, int]:
+def merge_skip(lists: list[np.ndarray], least: int) -> dict[int, int]:
     """Numbers on at least ``least`` of the sorted lists, with how many lists hold them."""
-    found, at = {}, [0] * len(lists)
+    found, at, lists = {}, [0] * len(lists), [numbers.tolist() for numbers in lists]
     heap = [(numbers[0], i) for i, numbers in enumerate(lists)]
     heapify(heap)
     while len(heap) >= least:
@@ -139,68 +141,65 @@ def merge_skip(lists: list[list[int]], least: int) -> dict[int, int]:
     return found
 
 
-def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
+def divide_skip(lists: list[np.ndarray], least: int) -> dict[int, int]:
     """As ``merge_skip``, but the longest lists are only probed for what the others bring up."""
     if len(lists) < least:
         return {}
     lists = sorted(lists, key=len)
     n_long = min(least - 1, int(least / (PROBE_COST * math.log2(len(lists[-1]) + 1) + 1)))
     short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-    found = {}
-    for number, times in merge_skip(short, least - n_long).items():
-        for left, numbers in zip(range(n_long, 0, -1), long):
-            if times + left < least:
-                break
-            place = bisect_left(numbers, number)
-            times += place < len(numbers) and numbers[place] == number
-        if times >= least:
-            found[number] = times
-    return found
+    if sum(map(len, short)) < DENSE:
+        merged = merge_skip(short, least - n_long)
+        numbers, times = np.array(list(merged), dtype=np.int64), np.array(list(merged.values()), dtype=np.int64)
+    else:  # lists of a dense group: hardly anything could be skipped
+        numbers, times = np.unique(np.concatenate(short), return_counts=True)
+    for left, other in zip(range(n_long, 0, -1), long):
+        open_ = times + left >= least
+        numbers, times = numbers[open_], times[open_]
+        if not len(numbers):
+            break
+        times += other[np.minimum(np.searchsorted(other, numbers), len(other) - 1)] == numbers
+    return {n: t for n, t in zip(numbers.tolist(), times.tolist()) if t >= least}
 
 
 class Index:
     """Inverted lists over the shingle sets of one task, which are numbered by rising size."""
 
     def __init__(self, sets: list[np.ndarray], threshold: int):
-        self.size = [len(s) for s in sets]
+        self.size = np.array([len(s) for s in sets])
         self.threshold = threshold
         codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-        order = np.argsort(codes, kind="stable")
-        self.numbers = np.repeat(np.arange(len(sets)), self.size)[order]
+        self.numbers = np.repeat(np.arange(len(sets)), self.size)[np.argsort(codes, kind="stable")]
         self.ends = np.append(0, np.cumsum(np.bincount(codes)))
         self.codes = np.split(codes, np.cumsum(self.size)[:-1])
 
-    def partners(self, i: int) -> list[int]:
-        """The sets linked with set ``i``."""
-        own, t = self.size[i], self.threshold
-        first, last = bisect_left(self.size, -(-t * own // 100)), bisect_left(self.size, 100 * own // t + 1)
+    def partners(self, i: int, wanted: np.ndarray) -> list[int]:
+        """The sets linked with set ``i`` among those marked in ``wanted``."""
+        own, t = int(self.size[i]), self.threshold
+        wanted = wanted & (100 * self.size >= t * own) & (t * self.size <= 100 * own)
         begin, end = self.ends[self.codes[i]], self.ends[self.codes[i] + 1]
-        shared = end > begin + 1
-        lists = []
-        for a, b in zip(begin[shared].tolist(), end[shared].tolist()):
-            numbers = self.numbers[a:b].tolist()
-            if numbers[0] < first or numbers[-1] >= last:
-                numbers = numbers[bisect_left(numbers, first):bisect_left(numbers, last)]
-            if len(numbers) > 1:
-                lists.append(numbers)
+        begin, end = begin[end > begin + 1], end[end > begin + 1]  # on the others, set i is alone
+        starts = np.append(0, np.cumsum(end - begin))
+        numbers = self.numbers[np.arange(starts[-1]) + np.repeat(begin - starts[:-1], end - begin)]
+        left = wanted[numbers]
+        ends = np.append(0, np.cumsum(left))[starts]
+        numbers = numbers[left]
+        lists = [numbers[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()) if b > a]
         found = divide_skip(lists, -(-t * own // 100))
-        # Set i itself is on all of its lists.  Lists that hold it alone were left out.
-        return [j for j, both in found.items() if j != i and 100 * both >= t * (own + self.size[j] - both)]
+        return [j for j, both in found.items() if 100 * both >= t * (own + int(self.size[j]) - both)]
 
 
 def connecting_links(index: Index, asking: list[int]) -> Iterator[tuple[int, int]]:
-    """Links that connect what the links of the ``asking`` sets connect.
+    """Links that connect what all links of the ``asking`` sets connect.
 
-    If all sets ask, those linked with one hub are connected already and need
-    not ask: each of their links leads to one another or to a set that does.
+    A set asks only for sets that it is not connected with yet, so a group of
+    near copies is found by few searches.
     """
-    if len(asking) == len(index.size):
-        tried = {i: index.partners(i) for i in {0, len(asking) // 2, len(asking) - 1}}
-        hub = max(tried, key=lambda i: len(tried[i]))
-        yield from ((hub, j) for j in tried[hub])
-        asking = sorted(set(asking) - {hub, *tried[hub]})
+    group = np.arange(len(index.size))
     for i in asking:
-        yield from ((i, j) for j in index.partners(i))
+        for j in index.partners(i, group != group[i]):
+            yield i, j
+            group[group == group[j]] = group[i]
 
 
 def _search(texts: DataFrame, words: int, threshold: int) -> DataFrame:

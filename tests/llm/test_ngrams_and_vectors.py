@@ -59,10 +59,12 @@ def test_ngram_join_odd_rows(spark):
     assert ngram_join.join_by_ngrams(df.limit(0)).collect() == []
 
 
-def test_divide_skip_counts_every_number():
+@pytest.mark.parametrize("dense", [ngram_join.DENSE, 20])
+def test_divide_skip_counts_every_number(monkeypatch, dense):
+    monkeypatch.setattr(ngram_join, "DENSE", dense)
     rng = random.Random(8)
     for _ in range(300):
-        lists = [sorted(rng.sample(range(30), rng.randrange(1, 30))) for _ in range(rng.randrange(1, 12))]
+        lists = [np.array(sorted(rng.sample(range(30), rng.randrange(1, 30)))) for _ in range(rng.randrange(1, 12))]
         least = rng.randrange(1, 12)
         counts = {n: sum(n in numbers for numbers in lists) for n in range(30)}
         expected = {n: c for n, c in counts.items() if c >= least}
