@@ -83,17 +83,17 @@ def _check_digit(digits: Column, weights: tuple[int, ...]) -> Column:
 
 def cnpj_is_valid(cnpj: Column) -> Column:
     """Modulo-11 validity of a tax ID; never null (null input is invalid)."""
-    d = cnpj_digits(cnpj)
-
-    def digit(i: int) -> Column:
-        return F.ascii(F.substring(d, i, 1)) - F.lit(48)
-
-    ok = (
-        (d != F.repeat(F.substring(d, 1, 1), 14))
-        & (digit(13) == _check_digit(d, CNPJ_WEIGHTS_1))
-        & (digit(14) == _check_digit(d, CNPJ_WEIGHTS_2))
-    )
-    return F.coalesce(F.when(F.length(d) == 14, ok).otherwise(F.lit(False)), F.lit(False))
+    def valid(d: Column) -> Column:
+        check = [F.ascii(F.substring(d, i, 1)) - F.lit(48) for i in (13, 14)]
+        return (
+            (F.length(d) == 14)
+            & (d != F.repeat(F.substring(d, 1, 1), 14))
+            & (check[0] == _check_digit(d, CNPJ_WEIGHTS_1))
+            & (check[1] == _check_digit(d, CNPJ_WEIGHTS_2))
+        )
+
+    # As an argument of the inner function, the digits are extracted once and not for each use.
+    return F.coalesce(F.get(F.transform(F.array(cnpj_digits(cnpj)), valid), F.lit(0)), F.lit(False))
 
 
 def _read_decimal(s: Column) -> Column:

@@ -27,8 +27,10 @@ from claimledger.functions.cleaning import (
     parse_event_date,
 )
 from claimledger.operators.identity import attach_identity
-from claimledger.plans import analytics, consolidate, lookup, quality, registry, stage_two, warehouse
-from claimledger.sources import archives, ledger, listings, manifest, published
+from claimledger.plans import analytics, consolidate, deliveries, history, lookup, quality, registry, stage_two, warehouse
+from claimledger.session import stored_table
+from claimledger.sources import archives, ledger, listings, published
+from claimledger.sources.records import split_records
 from claimledger.sources.registry import registry_keys
 from claimledger.streaming import archives as stream_archives
 from claimledger.streaming import consolidate as stream_ledger
@@ -207,17 +209,60 @@ def pick_registry_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files not yet ingested; records them in a copy of the manifest for the next run."""
+    """Files that no earlier run ingested.  They are ingested here and recorded for the next run."""
+    return ingest_new_files(spark, data_dir).select("file_name", "source")
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Incremental run: consolidate and record every delivered file that no earlier run ingested.
+
+    ``state_dir`` holds the expense table and the manifest between runs; without
+    it, a run starts from the ``ingest_manifest`` table alone.
+    """
+    w = Workflow(spark, data_dir)
+    return deliveries.ingest_new_files(
+        w.lines, w.table("landed_archives"), w.table("ingest_manifest"), w.registry, state_dir or w.out_dir("ingest_new_files"))
+
+
+def consolidate_extracted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate a folder of extracted ledger files, whole files with quoted line breaks and repeated columns."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("consolidate_extracted_files")
+    records = stored_table(deliveries.ledger_records(w.table("extracted_files")), os.path.join(out, "records"))
+    good, rejected, silent = split_records(records)
+    stored_table(rejected, os.path.join(out, "quarantine"))
+    stored_table(silent, os.path.join(out, "files_without_rows"))
+    claims = deliveries.consolidate_records(good, w.registry)
+    return stored_table(claims, os.path.join(out, "expenses"), ("year", "quarter"), mode="append")
+
+
+def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table from the ZIP archives that earlier runs published."""
+    w = Workflow(spark, data_dir)
+    return deliveries.backfill_facts(w.table("published_archives"), w.dim, w.out_dir("backfill_facts"))
+
+
+# ------------------------------------------------------------ registry history
+
+
+def ingest_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tax ID of every delivered registry file, plain or zipped, whatever its headers."""
     w = Workflow(spark, data_dir)
-    out = w.out_dir("new_files")
-    cands = manifest.ingest_candidates(w.lines, w.table("landed_archives"))
-    new_path = os.path.join(out, "new_files")
-    manifest.new_files(cands, w.table("ingest_manifest")).write.mode("overwrite").parquet(new_path)
-    new = spark.read.parquet(new_path)
-    manifest_path = os.path.join(out, "ingest_manifest")
-    w.table("ingest_manifest").write.mode("overwrite").parquet(manifest_path)
-    manifest.record_ingested(spark, new, manifest_path)
-    return new
+    files, out = w.table("registry_files"), w.out_dir("ingest_registry_files")
+    good, rejected, silent = split_records(stored_table(history.registry_records(files), os.path.join(out, "records")))
+    stored_table(rejected, os.path.join(out, "quarantine"))
+    stored_table(silent, os.path.join(out, "files_without_rows"))
+    return stored_table(history.registry_rows(good, files), os.path.join(out, "registry_rows"))
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each insurer was registered with which name, number, state and modality."""
+    return history.registry_history(ingest_registry_files(spark, data_dir))
+
+
+def state_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses per quarter and state, in the state where the insurer was registered at the time."""
+    return history.state_totals_as_of(Workflow(spark, data_dir).fact, registry_history(spark, data_dir))
 
 
 # --------------------------------------------------------------------- quality
@@ -233,6 +278,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def check_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extracted ledger files are complete, short, long, missing or not listed by their archive."""
+    w = Workflow(spark, data_dir)
+    return quality.check_extraction(w.lines, w.table("ledger_members"))
+
+
 def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax IDs seen with more than one legal name across the consolidated files."""
     return quality.name_conflicts(Workflow(spark, data_dir).claims)
@@ -448,13 +499,21 @@ def market_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_above_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row flagged when strictly above its quarter's exact mean."""
-    return analytics.flag_above_market(Workflow(spark, data_dir).fact)
+    w = Workflow(spark, data_dir)
+    # Stored first: the quarters' means and the flags both read the facts.
+    return analytics.flag_above_market(stored_table(w.fact, os.path.join(w.out_dir("flag_above_market"), "fact")))
 
 
 def above_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurer names with at least two fact rows above the quarterly mean, most first."""
     w = Workflow(spark, data_dir)
-    return analytics.above_market(w.fact, w.dim)
+    fact = stored_table(w.fact, os.path.join(w.out_dir("above_market"), "fact"))
+    return analytics.above_market(fact, w.dim)
+
+
+def account_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim totals per insurer and quarter without counting parent and child accounts twice."""
+    return analytics.account_hierarchy_totals(Workflow(spark, data_dir).claims)
 
 
 def above_market_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,23 @@ REGISTRY_TOKENS = {
 }
 
 
+def positions_by_token(names: list[str], rules: dict[str, tuple[str, tuple[str, ...]]] = REGISTRY_TOKENS) -> dict[str, list[int]]:
+    """The first position per canonical name whose normalized header has the token and no exclusion."""
+    found = {}
+    for canonical, (token, excluded) in rules.items():
+        found[canonical] = [i for i, n in enumerate(names) if token in n and not any(x in n for x in excluded)][:1]
+    return found
+
+
+def positions_by_alias(names: list[str], aliases: dict[str, str]) -> dict[str, list[int]]:
+    """All positions per canonical name whose normalized header is one of its aliases."""
+    found: dict[str, list[int]] = {}
+    for i, name in enumerate(names):
+        if name in aliases:
+            found.setdefault(aliases[name], []).append(i)
+    return found
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Trim and upper-case every column name."""
     return df.toDF(*[c.strip().upper() for c in df.columns])
@@ -56,16 +73,11 @@ def discover_columns(df: DataFrame, rules: dict[str, tuple[str, tuple[str, ...]]
     column with no match takes its value from ``defaults`` (null otherwise).
     """
     defaults = defaults or {}
-    names = {c: c.strip().upper() for c in df.columns}
-    cols = []
-    for canonical, (token, excluded) in rules.items():
-        match = next(
-            (c for c, n in names.items() if token in n and not any(x in n for x in excluded)), None
-        )
-        if match is not None:
-            cols.append(F.col(f"`{match}`").alias(canonical))
-        else:
-            cols.append(F.lit(defaults.get(canonical)).cast("string").alias(canonical))
+    found = positions_by_token([c.strip().upper() for c in df.columns], rules)
+    cols = [
+        (F.col(f"`{df.columns[at[0]]}`") if at else F.lit(defaults.get(canonical)).cast("string")).alias(canonical)
+        for canonical, at in found.items()
+    ]
     return df.select(*cols)
 
 

@@ -9,7 +9,7 @@ with windows, so a very large insurer never has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import div_half_up
@@ -211,3 +211,31 @@ def quarter_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.size("_seen").cast("int").alias("quarters_with_claims"),
         missing.alias("missing_quarters"),
     )
+
+
+def account_hierarchy_totals(claims: DataFrame) -> DataFrame:
+    """Claim totals per tax ID and quarter that count each tree of accounts once, by its leaves.
+
+    Within a file, registration and day, an account is a parent if another one
+    starts with it.  In sorted order such an account is followed by one that
+    starts with it, so neighbours are compared instead of pairs.  Rows of parents
+    are excluded and summed apart; rows without account or registration are leaves.
+    """
+    day = ["archive", "member", "registration", "event_date"]
+    sums = claims.filter(F.col("event_date").isNotNull()).groupBy(
+        *day, "account", F.translate("cnpj", "./-", "").alias("cnpj")
+    ).agg(F.sum("amount").alias("amount"), F.count("*").alias("n"))
+    nobody = F.col("account").isNull() | F.col("registration").isNull()
+    following = F.lead("account").over(Window.partitionBy(*day).orderBy("account"))
+    below = (following != F.col("account")) & following.startswith(F.col("account"))
+    marked = sums.filter(~nobody).withColumn("below", F.coalesce(below, F.lit(False)))
+    # An account may have rows under several tax IDs; the last one sees the next account.
+    marked = marked.withColumn("parent", F.max("below").over(Window.partitionBy(*day, "account"))).drop("below")
+    both = marked.unionByName(sums.filter(nobody).withColumn("parent", F.lit(False)))
+
+    def over(parent: bool, value: str, as_type: str) -> F.Column:
+        return F.sum(F.when(F.col("parent") == parent, F.col(value)).otherwise(F.lit(0))).cast(as_type)
+
+    return both.groupBy("cnpj", F.year("event_date").alias("year"), F.quarter("event_date").alias("quarter")).agg(
+        over(False, "amount", "decimal(28,2)").alias("total_amount"), over(False, "n", "long").alias("leaf_rows"),
+        over(True, "amount", "decimal(28,2)").alias("excluded_amount"), over(True, "n", "long").alias("excluded_rows"))

@@ -271,3 +271,23 @@ def file_scorecard(profile: DataFrame, data_rows: DataFrame, claims_with_probe:
         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in counts],
         F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
     )
+
+
+def check_extraction(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Bytes received per ledger file against the size its archive lists for it.
+
+    Each line counts one byte more for its line feed.  ``status``: ``complete``,
+    ``short``, ``long``, ``missing`` (no line arrived) or ``unlisted``.
+    """
+    received = lines.groupBy("archive", "member").agg(F.sum(F.octet_length("raw") + 1).cast("long").alias("received"))
+    listed = members.groupBy("archive", "member").agg(F.max("size_bytes").alias("listed_bytes"))
+    got = F.coalesce("received", F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("listed_bytes").isNull(), F.lit("unlisted"))
+        .when(got == F.col("listed_bytes"), F.lit("complete"))
+        .when(got == 0, F.lit("missing"))
+        .when(got < F.col("listed_bytes"), F.lit("short"))
+        .otherwise(F.lit("long"))
+    )
+    return received.join(listed, ["archive", "member"], "full_outer").select(
+        "archive", "member", "listed_bytes", got.alias("received_bytes"), status.alias("status"))

@@ -145,6 +145,8 @@ def read_csv_files(spark, path: str) -> DataFrame:
 def _open_output(path: str):
     from pyarrow import fs
 
+    if path.startswith("file:/") and "://" not in path:
+        path = path[len("file:"):]  # the short form of a local URI, as Spark and Hadoop write it
     filesystem, p = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
     parent = os.path.dirname(p)
     if parent:

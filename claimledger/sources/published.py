@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import MONEY, amount_plain
-from claimledger.functions.text import decode_line
-from claimledger.sources.archives import read_archives, read_zip_files, zip_writer
+from claimledger.operators.columns import positions_by_alias
+from claimledger.sources.archives import read_zip_files, zip_writer
+from claimledger.sources.records import read_records
 
 # Header of the published five-column expense file, in column order.
 PUBLISHED_HEADER = ["CNPJ", "RazaoSocial", "Trimestre", "Ano", "Valor Despesas"]
@@ -114,26 +116,15 @@ def export_archives(expenses: DataFrame, out_dir: str) -> DataFrame:
     return clustered.mapInPandas(writer, schema)
 
 
+def published_records(archives: DataFrame) -> DataFrame:
+    """``read_records`` of the published CSV members of ``archives(path, content)``."""
+    aliases = {h.upper(): c for h, c in zip(PUBLISHED_HEADER, PUBLISHED_COLUMNS)}
+    return read_records(archives, partial(positions_by_alias, aliases=aliases), PUBLISHED_COLUMNS, every_member=True)
+
+
 def read_published_zip(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV members of published ZIP files back as typed rows."""
-    lines, _ = read_archives(read_zip_files(spark, path))
-    text = decode_line(F.col("raw"), F.lit("UTF-8"), F.col("line_no") == 1)
-    tokens = F.regexp_extract_all(
-        F.concat(F.lit(";"), text), F.lit(r';(?:"(?:[^"]++|"")*+"[^;]*+|[^;]*+)'), 0
-    )
-    data = lines.filter(F.col("line_no") > 1).withColumn("_t", tokens).filter(F.size("_t") > 0)
-
-    def field(i: int):
-        tok = F.element_at(F.col("_t"), i)
-        body = F.substring(tok, 2, 1 << 30)
-        unq = F.when(
-            body.startswith('"'),
-            F.replace(F.regexp_extract(body, r'(?s)^"((?:[^"]++|"")*+)"', 1), F.lit('""'), F.lit('"')),
-        ).otherwise(F.nullif(body, F.lit("")))
-        return unq
-
-    raw = data.select(*[field(i + 1).alias(c) for i, c in enumerate(PUBLISHED_COLUMNS)])
-    return _typed(raw)
+    return _typed(published_records(read_zip_files(spark, path)).filter("reason is null"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
