@@ -207,10 +207,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     lists = ["hit_runs", "item_ids", "passages"]
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("id", "t"), F.lit(parts)) == part).collect()
-        tests = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes([(r.id, r.t) for r in rows], window))
+        suffixes = benchmark_suffixes([(r.id, r.t) for r in rows], window)
+        tests = docs.sparkSession.sparkContext.broadcast(tuple(suffixes))  # workers may not have this package
 
         def compute(batch: pa.RecordBatch, tests=tests) -> list[pa.Array]:
-            made = [_search(b, tests.value, window) for b in blocks(batch.column(text_col), ALPHANUMERIC_FOLDED)]
+            made = [_search(b, TestSuffixes(*tests.value), window) for b in blocks(batch.column(text_col), ALPHANUMERIC_FOLDED)]
             return [pa.concat_arrays(a) for a in zip(*made)]
 
         if part:  # earlier parts' lists wait beside the text while the next part is searched

@@ -33,6 +33,11 @@ UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _has_letter(word: str) -> bool:
+    """Whether any character is a letter and not, say, a fraction."""
+    return any(map(str.isalpha, word))
+
+
 class LanguageModel(NamedTuple):
     """``words`` and ``runs`` give a row ``i``; its scores are the entries ``first[i]:first[i + 1]``.
 
@@ -140,7 +145,7 @@ class Scorer:
         first = len(self.seen)
         for at, token in enumerate(tokens, first):
             self.seen[token] = at
-            for word in _LETTERS.findall(token.lower()):
+            for word in filter(_has_letter, _LETTERS.findall(token.lower())):
                 found = self._rows(word)
                 rows += found
                 sizes.append(len(found))
@@ -182,12 +187,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     A null text, or one without letters, is ``und`` with a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # workers may not have this package
     scorers: list[Scorer] = []
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         if not scorers:
-            scorers.append(Scorer(shared.value))
+            scorers.append(Scorer(LanguageModel(*shared.value)))
         found = [scorers[0](text.as_py()) for text in batch.column(text_col)]
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
