@@ -1,22 +1,21 @@
 """License notices in texts: fixed phrases and an exact set-similarity join.
 
-The join compares every line of every text, as a set of words, with a list of
-notice templates.  It finds all lines that contain at least ``threshold``
-percent of a template's words:
+Every text is cut into overlapping blocks of words, whatever its line ends, and
+the join compares each block, as a set of words, with a list of notice templates.
+It finds all blocks that contain at least ``threshold`` percent of a template's
+words:
 
 * words that no template has cannot match and are dropped first;
-* the others are ordered by how many lines hold them, rarest first;
-* *prefix filter*: a matching line shares one of the template's rarest words,
+* the others are ordered by how many blocks hold them, rarest first;
+* *prefix filter*: a matching block shares one of the template's rarest words,
   as many as may be missing plus one;
-* *length filter*: a line needs as many template words as must match;
+* *length filter*: a block needs as many template words as must match;
 * *position filter*: the words that remain after the first common one, in the
-  line and in the template, must suffice for the rest of the match.
+  block and in the template, must suffice for the rest of the match.
 
-Only the surviving pairs of line and template are verified.
-
-Notices may also be wrapped.  For them the join compares overlapping blocks of
-each text, whatever its line ends, and a match must stand in a run of as many
-words as the template has.
+Only the surviving pairs of block and template are verified.  The matching words
+must stand in a run of as many words as the template has, so that a text which
+merely uses them here and there is no notice.
 """
 
 from __future__ import annotations
@@ -38,11 +37,14 @@ TEMPLATES = {
     "gpl": "This work is licensed under the GNU General Public License, version 3",
     "mit": "Released under the MIT License",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "epl-2.0": "Made available under the terms of the Eclipse Public License 2.0",
+    "lgpl": "Licensed under the GNU Lesser General Public License",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 THRESHOLD = 80  # percent
 # Words that tell a notice from those of other licenses; a match has all of them.
 TELLING = {"apache-2.0": ["apache", "2"], "cc-by-nc": ["nc"], "cc-by-sa": ["sharealike"], "gpl": ["gnu"], "mit": ["mit"],
-           "mpl-2.0": ["mozilla"]}
+           "mpl-2.0": ["mozilla"], "epl-2.0": ["eclipse"], "lgpl": ["lesser"], "unlicense": ["unencumbered"]}
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -102,8 +104,12 @@ def notice_lines(lines: DataFrame, key: str, templates: Mapping[str, str] = TEMP
         key, "label", (common / F.size("template")).alias("score"))
 
 
-def _wrapped_notices(docs: DataFrame, templates: Mapping[str, str], threshold: int, telling: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``(doc_id, label, score)`` of notices in ``docs(doc_id, text)`` that may run over line ends."""
+def _notices(docs: DataFrame, templates: Mapping[str, str], threshold: int, telling: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(doc_id, label, score)`` of notices in ``docs(doc_id, text)``, whose lines may end anywhere.
+
+    Whole texts are joined as overlapping blocks of words.  A notice then needs
+    enough of the template's words within as many words as the template has.
+    """
     sets = _template_words(templates)
     lengths = {label: len(_plain(text)) for label, text in templates.items()}
     longest = max(lengths.values())
@@ -143,7 +149,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels, score)``: the number of words; the places where a phrase's words
     stand consecutively, with the first and last of them (words from 0); the
     phrases' labels; all labels, those of similar notices included; and the best
-    share of a template that a line, or a wrapped notice, contains.  Labels are arrays, distinct and
+    share of a template that stands together.  Labels are arrays, distinct and
     sorted.  A null text is an empty one.  Rows that share an id share the
     labels of similar notices.
     """
@@ -167,12 +173,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = read.select("doc_id", n_words.cast("long").alias("n_words"), found.alias("found"))
     at = F.transform("found", lambda x: x.at)
     base_labels = F.coalesce(F.array_sort(F.array_distinct(F.transform("found", lambda x: x.label))), F.array().cast("array<string>"))
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.explode(F.split(text_col, "\n")).alias("line"))
-    lines = lines.filter(_may_match("line", templates, threshold)).select(
-        "doc_id", lower_words(plain_words(F.col("line"))).alias("words"))
-    wrapped = _wrapped_notices(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), templates, threshold, telling)
-    notices = notice_lines(lines, "doc_id", templates, threshold, telling).unionByName(wrapped).groupBy("doc_id").agg(
-        F.collect_set("label").alias("similar"), F.max("score").alias("score"))
+    notices = _notices(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), templates, threshold, telling)
+    notices = notices.groupBy("doc_id").agg(F.collect_set("label").alias("similar"), F.max("score").alias("score"))
     return base.join(notices, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_base"),
         F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"),
