@@ -1,11 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses, card and phone numbers are found by their form.  Other words of the
-same text may reveal whose it is: a word that hardly occurs elsewhere
-identifies the value even after the value is removed.  Document counts measure
-this: the pointwise mutual information of word and value, as a share of all the
-information the value carries.  Words above ``DISCLOSURE`` are removed from the
-texts with the value, or generalised if they are numbers.
+same text may reveal whose it is: a name that stands with one address in several
+texts, and hardly anywhere else, gives the address away even after it is removed.
+Document counts measure this: the probability of the value, given the word.
+Words above ``DISCLOSURE`` are removed from the texts with the value, or
+generalised if they are numbers.
 
 The texts are read twice: for the values with the words beside them, and for
 the number of texts with each word.  Only counts and short rows are shuffled.
@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import append_columns, stored
+from claimledger.llm.frames import append_columns, releasing, stored
 from claimledger.llm.words import ALPHANUMERIC_FOLDED, blocks, word_hashes
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-DISCLOSURE = 0.95
+DISCLOSURE = 0.8
 ROWS_AT_ONCE = 500
 
 _NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -120,7 +120,7 @@ def _found(docs: DataFrame) -> DataFrame:
             ], ["doc_id", "text_key", "spans", "vals", "starts", "ends", "words"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(run, f"doc_id long, text_key long, {_SPANS}, {_WORDS}")
+    return keyed.mapInArrow(releasing(run), f"doc_id long, text_key long, {_SPANS}, {_WORDS}")
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -150,34 +150,34 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             w, n = merged()
             yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(releasing(run), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def revealing_words(texts: DataFrame, counts: DataFrame, total: int, disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing_words(texts: DataFrame, counts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``(text_key, hidden)``: the words of each text that reveal one of its values.
 
     ``texts(text_key, copies, vals, words)`` has a row per different text with
     values, ``counts(word, n)`` the number of texts with each word, copies
-    included, and ``total`` is the number of all texts.  Of a value's information,
-    ``-log p(value)``, a word reveals ``log(p(value | word) / p(value))``.  As few
-    texts may hold the word, ``p(value | word)`` is estimated with half a text
-    more on either side.
+    included.  A word reveals a value if whoever reads it can tell the value:
+    ``p(value | word)``, by the texts with both among the texts with the word, is
+    at least ``disclosure``.  As few texts may hold the word, half a text more is
+    counted on either side; a word of a single text is thus no evidence.  Texts
+    without the word have no influence, however many there are.
     """
 
-    def share(both: F.Column) -> F.Column:
-        return (both + 0.5) / (F.col("n") + 1)
+    def share(both: str) -> F.Column:
+        return (F.col(both) + 0.5) / (F.col("n") + 1)
 
     seen = texts.select("text_key", "copies", F.explode(F.array_distinct("words")).alias("word"))
     inside = seen.groupBy("word").agg(F.count("*").alias("inside"), F.sum(F.col("copies") - 1).alias("again"))
     inside = inside.join(counts, "word").select("word", "inside", (F.col("n") - F.col("again")).alias("n"))
-    # Words that are too common to reveal even the rarest value.
-    rare = inside.filter(share(F.col("inside")) >= max(total, 1) ** (disclosure - 1)).select("word", "n")
+    # Words that stand without any value too often to reveal one.
+    close = inside.filter(share("inside") >= disclosure).select("word", "n")
     values = texts.select("text_key", F.explode("vals").alias("value"))
-    sizes = values.groupBy("value").agg((F.count("*") / max(total, 1)).alias("p"))
-    pairs = stored(seen.join(rare, "word").join(values, "text_key").select("text_key", "value", "word", "n"), "word-pairs")
-    both = pairs.groupBy("value", "word").agg(F.count("*").alias("both"), F.first("n").alias("n")).join(sizes, "value")
-    revealing = both.filter((F.col("p") < 1) & (F.log(share(F.col("both")) / F.col("p")) >= disclosure * -F.log("p")))
-    return pairs.join(revealing.select("value", "word"), ["value", "word"]).groupBy("text_key").agg(F.collect_set("word").alias("hidden"))
+    pairs = stored(seen.join(close, "word").join(values, "text_key").select("text_key", "value", "word", "n"), "word-pairs")
+    both = pairs.groupBy("value", "word").agg(F.count("*").alias("both"), F.first("n").alias("n"))
+    revealing = both.filter(share("both") >= disclosure).select("value", "word")
+    return pairs.join(revealing, ["value", "word"]).groupBy("text_key").agg(F.collect_set("word").alias("hidden"))
 
 
 def _places(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -206,7 +206,7 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     private = found.filter(F.size("vals") > 0)
     texts = stored(private.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("vals").alias("vals"), F.first("words").alias("words")), "private-texts")
-    hidden = stored(revealing_words(texts, _word_counts(docs), found.count()), "hidden-words")
+    hidden = stored(revealing_words(texts, _word_counts(docs)), "hidden-words")
     placed = append_columns(private.join(hidden, "text_key", "left"), _places, "terms array<struct<start:int,end:int>>", ROWS_AT_ONCE)
     columns = ["doc_id", "text_key", "spans", "terms"]
     others = found.filter(F.size("vals") == 0).withColumn("terms", F.lit(None).cast("array<struct<start:int,end:int>>"))
@@ -225,9 +225,12 @@ def _sanitised(text: str, spans: list[tuple[int, int, int]], terms: list[dict])
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data and revealing words in ``text_col`` replaced by their kind."""
+    """``docs`` with personal data and revealing words in ``text_col`` replaced by their kind.
+
+    Null and empty texts stay as they are; repeated rows are all kept and cleaned alike.
+    """
     terms = find_private(docs, id_col, text_col).filter("terms is not null").dropDuplicates(["doc_id", "text_key"])
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "terms")
+    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("terms").alias("_terms"))
 
     def mark(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([bool(private_spans(t.as_py())) for t in batch.column(text_col)], pa.bool_())]
@@ -241,5 +244,5 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     def clean(texts: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series([_sanitised(t, private_spans(t), [] if w is None else w) for t, w in zip(texts, words)], dtype=object)
 
-    cleaned = private.join(terms, same, "left").withColumn(text_col, clean(text_col, "terms"))
+    cleaned = private.join(terms, same, "left").withColumn(text_col, clean(text_col, "_terms"))
     return marked.filter("not _private").select(docs.columns).unionByName(cleaned.select(docs.columns))

@@ -88,6 +88,8 @@ def test_notices_need_the_words_that_tell_licenses_apart(spark):
         "Licensed under CC BY 4.0": ["cc-by"], "Licensed under CC BY-NC 3.0": ["cc-by", "cc-by-nc"], "Released under the BSD License": [],
         "Released under MIT License": ["mit"], "Licensed under the Apache License, Version 1.0": [],
         "This work is licensed under a Creative Commons Attribution License": [],
+        "MIT researchers released the data under embargo": [], "Under embargo, the license office of MIT released a list": [],
+        "Licensed under the GNU Lesser General Public License": ["gpl", "lgpl"],
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
@@ -161,16 +163,18 @@ def test_revealing_words_and_sanitised_texts(spark):
     assert disclosure.sanitise(docs.limit(0)).count() == 0
 
 
-def test_words_reveal_rare_values_from_anywhere_in_the_text(spark):
-    # Made-up people and addresses: one named in two texts, one in a single text, far from the address.
+def test_words_reveal_values_whatever_other_texts_there_are(spark):
+    # Made-up people and addresses: one named in two texts, one in a single text, where the name is as rare as any rare word.
     rng = random.Random(2)
     fill = lambda: " ".join(rng.choice(["the", "and", "with", "from"]) + rng.choice("abcdefgh") for _ in range(40))
     rows = [(i, f"Zyrkon {fill()} z@mail.example.com {fill()}") for i in range(2)]
-    rows += [(2, f"{fill()} y@mail.example.com {fill()} Quorvex")] + [(i, fill()) for i in range(3, 600)]
-    clean = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))
-    by_id = {r.doc_id: r.text for r in clean.collect()}
-    assert by_id == {i: t.replace("Zyrkon", "<term>").replace("Quorvex", "<term>").replace("z@mail.example.com", "<email>").replace(
-        "y@mail.example.com", "<email>") for i, t in rows}
+    rows += [(2, f"{fill()} y@mail.example.com {fill()} Quorvex")]
+    rows += [(i, f"{fill()} Ordinary{i // 2}") for i in range(3, 600)]
+    for number in (40, 330, 600):
+        docs = spark.createDataFrame(rows[:number], "doc_id long, text string").withColumn("terms", F.lit(1))
+        assert {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()} == {
+            i: t.replace("Zyrkon", "<term>").replace("z@mail.example.com", "<email>").replace("y@mail.example.com", "<email>")
+            for i, t in rows[:number]}
 
 
 def test_chat_examples_read_back(spark):
@@ -250,3 +254,10 @@ def test_sampling_without_replacement_follows_the_probabilities(model):
         assert abs(first[ids] / n - p) < 0.015
         assert abs(either[ids] / n - (p + second)) < 0.015
     assert abs(np.mean([sum(np.exp(lp) / inc for _, lp, inc in s) for s in drawn]) - 1) < 0.02  # unbiased weights
+
+
+def test_fractions_are_no_letters(spark):
+    seen = spark.createDataFrame([("the river and the stone", "en", 1), ("der Fluss und der Stein", "de", 2)] * 20, "text string, lang string, key long")
+    docs = spark.createDataFrame([(1, "½ ² 7"), (2, "the ½ river"), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit(seen)).collect()}
+    assert found == {1: "und", 2: "en", 3: "und"}
