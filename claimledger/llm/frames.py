@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +21,23 @@ def without(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in gone]
 
 
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, returning freed memory to the system at the end of each task.
+
+    Spark keeps Python workers for later tasks.  What they hold meanwhile is
+    missing to the executor.
+    """
+    def wrapped(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library only
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def append_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str,
                    rows: int = 10_000) -> DataFrame:
     """``df`` with the columns that ``compute`` makes of each Arrow batch.
@@ -36,7 +55,7 @@ def append_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Ar
             made = compute(batch)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made, names)
 
-    return df.mapInArrow(run, T.StructType([df.schema[c] for c in keep] + new.fields))
+    return df.mapInArrow(releasing(run), T.StructType([df.schema[c] for c in keep] + new.fields))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import stored
+from claimledger.llm.frames import releasing, stored
 from claimledger.llm.words import SPACED_FOLDED, Block, blocks, mix, window_hashes
 from claimledger.operators.graph import connected_components
 
@@ -119,7 +119,7 @@ def _profiles(docs: DataFrame, trees: int, shingle_words: int) -> DataFrame:
                 pa.ListArray.from_arrays(ends, pa.array(lower.view(np.int64).ravel())),
             ], ["doc_id", "n_shingles", "mark1", "mark2", "sketch1", "sketch2", "upper", "lower"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, mark1 long, mark2 long, sketch1 long, sketch2 long, "
+    return docs.mapInArrow(releasing(run), "doc_id long, n_shingles long, mark1 long, mark2 long, sketch1 long, sketch2 long, "
                                 "upper array<long>, lower array<long>")
 
 
@@ -203,7 +203,7 @@ def _candidates(sets: DataFrame, threshold: int) -> DataFrame:
             yield meet()
 
     rows = sets.select(F.inline(F.arrays_zip("upper", "lower")), "doc_id", "sketch1", "sketch2")
-    return rows.repartitionByRange("upper", "lower", "doc_id").sortWithinPartitions("upper", "lower").mapInArrow(run, _EDGES)
+    return rows.repartitionByRange("upper", "lower", "doc_id").sortWithinPartitions("upper", "lower").mapInArrow(releasing(run), _EDGES)
 
 
 def exact_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray | None, threshold: int) -> list[tuple[int, int]]:
@@ -329,4 +329,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` that stand for their group of near duplicates."""
     copies = near_duplicates(docs, id_col, text_col, shingle_words=shingle_words).filter(~F.col("kept"))
     copies = copies.select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col].cast("long") == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs[id_col].cast("long") == copies["_copy"], "left_anti")

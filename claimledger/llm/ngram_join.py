@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import stored
+from claimledger.llm.frames import releasing, stored
 from claimledger.llm.words import SPACED_FOLDED, Block, blocks, mix, window_hashes
 from claimledger.operators.graph import connected_components
 from claimledger.session import broadcast_if_small
@@ -43,7 +43,6 @@ WORDS = 3
 THRESHOLD = 90  # percent
 COUNTED = 0.3  # share of all shingles that is counted; the rarest are chosen among these
 PART_SHINGLES = 500_000
-BLOCK_BYTES = 500_000
 PROBE_COST = 0.01  # of a binary search against a step of the merge; sets how many lists count as long
 
 DENSE = 2_000  # numbers on the lists to merge, from which on sorting them beats the heap
@@ -72,7 +71,7 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(3), SPACED_FOLDED, BLOCK_BYTES):
+            for block in blocks(batch.column(3), SPACED_FOLDED):
                 marks, lowest, ends = [], [], [0]
                 for s in shingle_sets(block, words):
                     counted = int(np.searchsorted(s, _LIMIT))
@@ -87,7 +86,7 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
                     ["row", "doc_id", "text_key", "n_shingles", "n_counted", "mark1", "mark2", "lowest"])
 
     return docs.select("row", "doc_id", "text_key", "text").mapInArrow(
-        run, "row long, doc_id long, text_key long, n_shingles long, n_counted long, mark1 long, mark2 long, lowest array<long>")
+        releasing(run), "row long, doc_id long, text_key long, n_shingles long, n_counted long, mark1 long, mark2 long, lowest array<long>")
 
 
 def _shared(postings: DataFrame, sets: int) -> DataFrame:

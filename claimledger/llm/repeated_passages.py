@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import stored
+from claimledger.llm.frames import releasing, stored
 from claimledger.llm.words import SPACED, Block, blocks, window_hashes
 
 WINDOW = 50
@@ -68,7 +68,7 @@ def _phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
                 ids = batch.column(0).take(pa.array(rows + block.row))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(hashes)], ["doc_id", "phrase"])
 
-    return docs.mapInArrow(run, "doc_id long, phrase long")
+    return docs.mapInArrow(releasing(run), "doc_id long, phrase long")
 
 
 def locate(block: Block, recurring: np.ndarray, phrase: int) -> np.ndarray:
@@ -108,7 +108,7 @@ def _windows(suspects: DataFrame, window: int, phrase: int) -> DataFrame:
                 ids = batch.column(0).take(pa.array(pairs["f0"] + block.row))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.ascontiguousarray(pairs["f1"]))], ["doc_id", "window"])
 
-    return suspects.mapInArrow(run, "doc_id long, window long")
+    return suspects.mapInArrow(releasing(run), "doc_id long, window long")
 
 
 def _repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -140,7 +140,7 @@ def _cut(suspects: DataFrame, window: int) -> DataFrame:
                 ["doc_id", "text_key", "n_removed", "kept_text"],
             )
 
-    return suspects.mapInArrow(run, "doc_id long, text_key long, n_removed long, kept_text string")
+    return suspects.mapInArrow(releasing(run), "doc_id long, text_key long, n_removed long, kept_text string")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,

@@ -37,7 +37,7 @@ from claimledger.llm.words import mix
 
 SAMPLES = 2
 SHARPNESS = 1.0  # above 1, likely segmentations are preferred more strongly
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 ROWS_AT_ONCE = 250
 
 _CHUNK = re.compile(r" *[^ \n]+|\n| +")

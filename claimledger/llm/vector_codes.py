@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimledger.llm.frames import append_columns, stored
+from claimledger.llm.frames import append_columns, releasing, stored
 from claimledger.llm.vectors import finite_vectors, matrix
 
 PARTS = 4
@@ -157,7 +157,7 @@ def _moved(vectors: DataFrame, books: list[np.ndarray]) -> list[np.ndarray]:
             pa.array(part), pa.array(entry), pa.array(count[part, entry]),
             pa.ListArray.from_arrays(ends, pa.array(total[part, entry].ravel()))], ["part", "entry", "n", "sums"])
 
-    sums = vectors.select("vector").mapInArrow(run, "part long, entry long, n long, sums array<long>")
+    sums = vectors.select("vector").mapInArrow(releasing(run), "part long, entry long, n long, sums array<long>")
     sums = sums.groupBy("part", "entry").agg(F.sum("n").alias("n"), *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(width)])
     new = [book.copy() for book in books]
     for part, entry, n, *total in sums.collect():  # one row per codebook entry

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import append_columns, stored
+from claimledger.llm.frames import append_columns, releasing, stored
 from claimledger.llm.vectors import finite_vectors, matrix
 
 SCALE = 64
@@ -67,7 +67,7 @@ def _gram(vectors: DataFrame, n: int, total: list[int], turn: np.ndarray) -> np.
         i, j = np.triu_indices(size)
         yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(gram[i, j])], ["i", "j", "g"])
 
-    sums = vectors.select("vector").mapInArrow(run, "i long, j long, g double").groupBy("i", "j").agg(F.sum("g").alias("g"))
+    sums = vectors.select("vector").mapInArrow(releasing(run), "i long, j long, g double").groupBy("i", "j").agg(F.sum("g").alias("g"))
     gram = np.zeros((size, size))
     for i, j, g in sums.collect():  # one row per pair of dimensions
         gram[i, j] = gram[j, i] = g

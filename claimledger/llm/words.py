@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once.  One longer document forms a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _ODD = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -83,19 +83,22 @@ class Block(NamedTuple):
 
 
 class _Powers:
-    """Powers of an odd number and of its inverse, extended on demand."""
+    """Powers of an odd number and of its inverse; those for longer texts are not kept."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            for name, base in (("up", _ODD), ("down", _INVERSE)):
-                steps = np.full(size, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
-        return self.up, self.down
+        if len(self.up) >= n:
+            return self.up, self.down
+        powers = []
+        for base in (_ODD, _INVERSE):
+            steps = np.full(max(n, BLOCK_BYTES + 2), base, dtype=np.uint64)
+            steps[0] = 1
+            powers.append(np.cumprod(steps, dtype=np.uint64))
+        if n <= BLOCK_BYTES + 2:
+            self.up, self.down = powers
+        return powers[0], powers[1]
 
 
 _POWERS = _Powers()
