@@ -18,3 +18,10 @@ def test_patterns_match_in_any_number_of_parts(spark):
     expected = [("0+4", 2), ("L.*O", 2), ("^SAUDE", 1)]
     for at_once in (10_000, 2):
         assert sorted((r.needle, r.line_no) for r in pattern_matches(rows, needles, at_once).collect()) == expected
+
+
+def test_pattern_search_in_any_case(spark):
+    rows = spark.createDataFrame([(1, "Saude Azul", "000301"), (2, "PLANO SUL", None)], "line_no long, legal_name string, registration_id string")
+    needles = spark.createDataFrame([("azul$",), (r"^\d+1$",), ("plano",), (r"\D{9}",)], "needle string")
+    assert sorted((r.needle, r.line_no) for r in pattern_matches(rows, needles).collect()) == [
+        (r"\D{9}", 1), (r"\D{9}", 2), (r"^\d+1$", 1), ("azul$", 1), ("plano", 2)]
