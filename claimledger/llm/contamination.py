@@ -3,7 +3,9 @@
 Each task sorts the word positions of its documents by the words that follow
 them: a suffix array per block of text.  Every suffix of every benchmark item
 is then located by narrowing its range of the array word by word with binary
-searches, which yields all its occurrences at once.  A document word is *hit*
+searches, which yields all its occurrences at once.  From each occurrence on, a
+binary search in the suffix array of the benchmark finds the item that agrees
+with the document for longest.  A document word is *hit*
 when it lies in an occurrence of ``window`` consecutive item words; an item of
 fewer words counts as one window.
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.llm.frames import append_columns, stored, without
-from claimledger.llm.words import ALPHANUMERIC_FOLDED, Block, blocks, mix, word_hashes
+from claimledger.llm.words import ALPHANUMERIC_FOLDED, Block, Spans, blocks, mix, word_hashes
 
 WINDOW = 13
 PART_BYTES = 8_000_000
@@ -34,13 +36,18 @@ _FIELDS = (
 
 
 class TestSuffixes(NamedTuple):
-    """The distinct windows of a part of the benchmark and where they stand."""
+    """The distinct windows of a part of the benchmark, and its suffix array.
+
+    ``text`` holds the words of all items; a number that is no word ends each item.
+    """
 
     words: np.ndarray  # uint64[windows, WINDOW], zero beyond a window's length
     length: np.ndarray
-    place: np.ndarray  # first position of the window among all item words
+    place: np.ndarray  # first position of the window in ``text``
     owners: np.ndarray  # item numbers, window after window
     first_owner: np.ndarray  # where each window's items begin in ``owners``
+    text: np.ndarray
+    order: np.ndarray  # positions in ``text``, sorted by the words from there on
     item_of_word: np.ndarray
     item_start: np.ndarray
     item_ids: list
@@ -52,16 +59,18 @@ def benchmark_suffixes(items: list[tuple[int | None, str | None]], window: int)
     offsets = np.cumsum([0, *map(len, texts)], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     hashes, _, _, first = word_hashes(data, offsets, ALPHANUMERIC_FOLDED)
-    counts = np.diff(first)
-    item_of_word = np.repeat(np.arange(len(items)), counts)
-    place = np.arange(len(hashes))
-    left = first[1:][item_of_word] - place  # words from here to the item's end
-    whole = (left >= window) | (place == first[:-1][item_of_word])
+    number = np.arange(len(items))
+    text = np.insert(hashes, first[1:], number.astype(np.uint64))
+    start, end = first[:-1] + number, first[1:] + number
+    item_of_word = np.repeat(number, end - start + 1)
+    place = np.arange(len(text))
+    left = end[item_of_word] - place  # words from here to the item's end
+    whole = (left >= window) | (left > 0) & (place == start[item_of_word])
     place, length = place[whole], np.minimum(left[whole], window)
     words = np.zeros((len(place), window), dtype=np.uint64)
     for j in range(window):
         inside = length > j
-        words[inside, j] = hashes[place[inside] + j]
+        words[inside, j] = text[place[inside] + j]
     key = length.astype(np.uint64)
     for j in range(window):
         key = mix(key ^ words[:, j])
@@ -69,7 +78,7 @@ def benchmark_suffixes(items: list[tuple[int | None, str | None]], window: int)
     owners = np.unique(np.stack([group, item_of_word[place]], axis=1), axis=0) if len(place) else np.zeros((0, 2), int)
     return TestSuffixes(
         words[kept], length[kept], place[kept], owners[:, 1], np.searchsorted(owners[:, 0], np.arange(len(kept) + 1)),
-        item_of_word, first[:-1], [i for i, _ in items],
+        text, suffix_array(text, int((end - start).max(initial=0)) + 1), item_of_word, start, [i for i, _ in items],
     )
 
 
@@ -132,11 +141,43 @@ def occurrences(block: Block, tests: TestSuffixes, window: int) -> tuple[np.ndar
     return at[inside], which[inside]
 
 
+def longest_matches(block: Block, at: np.ndarray, tests: TestSuffixes, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Place in the benchmark, and length, of the longest match from each position of the block on.
+
+    The suffixes that agree with a document for longest are next to where it
+    would stand in the sorted suffixes.  ``spans`` hashes the benchmark's words.
+    """
+    here = Spans(block.hashes)
+    end = block.first[np.searchsorted(block.first, at, side="right")]
+    item_end = np.append(tests.item_start[1:], len(tests.text)) - 1
+
+    def common(place: np.ndarray) -> np.ndarray:
+        low = np.zeros(len(at), dtype=np.int64)
+        high = np.minimum(end - at, item_end[tests.item_of_word[place]] - place)
+        while (low < high).any():
+            mid = (low + high + 1) >> 1
+            same = here(at, mid) == spans(place, mid)
+            low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
+        return low
+
+    low, high = np.zeros(len(at), dtype=np.int64), np.full(len(at), len(tests.order))
+    while (open_ := low < high).any():
+        mid = (low + high) >> 1
+        place = tests.order[np.minimum(mid, len(tests.order) - 1)]
+        same = common(place)
+        next_word = block.hashes[np.minimum(at + same, len(block.hashes) - 1)]
+        before = (at + same < end) & (tests.text[place + same] < next_word)
+        low, high = np.where(open_ & before, mid + 1, low), np.where(open_ & ~before, mid, high)
+    left, right = (tests.order[np.clip(i, 0, len(tests.order) - 1)] for i in (low - 1, low))
+    n_left, n_right = common(left), common(right)
+    return np.where(n_left >= n_right, left, right), np.maximum(n_left, n_right)
+
+
 def _lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
 
 
-def _search(block: Block, tests: TestSuffixes, window: int) -> list[pa.Array]:
+def _search(block: Block, tests: TestSuffixes, spans: Spans, window: int) -> list[pa.Array]:
     at, which = occurrences(block, tests, window)
     n, rows = len(block.hashes), block.rows
     doc = np.searchsorted(block.first, at, side="right") - 1
@@ -158,17 +199,18 @@ def _search(block: Block, tests: TestSuffixes, window: int) -> list[pa.Array]:
     at, which, doc = at[turn], which[turn], doc[turn]
     only = np.concatenate(([True], at[1:] != at[:-1])) if len(at) else np.zeros(0, dtype=bool)
     at, which, doc = at[only], which[only], doc[only]
-    place = tests.place[which]
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (at[1:] != at[:-1] + 1) | (place[1:] != place[:-1] + 1) | (doc[1:] != doc[:-1])
-    head = np.flatnonzero(new)
-    last = np.append(head[1:], len(at))[:len(head)] - 1
-    item = tests.item_of_word[place[head]] if len(head) else head
+    place, length = tests.place[which], tests.length[which]
+    long = np.flatnonzero(length == window)
+    if len(long):
+        place[long], length[long] = longest_matches(block, at[long], tests, spans)
+    reach = np.maximum.accumulate(at + length)
+    head = np.flatnonzero(np.diff(reach, prepend=0) > 0)  # the others lie within an earlier match
+    item = tests.item_of_word[place[head]]
     passages = pa.StructArray.from_arrays([
         pa.array(at[head] - block.first[doc[head]], pa.int32()),
         pa.array([tests.item_ids[i] for i in item], pa.int64()),
         pa.array(place[head] - tests.item_start[item], pa.int32()),
-        pa.array(at[last] + tests.length[which[last]] - at[head], pa.int32()),
+        pa.array(length[head], pa.int32()),
     ], ["doc_word", "item_id", "item_word", "n_words"])
     runs = pa.StructArray.from_arrays(
         [pa.array(begins - block.first[run_doc], pa.int32()), pa.array(stops - begins, pa.int32())], ["first", "n_words"]
@@ -191,9 +233,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
       characters beyond ASCII, A-Z in lower case);
     * ``n_hit``: words inside any occurrence of a window;
     * ``item_ids``: the items with an occurring window, ascending and distinct;
-    * ``passages``: verbatim matches, each as long as it runs, with their first
-      word in the document and in the item (of the first item, where several
-      share the passage).
+    * ``passages``: verbatim matches, each with the item that agrees for longest,
+      and their first word in the document and in that item.  Matches within
+      a longer one are left out.
 
     Null and empty texts have no words and no hits; null and empty items match
     nothing; an item without an id counts for the hits but is not listed.
@@ -207,11 +249,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     lists = ["hit_runs", "item_ids", "passages"]
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("id", "t"), F.lit(parts)) == part).collect()
-        suffixes = benchmark_suffixes([(r.id, r.t) for r in rows], window)
+        suffixes = benchmark_suffixes(sorted(((r.id, r.t) for r in rows), key=str), window)
         tests = docs.sparkSession.sparkContext.broadcast(tuple(suffixes))  # workers may not have this package
 
         def compute(batch: pa.RecordBatch, tests=tests) -> list[pa.Array]:
-            made = [_search(b, TestSuffixes(*tests.value), window) for b in blocks(batch.column(text_col), ALPHANUMERIC_FOLDED)]
+            suffixes = TestSuffixes(*tests.value)
+            spans = Spans(suffixes.text)
+            made = [_search(b, suffixes, spans, window) for b in blocks(batch.column(text_col), ALPHANUMERIC_FOLDED)]
             return [pa.concat_arrays(a) for a in zip(*made)]
 
         if part:  # earlier parts' lists wait beside the text while the next part is searched

@@ -7,9 +7,10 @@ by a window that also stands in a document with a smaller id is removed.
    it with the smallest hash.  Equal windows choose equal phrases, so a phrase
    that only one document chose cannot be part of a repeated window.  About one
    phrase in eighteen words is exchanged, combined before the shuffle.
-2. *Locate.*  The documents that hold recurring phrases are split into blocks.
-   A block's phrases are compiled into an Aho-Corasick automaton over its
-   words, and its documents are streamed through it.  An automaton holds only
+2. *Locate.*  Each document keeps one place of every recurring phrase that it
+   chose.  Documents are split into blocks; the phrases at these places are
+   compiled into an Aho-Corasick automaton, and the block's documents are
+   streamed through it to find all their other places.  An automaton holds only
    the phrases of its own block, so its size is bounded however many phrases
    recur in the corpus, and each text passes one automaton.
 3. *Decide.*  The windows around the occurrences are hashed, and the smallest
@@ -40,12 +41,12 @@ def _places(block: Block, size: int) -> np.ndarray:
     return np.arange(len(ends)) + size <= ends
 
 
-def chosen_phrases(block: Block, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, phrase hash): the smallest phrase hash of every window."""
+def chosen_phrases(block: Block, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, phrase hash), with the first such word of the row: the smallest phrase hash of every window."""
     inside = np.flatnonzero(_places(block, window))
     if not len(inside):
-        return inside, inside.astype(np.int64)
-    least = window_hashes(block.hashes, phrase)
+        return inside, inside.astype(np.int64), inside
+    phrases = least = window_hashes(block.hashes, phrase)
     span, reach = window - phrase + 1, 1
     while reach * 2 <= span:
         least = np.minimum(least[:-reach], least[reach:])
@@ -56,30 +57,31 @@ def chosen_phrases(block: Block, window: int, phrase: int) -> tuple[np.ndarray,
     value = least[inside]
     new = np.ones(len(inside), dtype=bool)
     new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
-    pairs = np.unique(np.rec.fromarrays([row[new], value[new].view(np.int64)]))
-    return pairs["f0"], pairs["f1"]
+    row, value, inside = row[new], value[new], inside[new]
+    _, kept = np.unique(np.rec.fromarrays([row, value]), return_index=True)
+    row, value, inside = row[kept], value[kept], inside[kept]
+    near = phrases[inside[:, None] + np.arange(span)] == value[:, None]
+    return row, value.view(np.int64), inside + near.argmax(axis=1) - block.first[row]
 
 
 def _phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1), SPACED):
-                rows, hashes = chosen_phrases(block, window, phrase)
+                rows, hashes, places = chosen_phrases(block, window, phrase)
                 ids = batch.column(0).take(pa.array(rows + block.row))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes)], ["doc_id", "phrase"])
+                keys = batch.column(2).take(pa.array(rows + block.row))
+                yield pa.RecordBatch.from_arrays([ids, keys, pa.array(hashes), pa.array(places, pa.int64())],
+                                                 ["doc_id", "text_key", "phrase", "place"])
 
-    return docs.mapInArrow(releasing(run), "doc_id long, phrase long")
+    return docs.mapInArrow(releasing(run), "doc_id long, text_key long, phrase long, place long")
 
 
-def locate(block: Block, recurring: np.ndarray, phrase: int) -> np.ndarray:
-    """First words of every occurrence of the recurring phrases in the block's documents."""
-    hashes = window_hashes(block.hashes, phrase).view(np.int64)
-    found = np.flatnonzero(np.isin(hashes, recurring) & _places(block, phrase)[:len(hashes)])
-    if not len(found):
-        return found
+def locate(block: Block, known: np.ndarray, phrase: int) -> np.ndarray:
+    """First words of every occurrence, in the block's documents, of the phrases at the ``known`` words."""
     codes = np.unique(block.hashes, return_inverse=True)[1].tolist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for at in found[np.unique(hashes[found], return_index=True)[1]].tolist():
+    for at in known.tolist():
         automaton.add_word(tuple(codes[at:at + phrase]), 1)
     automaton.make_automaton()
     places = []
@@ -95,8 +97,9 @@ def _windows(suspects: DataFrame, window: int, phrase: int) -> DataFrame:
         for batch in batches:
             lists = batch.column(2)
             for block in blocks(batch.column(1), SPACED):
-                recurring = np.unique(lists.slice(block.row, block.rows).flatten().to_numpy(zero_copy_only=False))
-                at = locate(block, recurring, phrase)
+                known = lists.slice(block.row, block.rows)
+                first = np.repeat(block.first[:-1], known.value_lengths().to_numpy(zero_copy_only=False))
+                at = locate(block, first + known.flatten().to_numpy(zero_copy_only=False), phrase)
                 n = len(block.hashes)
                 depth = np.zeros(n + 1, dtype=np.int64)
                 np.add.at(depth, np.maximum(at - (window - phrase), 0), 1)
@@ -154,12 +157,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an id, null texts and texts shorter than a window stay as they are.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs = docs.filter("doc_id is not null")
-    phrases = _phrases(docs, window, phrase)
-    recurring = phrases.join(_repeats(phrases, "phrase"), "phrase").groupBy("doc_id").agg(
-        F.collect_set("phrase").alias("phrases"))
-    suspects = stored(docs.join(recurring, "doc_id").select("doc_id", "text", "phrases"), "recurring-phrases")
-    windows = _windows(suspects, window, phrase)
+    docs = docs.filter("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    phrases = stored(_phrases(docs, window, phrase), "phrases")
+    recurring = phrases.join(_repeats(phrases, "phrase"), "phrase").groupBy("doc_id", "text_key").agg(
+        F.collect_set("place").alias("places"))
+    suspects = stored(docs.join(recurring, ["doc_id", "text_key"]).select("doc_id", "text", "places"), "recurring-phrases")
+    windows = stored(_windows(suspects, window, phrase), "windows")
     repeated = windows.join(_repeats(windows, "window"), "window").filter("owner < doc_id")
     repeated = repeated.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     return _cut(suspects.join(repeated, "doc_id").select("doc_id", "text", "windows", F.xxhash64("text")), window)
@@ -176,5 +179,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = (docs[id_col].cast("long") == cut["_id"]) & (F.xxhash64(docs[text_col]) == cut["_key"])
     return docs.join(cut, same, "left").select(
         *[docs[c] for c in rest], F.coalesce(cut["kept_text"], docs[text_col]).alias(text_col),
-        F.coalesce("_n", F.lit(0)).alias("n_removed"),
+        F.coalesce(cut["_n"], F.lit(0)).alias("n_removed"),
     )

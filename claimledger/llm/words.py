@@ -147,6 +147,18 @@ def blocks(column: pa.Array, kind: WordClass, block_bytes: int = BLOCK_BYTES) ->
         row = stop
 
 
+class Spans:
+    """Hashes of any consecutive words, comparable between texts."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        up, self.down = _POWERS.upto(len(hashes) + 1)
+        self.sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * up[:len(hashes)], out=self.sums[1:])
+
+    def __call__(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (self.sums[start + size] - self.sums[start]) * self.down[start]
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each ``size`` consecutive words; windows may run over text ends."""
     n = len(hashes)

@@ -140,6 +140,67 @@ def test_longest_match_is_located(spark):
     assert [tuple(p) for p in rows[0].passages] == [(1, 9, 5, 40)]
 
 
+def test_longest_match_among_items_that_begin_alike(spark):
+    words = [f"w{i}" for i in range(60)]
+    items = [(1, " ".join(words[:20] + ["other"] * 20)), (2, " ".join(words)), (3, " ".join(words[:30])), (4, None), (5, "")]
+    texts = [(1, " ".join(words)), (2, " ".join(words[:50])), (3, " ".join(words[:19] + words[:14]))]
+    found = contamination.find_passages(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    passages = {r.doc_id: [tuple(p) for p in r.passages] for r in found.collect()}
+    assert passages[1] == [(0, 2, 0, 60)]
+    assert passages[2] == [(0, 2, 0, 50)]
+    assert [(at, word, n) for at, _, word, n in passages[3]] == [(0, 0, 19), (19, 0, 14)]
+
+
+def longest_runs(text, items, size=13):
+    """Maximal runs of ``size`` or more words that the text shares with an item, by trying every place."""
+    words = ALPHANUMERIC.findall((text or "").translate(LOWER))
+    others = [ALPHANUMERIC.findall((t or "").translate(LOWER)) for _, t in items]
+    runs, reach = [], 0
+    for i in range(len(words)):
+        best = 0
+        for other in others:
+            for j in range(len(other)):
+                n = 0
+                while i + n < len(words) and j + n < len(other) and words[i + n] == other[j + n]:
+                    n += 1
+                best = max(best, n)
+        if best >= size and i + best > reach:
+            runs.append((i, best))
+            reach = i + best
+    return runs
+
+
+def test_longest_matches_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    draw = lambda n: " ".join(rng.choice(["a", "b"], n, p=[0.9, 0.1]))
+    items = [(i, draw(40)) for i in range(6)]
+    texts = [(i, draw(int(rng.integers(0, 90)))) for i in range(25)]
+    found = contamination.find_passages(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    of_item = dict(items)
+    for row in found.collect():
+        assert [(p.doc_word, p.n_words) for p in row.passages] == longest_runs(row.text, items)
+        for p in row.passages:
+            there = of_item[p.item_id].split()[p.item_word:p.item_word + p.n_words]
+            assert there == row.text.split()[p.doc_word:p.doc_word + p.n_words]
+
+
+def test_automaton_finds_all_places_of_a_phrase_known_from_one():
+    column = pa.array(["a b c x a b c", "y a b c", None, "a b"])
+    block = next(blocks(column, SPACED_FOLDED))
+    assert sorted(repeated_passages.locate(block, np.array([4]), 3).tolist()) == [0, 4, 8]
+
+
+def test_repeats_in_tables_with_clashing_names(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, "x", 1, 2), (2, passage + " end", "y", 3, 4), (2, "other", "z", 5, 6)],
+                                 "doc_id long, text string, place string, _n int, phrases int")
+    cut = repeated_passages.remove_repeats(docs).collect()
+    assert {(r.doc_id, r.place, r["_n"], r.text, r.n_removed) for r in cut} == {
+        (1, "x", 1, passage, 0), (2, "y", 3, "end", 60), (2, "z", 5, "other", 0)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = none.select(F.col("doc_id").alias("item_id"), "text")
