@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimledger.session import work_dir
@@ -68,3 +69,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(work_dir(spark, "llm"), f"{name}-{uuid.uuid4().hex[:8]}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, name: str, max_rows: int = 200_000) -> DataFrame:
+    """``df`` stored, and sent to every task that joins it if it has at most ``max_rows`` rows.
+
+    The other side then stays where it is, however many of its rows share a key.
+    """
+    df = stored(df, name)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

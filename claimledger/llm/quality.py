@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import stored, without
+from claimledger.llm.frames import small_side, stored, without
 
 SYMBOLS = "[#*$%&|<>]+"
 MIN_WORDS = 50
@@ -173,21 +173,28 @@ def outlier_distances(vectors: DataFrame) -> DataFrame:
     names = list(STATISTICS)
     limit = _chi2_quantile(CHOSEN_SHARE, len(names))
     scale = CHOSEN_SHARE / _chi2(limit, len(names) + 2)  # makes the estimate right for normal data
-    middle = vectors.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 10_000).alias(f"m_{a}") for a in names])
+    middle = small_side(
+        vectors.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 10_000).alias(f"m_{a}") for a in names]), "middles")
     away = vectors.join(middle, "group").groupBy("group").agg(*[F.first(f"m_{a}").alias(f"m_{a}") for a in names], *[
         F.percentile_approx(F.abs(F.col(a) - F.col(f"m_{a}")), 0.5, 10_000).alias(f"d_{a}") for a in names])
     start = away.select("group", *[f"m_{a}" for a in names], *[
         (F.pow(F.col(f"d_{a}") * 1.4826, 2) + STATISTICS[a] ** 2 if a == b else F.lit(0.0)).alias(f"c_{a}_{b}")
         for i, a in enumerate(names) for b in names[:i + 1]])
-    estimate, spread = stored(_factors(start, names), "estimates"), math.inf
+    estimate = small_side(_factors(start, names).withColumn("spread", F.lit(math.inf)), "estimates")
     while True:
         measured = vectors.join(estimate, "group").select("group", "lang_key", *names, _distance(names).alias("distance"))
-        nearest = measured.groupBy("group").agg(F.percentile_approx("distance", CHOSEN_SHARE, 10_000).alias("limit"))
+        nearest = small_side(measured.groupBy("group").agg(
+            F.percentile_approx("distance", CHOSEN_SHARE, 10_000).alias("limit")), "limits")
         following = _estimate(measured.join(nearest, "group").filter("distance <= limit"), names, scale)
-        now = following.agg(F.sum("spread")).first()[0] or 0.0
-        if now >= spread - 1e-3:
+        # Each group goes on until its own spread stops falling.
+        both = estimate.select("group", F.struct("*").alias("old")).join(
+            following.select("group", F.struct("*").alias("new")), "group", "left")
+        falls = F.coalesce(F.col("new.spread") < F.col("old.spread") - 1e-3, F.lit(False))
+        chosen = both.select(falls.alias("falls"), F.when(falls, F.col("new")).otherwise(F.col("old")).alias("chosen"))
+        estimate = small_side(chosen.select("falls", "chosen.*"), "estimates")
+        if estimate.filter("falls").isEmpty():
             return vectors.join(estimate, "group", "left").select(*vectors.columns, _distance(names).alias("distance"))
-        estimate, spread = following, now
+        estimate = estimate.drop("falls")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
