@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import append_columns, releasing, stored
+from claimledger.llm.frames import append_columns, releasing, stored, without
 from claimledger.llm.words import ALPHANUMERIC_FOLDED, blocks, word_hashes
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -230,19 +230,23 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Null and empty texts stay as they are; repeated rows are all kept and cleaned alike.
     """
     terms = find_private(docs, id_col, text_col).filter("terms is not null").dropDuplicates(["doc_id", "text_key"])
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("terms").alias("_terms"))
+    terms = terms.select("doc_id", "text_key", "terms")
+    others = F.struct(*[docs[c] for c in without(docs, [text_col])])  # boxed, so that no name can clash
+    boxed = docs.select(others.alias("others"), docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
 
     def mark(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([bool(private_spans(t.as_py())) for t in batch.column(text_col)], pa.bool_())]
+        return [pa.array([bool(private_spans(t.as_py())) for t in batch.column("text")], pa.bool_())]
 
-    marked = append_columns(docs, mark, "_private boolean")
+    marked = append_columns(boxed, mark, "private boolean")
     # Only texts with personal data are shuffled to meet their revealing words.
-    private = marked.filter("_private")
-    same = private[id_col].cast("long").eqNullSafe(terms["_id"]) & (F.xxhash64(private[text_col]) == terms["_key"])
+    private = marked.filter("private")
+    same = private["id"].eqNullSafe(terms["doc_id"]) & (F.xxhash64(private["text"]) == terms["text_key"])
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series([_sanitised(t, private_spans(t), [] if w is None else w) for t, w in zip(texts, words)], dtype=object)
 
-    cleaned = private.join(terms, same, "left").withColumn(text_col, clean(text_col, "_terms"))
-    return marked.filter("not _private").select(docs.columns).unionByName(cleaned.select(docs.columns))
+    cleaned = private.join(terms, same, "left").select("others", clean("text", "terms").alias("text"))
+    everything = marked.filter("not private").select("others", "text").unionByName(cleaned)
+    return everything.select(*[F.col("text").alias(c) if c.lower() == text_col.lower() else F.col("others")[c].alias(c)
+                               for c in docs.columns])

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from claimledger.llm import chat, disclosure, language, licenses, link_trust, quality, segmentation
+from claimledger.llm import chat, disclosure, language, licenses, link_trust, near_duplicates, quality, segmentation
 
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
@@ -261,3 +261,34 @@ def test_fractions_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "½ ² 7"), (2, "the ½ river"), (3, None)], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit(seen)).collect()}
     assert found == {1: "und", 2: "en", 3: "und"}
+
+
+def test_columns_named_like_intermediate_results_survive(spark):
+    # The addresses are made up for this test.
+    rows = [(1, "write to someone@example.org today", "a", 1, True, 5), (2, "nothing to hide", "b", 2, False, 6),
+            (3, None, "c", 3, None, 7), (3, "someone@example.org", "d", 4, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, terms string, others int, private boolean, _copy int")
+    clean = disclosure.sanitise(docs)
+    assert clean.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in clean.collect()) == [r[2:] for r in rows]
+    assert not any("@" in (r.text or "") for r in clean.collect())
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and kept.count() == 4
+
+
+def test_every_group_is_estimated_until_its_own_spread_settles(spark):
+    rng = np.random.default_rng(3)
+    names = list(quality.STATISTICS)
+
+    def vectors(group, n, far):
+        values = rng.normal(size=(n, len(names)))
+        values[:far] += 6
+        return [(group, group, *map(float, v)) for v in values]
+
+    rows = vectors(1, 400, 0) + vectors(2, 400, 80)
+    fields = "group long, lang_key long, " + ", ".join(f"{n} double" for n in names)
+    found = quality.outlier_distances(spark.createDataFrame(rows, fields)).collect()
+    far = [r.distance for r in found if r.group == 2 and all(r[n] > 3 for n in names)]
+    near = sorted(r.distance for r in found if r.group == 2 and not all(r[n] > 3 for n in names))
+    assert len(far) >= 75 and min(far) > near[int(len(near) * 0.98)]
+    assert 2 < near[len(near) // 2] < 6  # the median of chi-squared with four degrees of freedom is 3.4
