@@ -27,7 +27,7 @@ from claimledger.functions.cleaning import (
     parse_event_date,
 )
 from claimledger.operators.identity import attach_identity
-from claimledger.plans import analytics, consolidate, deliveries, history, lookup, quality, registry, stage_two, warehouse
+from claimledger.plans import analytics, consolidate, deliveries, history, lookup, quality, registry, revisions, stage_two, warehouse
 from claimledger.session import stored_table
 from claimledger.sources import archives, ledger, listings, published
 from claimledger.sources.records import split_records
@@ -242,6 +242,45 @@ def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.backfill_facts(w.table("published_archives"), w.dim, w.out_dir("backfill_facts"))
 
 
+# ------------------------------------------------------------------- revisions
+
+
+def correct_misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the expense table with amounts read by their own notation; returns the totals that change."""
+    w = Workflow(spark, data_dir)
+    corrected = revisions.corrected_expenses(w.claim_rows)
+    return revisions.correct_misread_amounts(
+        stored_table(corrected, os.path.join(w.out_dir("correct_misread_amounts"), "expenses"), ("year", "quarter")))
+
+
+def revise_published_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add late expenses to the quarters published earlier, and publish those that gained any anew."""
+    w = Workflow(spark, data_dir)
+    out = w.out_dir("revise_published_quarters")
+    facts = deliveries.backfill_facts(w.table("published_archives"), w.dim, out)
+    late = stored_table(revisions.late_expenses(w.claims, w.dim), os.path.join(out, "late_expenses"))
+    revised = stored_table(revisions.revise_published_quarters(facts, late), os.path.join(out, "revised_totals"))
+    revisions.publish_revised(deliveries.classified_records(spark, out), late, revised, out)
+    return revised
+
+
+def project_late_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What recent quarters will total once late rows have arrived, per insurer."""
+    w = Workflow(spark, data_dir)
+    sums = stored_table(revisions.late_sums(w.claims), os.path.join(w.out_dir("project_late_expenses"), "late_sums"))
+    return revisions.project_late_expenses(sums)
+
+
+def retry_rejected_expenses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load expenses once rejected for an unknown insurer that a registry snapshot names by now.
+
+    ``state_dir`` holds the fact table and the quarantine between runs.
+    """
+    w = Workflow(spark, data_dir)
+    return revisions.retry_rejected_expenses(
+        revisions.first_load(w.claims, w.dim), registry_history(spark, data_dir), state_dir or w.out_dir("retry_rejected_expenses"))
+
+
 # ------------------------------------------------------------ registry history
 
 
@@ -516,6 +555,19 @@ def account_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.account_hierarchy_totals(Workflow(spark, data_dir).claims)
 
 
+def account_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses per quarter at every level of the chart of accounts."""
+    w = Workflow(spark, data_dir)
+    sums = analytics.sums_with_parents(w.claim_rows, F.min("description").alias("description"))
+    return analytics.account_drilldown(stored_table(sums, os.path.join(w.out_dir("account_drilldown"), "sums")))
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insurers, leader's share and Herfindahl index per modality and quarter."""
+    w = Workflow(spark, data_dir)
+    return analytics.market_concentration(w.fact, w.dim)
+
+
 def above_market_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurers whose quarterly total beat the mean quarterly total at least twice."""
     w = Workflow(spark, data_dir)

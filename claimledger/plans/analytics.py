@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimledger.functions.cleaning import div_half_up
+from claimledger.functions.cleaning import UNKNOWN_MODALITY, div_half_up
 from claimledger.session import broadcast_if_small
 
 SUM_TYPE = "decimal(28,2)"
@@ -213,29 +213,89 @@ def quarter_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def account_hierarchy_totals(claims: DataFrame) -> DataFrame:
-    """Claim totals per tax ID and quarter that count each tree of accounts once, by its leaves.
+def sums_with_parents(claims: DataFrame, *more: F.Column) -> DataFrame:
+    """Dated claims summed per file, registration, day, account and tax ID, with ``parent``.
 
     Within a file, registration and day, an account is a parent if another one
     starts with it.  In sorted order such an account is followed by one that
-    starts with it, so neighbours are compared instead of pairs.  Rows of parents
-    are excluded and summed apart; rows without account or registration are leaves.
+    starts with it, so neighbours are compared instead of pairs.  Sums without
+    account or registration are no parents.  ``more`` are further aggregates.
     """
     day = ["archive", "member", "registration", "event_date"]
     sums = claims.filter(F.col("event_date").isNotNull()).groupBy(
         *day, "account", F.translate("cnpj", "./-", "").alias("cnpj")
-    ).agg(F.sum("amount").alias("amount"), F.count("*").alias("n"))
+    ).agg(F.sum("amount").alias("amount"), F.count("*").alias("n"), *more)
     nobody = F.col("account").isNull() | F.col("registration").isNull()
     following = F.lead("account").over(Window.partitionBy(*day).orderBy("account"))
     below = (following != F.col("account")) & following.startswith(F.col("account"))
     marked = sums.filter(~nobody).withColumn("below", F.coalesce(below, F.lit(False)))
     # An account may have rows under several tax IDs; the last one sees the next account.
     marked = marked.withColumn("parent", F.max("below").over(Window.partitionBy(*day, "account"))).drop("below")
-    both = marked.unionByName(sums.filter(nobody).withColumn("parent", F.lit(False)))
+    return marked.unionByName(sums.filter(nobody).withColumn("parent", F.lit(False)))
 
+
+def account_hierarchy_totals(claims: DataFrame) -> DataFrame:
+    """Claim totals per tax ID and quarter that count each tree of accounts once, by its leaves.
+
+    Rows of parent accounts are excluded and summed apart (see ``sums_with_parents``).
+    """
     def over(parent: bool, value: str, as_type: str) -> F.Column:
         return F.sum(F.when(F.col("parent") == parent, F.col(value)).otherwise(F.lit(0))).cast(as_type)
 
-    return both.groupBy("cnpj", F.year("event_date").alias("year"), F.quarter("event_date").alias("quarter")).agg(
+    return sums_with_parents(claims).groupBy("cnpj", F.year("event_date").alias("year"), F.quarter("event_date").alias("quarter")).agg(
         over(False, "amount", "decimal(28,2)").alias("total_amount"), over(False, "n", "long").alias("leaf_rows"),
         over(True, "amount", "decimal(28,2)").alias("excluded_amount"), over(True, "n", "long").alias("excluded_rows"))
+
+
+def account_drilldown(sums: DataFrame) -> DataFrame:
+    """Expenses per quarter at every level of the chart of accounts, without counting anything twice.
+
+    ``sums`` are stored ``sums_with_parents`` with a ``description``.  All their
+    accounts form the chart; an account lies under the longest other one that it
+    starts with.  Each leaf sum counts for every account of the chart that its own
+    account starts with.  These are found by looking up its prefixes, not by
+    comparing accounts with each other.  Sums without account have a row per quarter.
+    """
+    def prefixes(account: str, longest: F.Column) -> F.Column:
+        return F.explode(F.transform(F.sequence(F.lit(0), longest), lambda n: F.substring(account, F.lit(1), n)))
+
+    chart = sums.filter(F.col("account").isNotNull()).groupBy("account").agg(F.min("description").alias("description"))
+    chart = broadcast_if_small(chart)
+    names = chart.select(F.col("account").alias("prefix"))
+    above = chart.filter(F.length("account") > 0).select("account", prefixes("account", F.length("account") - 1).alias("prefix"))
+    above = above.join(names, "prefix").groupBy("account").agg(F.max_by("prefix", F.length("prefix")).alias("parent_account"))
+
+    leaves = sums.filter(~F.col("parent")).groupBy(
+        "account", F.year("event_date").alias("year"), F.quarter("event_date").alias("quarter")
+    ).agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    covered = leaves.filter(F.col("account").isNotNull()).select(
+        "year", "quarter", "amount", "n", prefixes("account", F.length("account")).alias("prefix")).join(names, "prefix")
+    totals = covered.groupBy(F.col("prefix").alias("account"), "year", "quarter").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    placed = totals.join(chart, "account").join(above, "account", "left")
+    rows = placed.unionByName(leaves.filter(F.col("account").isNull()), allowMissingColumns=True)
+    return rows.select(
+        "account", "year", "quarter", "parent_account", "description",
+        F.col("amount").cast(SUM_TYPE).alias("total_amount"), F.col("n").cast("long").alias("leaf_rows"))
+
+
+def market_concentration(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """How concentrated each modality is per quarter: insurers, the leader's share and the Herfindahl index.
+
+    Shares are percentages of the market's total; the index is the sum of their
+    squares (10,000 for a single insurer).  Insurers whose expenses don't add up to
+    more than zero have no share.  A missing modality counts as ``Desconhecida``.
+    """
+    modality = F.coalesce(F.nullif("modality", F.lit("")), F.lit(UNKNOWN_MODALITY))
+    per = fact.groupBy("year", "quarter", "cnpj").agg(F.sum("amount").cast(SUM_TYPE).alias("amount")).filter(F.col("amount") > 0)
+    per = per.join(_dim(dim, "modality"), "cnpj").withColumn("modality", modality)
+    markets = per.groupBy("year", "quarter", "modality").agg(
+        F.count("*").alias("insurer_count"),
+        F.sum("amount").cast(SUM_TYPE).alias("total_amount"),
+        F.min_by(F.struct("cnpj", "amount"), F.struct(-F.col("amount"), "cnpj")).alias("leader"),
+        F.sum(F.pow(F.col("amount").cast("double"), F.lit(2.0))).alias("squares"),
+    )
+    total = F.col("total_amount").cast("double")
+    return markets.select(
+        "year", "quarter", "modality", "insurer_count", "total_amount", F.col("leader.cnpj").alias("leader_cnpj"),
+        (F.col("leader.amount").cast("double") / total * 100).alias("leader_share"),
+        (F.col("squares") / F.pow(total, F.lit(2.0)) * 10000).alias("hhi"))

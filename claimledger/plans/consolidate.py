@@ -65,8 +65,8 @@ def claim_rows(lines: DataFrame, registry: DataFrame, profile: DataFrame | None
                parsed: DataFrame | None = None) -> DataFrame:
     """Claim rows with every expense column plus lookup details.
 
-    Extra columns: ``probe`` (which registry probe hit, or null), ``cnpj_raw``
-    and ``legal_name_raw`` (as the ledger supplied them).  ``parsed`` reuses
+    Extra columns: ``probe`` (which registry probe hit, or null), ``cnpj_raw``,
+    ``legal_name_raw``, ``amount_raw`` and ``description`` (as the ledger supplied them).  ``parsed`` reuses
     an existing ``data_rows`` result instead of parsing ``lines`` again.
     """
     prof = profile if profile is not None else (profile_files(lines) if parsed is None else None)
@@ -103,6 +103,8 @@ def claim_rows(lines: DataFrame, registry: DataFrame, profile: DataFrame | None
         "probe",
         "cnpj_raw",
         "legal_name_raw",
+        "amount_raw",
+        "description",
     )
 
 

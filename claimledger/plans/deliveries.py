@@ -48,7 +48,8 @@ def classify_published(records: DataFrame, dim: DataFrame) -> DataFrame:
         return F.when(F.col(c).rlike(r"^[0-9]+(\.0+)?$"), F.split(c, r"\.")[0].try_cast("int"))
 
     rows = records.select(
-        "path", "member", "record_no", strip_id_punctuation(F.nullif("cnpj", F.lit(""))).alias("cnpj"),
+        "path", "member", "record_no", F.col("cnpj").alias("published_cnpj"), "legal_name",
+        strip_id_punctuation(F.nullif("cnpj", F.lit(""))).alias("cnpj"),
         whole("quarter").alias("quarter"), whole("year").alias("year"),
         money_or_zero(amount_auto(F.col("amount"))).cast("decimal(18,2)").alias("amount"))
     known = broadcast_if_small(dim.select(F.col("cnpj").alias("known")).filter(F.col("known").isNotNull()).distinct())
@@ -56,7 +57,12 @@ def classify_published(records: DataFrame, dim: DataFrame) -> DataFrame:
     dated = F.coalesce(F.col("quarter").between(1, 4) & F.col("year").between(1, 9999), F.lit(False))
     reason = F.when(~dated, F.lit("no quarter or year")).when(F.col("cnpj").isNotNull() & F.col("known").isNull(), F.lit("unknown cnpj"))
     first_day = F.when(dated, F.make_date("year", F.col("quarter") * 3 - 2, F.lit(1)))
-    return rows.withColumn("event_date", first_day).select(*FACT_COLUMNS, reason.alias("reason"))
+    return rows.withColumn("event_date", first_day).select(*FACT_COLUMNS, "published_cnpj", "legal_name", reason.alias("reason"))
+
+
+def classified_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ``classify_published`` rows that ``backfill_facts`` stored in ``out_dir``."""
+    return spark.read.parquet(os.path.join(out_dir, "classified"))
 
 
 def backfill_facts(archives: DataFrame, dim: DataFrame, out_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def backfill_facts(archives: DataFrame, dim: DataFrame, out_dir: str) -> DataFra
     rejected = rows.filter("reason is not null").select("path", "member", "record_no", "reason").unionByName(over_long)
     stored_table(rejected, os.path.join(out_dir, "rejected_records"))
     stored_table(records.filter("record_no is null").select("path", "member", "reason"), os.path.join(out_dir, "unreadable_files"))
-    return stored_table(rows.filter("reason is null").drop("reason"), os.path.join(out_dir, "fact_expense"), ("year", "quarter"))
+    return stored_table(rows.filter("reason is null").select(FACT_COLUMNS), os.path.join(out_dir, "fact_expense"), ("year", "quarter"))
 
 
 def _recorded(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -106,8 +106,12 @@ def quality_report(claims: DataFrame) -> DataFrame:
     return file_findings(claims).unionByName(name_findings(name_pairs(claims)))
 
 
-def late_rows(claims: DataFrame) -> DataFrame:
-    """Claim rows dated in another quarter than the one their file is named for."""
+def with_file_quarter(claims: DataFrame) -> DataFrame:
+    """Dated claim rows with the quarter their file is named for.
+
+    Adds ``file_year``, ``file_quarter`` and ``quarters_late``, the quarters from
+    the row's date to its file.  Files with other names are left out.
+    """
     name = F.element_at(F.split(F.col("member"), "/"), -1)
     pattern = r"(?i)^([1-4])T([0-9]{4})\.csv$"
     file_q = F.regexp_extract(name, pattern, 1)
@@ -115,7 +119,13 @@ def late_rows(claims: DataFrame) -> DataFrame:
     rows = claims.filter(name.rlike(pattern) & F.col("event_date").isNotNull()).withColumns(
         {"file_quarter": file_q.cast("int"), "file_year": file_y.cast("int")}
     )
-    late = rows.filter((F.col("year") != F.col("file_year")) | (F.col("quarter") != F.col("file_quarter")))
+    late = (F.col("file_year") * 4 + F.col("file_quarter")) - (F.col("year") * 4 + F.col("quarter"))
+    return rows.withColumn("quarters_late", late.cast("int"))
+
+
+def late_rows(claims: DataFrame) -> DataFrame:
+    """Claim rows dated in another quarter than the one their file is named for."""
+    late = with_file_quarter(claims).filter(F.col("quarters_late") != 0)
     return late.select(
         "archive",
         "member",
@@ -124,7 +134,7 @@ def late_rows(claims: DataFrame) -> DataFrame:
         "file_quarter",
         "year",
         "quarter",
-        ((F.col("file_year") * 4 + F.col("file_quarter")) - (F.col("year") * 4 + F.col("quarter"))).cast("int").alias("quarters_late"),
+        "quarters_late",
         "amount",
     )
 
