@@ -17,6 +17,10 @@ from claimledger.session import broadcast_if_small
 from claimledger.sources.ledger import FILE_KEY
 
 
+# Largest number of line hashes that are broadcast (8 bytes each); more are joined by a shuffle.
+REPEATED_HASHES = 2_000_000
+
+
 def _scope():
     return F.concat(F.col("archive"), F.lit("::"), F.col("member"))
 
@@ -190,8 +194,13 @@ def orphan_registrations(claim_rows_with_probe: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Data-line byte strings that occur more than once, with where they first occur."""
-    data = lines.filter((F.col("line_no") > 1) & (F.length("raw") > 0))
+    """Data-line byte strings that occur more than once, with where they first occur.
+
+    Hashes are counted first, so that only lines whose hash repeats are shuffled.
+    """
+    data = lines.filter((F.col("line_no") > 1) & (F.length("raw") > 0)).withColumn("_hash", F.xxhash64("raw"))
+    repeated = data.groupBy("_hash").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_hash")
+    data = data.join(broadcast_if_small(repeated, REPEATED_HASHES), "_hash", "left_semi")
     per_file = data.groupBy("raw", *FILE_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first_line")
     )

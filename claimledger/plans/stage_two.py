@@ -100,12 +100,15 @@ def dashboard_states(stats: DataFrame, k: int = 5) -> DataFrame:
 
 
 def agg_key_collisions(stats: DataFrame) -> DataFrame:
-    """Statistics groups that share a (registration_id, state) pair."""
-    g = stats.groupBy("registration_id", "state").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.sort_array(F.collect_list("legal_name")).alias("legal_names"),
-    )
-    return g.filter(F.col("groups") > 1)
+    """Statistics groups that share a (registration_id, state) pair, one row each, with their number.
+
+    The pairs go to the rows: all unmatched insurers share one pair, whose names
+    would not fit into one value.
+    """
+    pair = ["registration_id", "state"]
+    shared = stats.groupBy(*[F.col(c).alias(f"_{c}") for c in pair]).agg(F.count("*").alias("groups")).filter(F.col("groups") > 1)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair]
+    return stats.join(broadcast_if_small(shared), same).select(*pair, "groups", "legal_name", "modality")
 
 # Header of the published statistics file, in column order.
 STATS_HEADER = [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimledger import jobs
-from claimledger.plans import analytics, revisions
+from claimledger.plans import analytics, revisions, stage_two
 from claimledger.sources import published
 
 
@@ -151,3 +151,11 @@ def test_second_retry_loads_nothing(spark, small_dir, tmp_path):
     again = jobs.retry_rejected_expenses(spark, small_dir, state).collect()
     assert sorted(map(str, again)) == sorted(str(r) for r in first if r.status == "rejected")
     assert revisions.loaded_facts(spark, state).count() == facts + loaded
+
+
+def test_shared_keys_are_listed_row_by_row(spark):
+    stats = spark.createDataFrame(
+        [("A", "1", "SP", "M"), ("B", "1", "SP", "M"), ("C", "1", "RJ", "M"), ("D", None, "N/I", "M"), ("E", None, "N/I", None)],
+        "legal_name string, registration_id string, state string, modality string")
+    found = sorted((r.legal_name, r.groups) for r in stage_two.agg_key_collisions(stats).collect())
+    assert found == [("A", 2), ("B", 2), ("D", 2), ("E", 2)]
