@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimledger.session import broadcast_if_small
-from claimledger.sources.archives import archive_lines_with_errors
+from claimledger.session import broadcast_if_small, parquet_stream
+from claimledger.sources.archives import ARCHIVE_LINE_SCHEMA, archive_lines_with_errors
 
 
 def archive_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
     """A stream of landed-archive rows ``(path, modification_time, length, content)``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    return parquet_stream(spark, folder, file_glob, schema, max_files)
 
 
 def start_archive_lines(stream: DataFrame, manifest: DataFrame, out_path: str, checkpoint: str):
@@ -41,8 +36,8 @@ def start_archive_lines(stream: DataFrame, manifest: DataFrame, out_path: str, c
 
 
 def stored_archive_lines(spark: SparkSession, out_path: str):
-    """``(lines, failures)`` as committed by the file sink."""
-    rows = spark.read.parquet(out_path)
+    """``(lines, failures)`` as committed by the file sink, which holds no file if nothing was new."""
+    rows = spark.read.schema(ARCHIVE_LINE_SCHEMA).parquet(out_path)
     lines = rows.filter(F.col("error").isNull()).select("path", "member", "line_no", "raw")
     failures = rows.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     return lines, failures

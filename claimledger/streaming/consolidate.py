@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from claimledger.plans.consolidate import EXPENSE_SCHEMA, consolidate_claims, typed_expenses
 from claimledger.plans.quality import file_findings, name_findings, name_pairs
+from claimledger.session import parquet_stream
 from claimledger.sources.ledger import FILE_KEY, LINE_KEY, profile_files
 from claimledger.sources.published import path_exists
 
@@ -42,14 +43,13 @@ _TABLES = {
 }
 
 
-def ledger_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of ledger-line Parquet files under ``folder`` matching ``file_glob``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+def ledger_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int = 1_000) -> DataFrame:
+    """A stream of ledger-line Parquet files under ``folder`` matching ``file_glob``.
+
+    A file that is split over several batches is consolidated in each of them, so
+    a batch takes many files at once.
+    """
+    return parquet_stream(spark, folder, file_glob, schema, max_files)
 
 
 def _write_dynamic(df: DataFrame, path: str, partitions: list[str]) -> None:

@@ -1,12 +1,15 @@
 """Streaming and restartable consolidation give exactly the batch result."""
 
 import collections
+import io
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimledger import jobs
 from claimledger.plans.consolidate import consolidate_claims
 from claimledger.plans.quality import quality_report
 from claimledger.streaming import consolidate as S
@@ -123,3 +126,29 @@ def test_resume_after_stop(spark, inputs):
     for _ in range(2):
         final = S.resume_consolidate(spark, lines, registry, out, files_per_commit=4)
     assert bag(final) == want
+
+
+def test_streamed_tables_may_be_folders_of_files(spark, inputs):
+    lines, registry = inputs
+    folder = tempfile.mkdtemp(prefix="tables-")
+    zipped = io.BytesIO()
+    with zipfile.ZipFile(zipped, "w") as archive:
+        archive.writestr("a.csv", "x\ny\n")
+    archives = spark.createDataFrame(
+        [("new.zip", bytearray(zipped.getvalue())), ("seen.zip", bytearray(zipped.getvalue())), ("bad.zip", bytearray(b"no archive"))],
+        "path string, content binary")
+    tables = {"ledger_lines": lines, "insurer_registry": registry, "landed_archives": archives,
+              "ingest_manifest": spark.createDataFrame([("seen.zip",)], "file_name string")}
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    got = jobs.stream_read_archives(spark, folder).collect()
+    assert sorted((r.path, r.member, r.line_no, bytes(r.raw)) for r in got) == [("new.zip", "a.csv", 1, b"x"), ("new.zip", "a.csv", 2, b"y")]
+    assert bag(jobs.stream_consolidate(spark, folder)) == bag(consolidate_claims(lines, registry))
+
+
+def test_archive_stream_without_new_archives(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame([("seen.zip", bytearray(b""))], "path string, content binary").write.parquet(
+        os.path.join(folder, "landed_archives.parquet"))
+    spark.createDataFrame([("seen.zip",)], "file_name string").write.parquet(os.path.join(folder, "ingest_manifest.parquet"))
+    assert jobs.stream_read_archives(spark, folder).collect() == []
