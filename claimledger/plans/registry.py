@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimledger.functions.cleaning import cnpj_digits, cnpj_is_valid
 from claimledger.operators.constraints import check_constraints, passing_rows
+from claimledger.session import checkpoint_root
 from claimledger.sources.registry import FULL_SNAPSHOT, UPDATE_SNAPSHOT, snapshot
 
 DIM_COLUMNS = ["registration_id", "cnpj", "legal_name", "modality", "state"]
@@ -161,15 +162,11 @@ def identity_components(registry: DataFrame, claim_rows: DataFrame) -> DataFrame
     def reg_node(c):
         return F.when(c.isNotNull(), F.concat(F.lit("reg:"), pad_registration(c)))
 
-    reg_side = registry.select(
-        reg_node(clean_registry_registration(F.col("registro_operadora"))).alias("a"),
-        tax_node(F.col("cnpj")).alias("b"),
-    ).distinct()
-    ledger_side = claim_rows.filter(F.col("cnpj_raw").isNotNull()).select(
-        reg_node(F.col("registration")).alias("a"), tax_node(F.col("cnpj_raw")).alias("b")
-    ).distinct()
-    extra_nodes = claim_rows.select(reg_node(F.col("registration")).alias("a"), F.lit(None).cast("string").alias("b")).distinct()
-    pairs = reg_side.unionByName(ledger_side).unionByName(extra_nodes).distinct()
+    # Distinct values first: nodes are made of few rows, and the claim rows are read once.
+    raw = registry.select(clean_registry_registration(F.col("registro_operadora")).alias("registration"), F.col("cnpj"))
+    raw = raw.unionByName(claim_rows.select("registration", F.col("cnpj_raw").alias("cnpj"))).distinct()
+    checkpoint_root(registry.sparkSession)
+    pairs = raw.select(reg_node(F.col("registration")).alias("a"), tax_node(F.col("cnpj")).alias("b")).distinct().checkpoint()
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
     nodes = nodes.filter(F.col("node").isNotNull()).distinct()
     edges = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
