@@ -9,7 +9,7 @@ from claimledger import jobs
 from claimledger.plans import consolidate
 
 
-@pytest.mark.parametrize("name", ["expense_history", "expense_report", "identity_components"])
+@pytest.mark.parametrize("name", ["expense_history", "expense_report", "identity_components", "load_star_schema"])
 def test_ledger_is_parsed_once(spark, small_dir, monkeypatch, name):
     claims = spark.read.parquet(os.path.join(small_dir, "ledger_lines.parquet"))
     expected = consolidate.claim_rows(claims, spark.read.parquet(os.path.join(small_dir, "insurer_registry.parquet"))).count()
