@@ -14,7 +14,9 @@ of the shingles is, as long as it is the same for all.  So:
    shingle hashes.  Documents with equal sets are one from here on.
 2. These hashes are counted and ordered from rare to common.  Most documents have
    enough shingles of their own and need no search.  The others are joined to
-   clusters by the rare shingles that they share.
+   clusters by the rare shingles that they share.  Chance meetings would chain
+   unrelated documents to clusters that grow with the corpus, so two documents on
+   a short list are joined only if the parities of their sets allow a link.
 3. Each cluster is searched as described.  Large ones are searched in parts: every
    part with the cluster's first document, then whatever that left unconnected
    against all parts.
@@ -45,10 +47,13 @@ COUNTED = 0.3  # share of all shingles that is counted; the rarest are chosen am
 PART_SHINGLES = 500_000
 PROBE_COST = 0.01  # of a binary search against a step of the merge; sets how many lists count as long
 
+PAIRED = 100  # documents with a shingle, up to which they are compared in pairs
+
 DENSE = 2_000  # numbers on the lists to merge, from which on sorting them beats the heap
 
 _LIMIT = int(COUNTED * 2**64) - 2**63
 _MARKS = ["n_shingles", "mark1", "mark2"]
+_PARITY = ["parity0", "parity1", "parity2", "parity3"]
 _EDGES = "src long, dst long"
 
 
@@ -61,6 +66,16 @@ def shingle_sets(block: Block, words: int) -> Iterator[np.ndarray]:
         yield np.unique((found ^ np.uint64(2**63)).view(np.int64))
 
 
+def parities(mixed: np.ndarray) -> list[int]:
+    """256 bits: whether an odd number of the set's shingles falls on each.
+
+    Every shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((mixed & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
 def rarest(size: int, threshold: int) -> int:
     """How many of its rarest shingles a set of ``size`` must show to meet every partner."""
     return size + threshold * -size // 100 + 1
@@ -76,17 +91,19 @@ def _profiles(docs: DataFrame, words: int, threshold: int) -> DataFrame:
                 for s in shingle_sets(block, words):
                     counted = int(np.searchsorted(s, _LIMIT))
                     raw = s.view(np.uint64)
-                    marks.append((len(s), counted, int(s.sum()), int(np.bitwise_xor.reduce(mix(raw)).astype(np.int64))))
+                    mixed = mix(raw)
+                    marks.append((len(s), counted, int(s.sum()), int(np.bitwise_xor.reduce(mixed).astype(np.int64)), *parities(mixed)))
                     lowest.append(s[:max(counted, rarest(len(s), threshold))] if len(s) else s)
                     ends.append(ends[-1] + len(lowest[-1]))
                 same = [batch.column(i).slice(block.row, block.rows) for i in range(3)]
                 yield pa.RecordBatch.from_arrays(
                     same + [pa.array(c, pa.int64()) for c in zip(*marks)]
                     + [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lowest)))],
-                    ["row", "doc_id", "text_key", "n_shingles", "n_counted", "mark1", "mark2", "lowest"])
+                    ["row", "doc_id", "text_key", "n_shingles", "n_counted", "mark1", "mark2", *_PARITY, "lowest"])
 
     return docs.select("row", "doc_id", "text_key", "text").mapInArrow(
-        releasing(run), "row long, doc_id long, text_key long, n_shingles long, n_counted long, mark1 long, mark2 long, lowest array<long>")
+        releasing(run), "row long, doc_id long, text_key long, n_shingles long, n_counted long, mark1 long, mark2 long, "
+        + "".join(f"{c} long, " for c in _PARITY) + "lowest array<long>")
 
 
 def _shared(postings: DataFrame, sets: int) -> DataFrame:
@@ -101,6 +118,17 @@ def _shared(postings: DataFrame, sets: int) -> DataFrame:
     return postings.join(common, "shingle").unionByName(others)
 
 
+def _possible_links(met: DataFrame, leaders: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``(src, dst)`` of rows that share a shingle of ``met`` and differ little enough to be linked."""
+    sides = met.join(leaders.select("row", F.struct("n_shingles", *_PARITY).alias("set")), "row")
+    a, b = (sides.select("shingle", F.col("row").alias(row), F.col("set").alias(one)) for row, one in (("src", "a"), ("dst", "b")))
+    bits = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _PARITY), F.lit(0))
+    differ = F.greatest(bits, F.abs(F.col("a.n_shingles") - F.col("b.n_shingles")))
+    # Of a link's union, at most 100 - threshold percent are in one set only.
+    allowed = differ * (100 + threshold) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - threshold)
+    return a.join(b, "shingle").filter((F.col("src") < F.col("dst")) & allowed).select("src", "dst").distinct()
+
+
 def _clusters(leaders: DataFrame, threshold: int) -> DataFrame:
     """``(row, cluster)`` of the sets that share one of their rarest shingles with another set."""
     postings = leaders.select("row", "n_shingles", "n_counted", F.explode("lowest").alias("shingle"))
@@ -111,8 +139,11 @@ def _clusters(leaders: DataFrame, threshold: int) -> DataFrame:
     needed = F.expr(f"n_shingles + floor(-n_shingles * {threshold} / 100) + 1")
     met = shared.withColumn("place", by_rarity + alone).filter(~counted | (F.col("place") <= needed))
     # Shingles become nodes below zero; rows are numbered from zero.
-    edges = stored(met.select(F.col("row").alias("src"), F.col("shingle").bitwiseOR(F.lit(-2**63)).alias("dst")), "rare-shingles")
-    groups = connected_components(edges.select(F.col("src").alias("node")), edges)
+    met = stored(met.select("row", "shingle", "df"), "rare-shingles")
+    common = met.filter(F.col("df") > PAIRED).select(F.col("row").alias("src"), F.col("shingle").bitwiseOR(F.lit(-2**63)).alias("dst"))
+    edges = stored(_possible_links(met.filter(F.col("df") <= PAIRED), leaders, threshold).unionByName(common), "possible-links")
+    rows = edges.select(F.explode(F.array("src", "dst")).alias("node")).filter("node >= 0")
+    groups = connected_components(rows, edges)
     return groups.select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
@@ -262,7 +293,7 @@ def join_by_ngrams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     full = profiles.filter("n_shingles > 0")
     sets = stored(full.groupBy(_MARKS).agg(F.min("row").alias("row"), F.min("doc_id").alias("least"), F.count("*").alias("copies")), "sets")
     leaders = full.join(sets.select("row"), "row", "left_semi")
-    leaders = stored(leaders.select("row", "doc_id", "text_key", "n_shingles", "n_counted", "lowest"), "leaders")
+    leaders = stored(leaders.select("row", "doc_id", "text_key", "n_shingles", "n_counted", *_PARITY, "lowest"), "leaders")
     clusters = _clusters(leaders, threshold)
     members = leaders.select("row", "doc_id", "text_key", "n_shingles").join(clusters, "row")
     links = _links(docs, members, words, threshold, part_shingles)

@@ -154,3 +154,12 @@ def test_tables_of_codes_and_components(spark, tmp_path):
     assert all(r.label_error == sum(o.error for o in table if labels[o.vec_id] == labels[r.vec_id]) for r in table)
     components = queries.whitened_components(spark, str(tmp_path)).collect()
     assert len(components) == 62 * 8 and {r.component for r in components} == set(range(1, 9))
+
+
+def test_documents_that_only_share_common_shingles_are_not_searched_together(spark):
+    rng = random.Random(4)
+    texts = [[rng.choice("abcdefghijkl") for _ in range(60)] for _ in range(200)]  # made up: every shingle is in several texts
+    texts[1] = [*texts[0][:-1], "z"]
+    docs = spark.createDataFrame([(i, i, i, " ".join(t)) for i, t in enumerate(texts)], "row long, doc_id long, text_key long, text string")
+    found = ngram_join._clusters(ngram_join._profiles(docs, 3, 90), 90).collect()
+    assert {r.row for r in found} == {0, 1} and len({r.cluster for r in found}) == 1
